@@ -251,7 +251,10 @@ def pair_correlations(df: DataFrame, columns: Sequence[str] | None = None,
         both = qcol(a).isNotNull() & qcol(b).isNotNull()
         x = F.when(both, qcol(a).cast("double") - shifts[a])
         y = F.when(both, qcol(b).cast("double") - shifts[b])
-        aggs += [F.count(x).alias(f"n_{i}"), F.corr(x, y).alias(f"r_{i}"),
+        # Pearson's r as covariance over both deviations; try_divide keeps a
+        # constant side from raising (Spark's corr divides by zero there).
+        r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+        aggs += [F.count(x).alias(f"n_{i}"), r.alias(f"r_{i}"),
                  F.min(x).alias(f"xl_{i}"), F.max(x).alias(f"xh_{i}"),
                  F.min(y).alias(f"yl_{i}"), F.max(y).alias(f"yh_{i}")]
         n = F.col(f"n_{i}")
