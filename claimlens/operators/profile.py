@@ -251,17 +251,14 @@ def pair_correlations(df: DataFrame, columns: Sequence[str] | None = None,
         both = qcol(a).isNotNull() & qcol(b).isNotNull()
         x = F.when(both, qcol(a).cast("double") - shifts[a])
         y = F.when(both, qcol(b).cast("double") - shifts[b])
-        # Pearson's r as covariance over both deviations; try_divide keeps a
-        # constant side from raising (Spark's corr divides by zero there).
-        r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-        aggs += [F.count(x).alias(f"n_{i}"), r.alias(f"r_{i}"),
-                 F.min(x).alias(f"xl_{i}"), F.max(x).alias(f"xh_{i}"),
-                 F.min(y).alias(f"yl_{i}"), F.max(y).alias(f"yh_{i}")]
-        n = F.col(f"n_{i}")
-        constant = (F.col(f"xl_{i}") == F.col(f"xh_{i}")) | (F.col(f"yl_{i}") == F.col(f"yh_{i}"))
-        r = F.when((n < 2) | constant, F.lit(None).cast("double")).otherwise(F.col(f"r_{i}"))
+        # Pearson's r as covariance over both deviations. try_divide turns a
+        # constant side (deviation 0) into null where Spark's corr would
+        # divide by zero; fewer than two rows leave the covariance null.
+        aggs += [F.count(x).alias(f"n_{i}"), F.covar_samp(x, y).alias(f"cov_{i}"),
+                 F.stddev_samp(x).alias(f"sx_{i}"), F.stddev_samp(y).alias(f"sy_{i}")]
+        r = F.try_divide(F.col(f"cov_{i}"), F.col(f"sx_{i}") * F.col(f"sy_{i}"))
         structs.append(F.struct(F.lit(a).alias("x_column"), F.lit(b).alias("y_column"),
-                                n.alias("n"), r.alias("correlation")))
+                                F.col(f"n_{i}").alias("n"), r.alias("correlation")))
     if not structs:
         return df.sparkSession.createDataFrame(
             [], "x_column string, y_column string, n bigint, correlation double")

@@ -75,10 +75,13 @@ def landed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_landed_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each batch's typed claims, replacing earlier output for the same batches.
 
-    The table is partitioned by batch so a rerun replaces only its batches;
-    the returned DataFrame reads what was written.
+    The table is partitioned by batch so a rerun replaces only its batches.
+    The returned DataFrame reads what was written (restricted to the batches
+    listed now), so later work starts from the written table rather than
+    parsing the landed lines again.
     """
     target = output or output_path(spark, "landed_claims")
+    files, _ = load_listing(spark, data_dir)
     typed = landed_claims(spark, data_dir)
     columns = typed.columns
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -87,8 +90,9 @@ def load_landed_claims(spark: SparkSession, data_dir: str, output: str | None =
         typed.write.mode("overwrite").partitionBy("batch_id").parquet(target)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    batches = typed.select("batch_id").distinct()
-    return spark.read.parquet(target).join(batches, "batch_id", "left_semi").select(*columns)
+    listed = files.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct()
+    written = spark.read.parquet(target).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    return written.join(listed, "batch_id", "left_semi").select(*columns)
 
 
 def batch_report(files: DataFrame, typed: DataFrame) -> DataFrame:
@@ -109,17 +113,20 @@ def batch_report(files: DataFrame, typed: DataFrame) -> DataFrame:
           for c in ("rows_loaded", "rows_after_cleaning", "fraud_positive")])
 
 
-def landed_batch_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def landed_batch_report(spark: SparkSession, data_dir: str, output: str | None = None,
+                        typed_output: str | None = None) -> DataFrame:
     """Per batch: load the located file, clean it, count survivors and fraud labels.
 
-    Also writes each batch's summary statistics of its cleaned rows as CSV
-    under ``<output>/batch_id=<id>``, replacing earlier output of the same
-    batches. Batches whose loaded table is empty are reported by
-    ``empty_batches`` and fail in ``require_loaded``.
+    The typed claims are written once (``load_landed_claims``) and both the
+    counts and each batch's summary statistics of its cleaned rows are read
+    from that copy. The statistics are written as CSV under
+    ``<output>/batch_id=<id>``, replacing earlier output of the same batches.
+    Batches whose loaded table is empty are listed by ``empty_batches`` and
+    stopped by ``require_loaded``.
     """
     files, lines = load_listing(spark, data_dir)
+    typed = load_landed_claims(spark, data_dir, typed_output)
     located = landing.locate_sources(files, lines)
-    typed = landing.load_located(files, lines, claim_schema())
     report = batch_report(files, typed).drop("file_id").join(
         located.select("batch_id", "file_id"), "batch_id", "left").select(*BATCH_REPORT_COLUMNS)
     target = output or output_path(spark, "landed_batch_summary")

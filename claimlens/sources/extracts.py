@@ -152,11 +152,25 @@ def file_records(files: DataFrame, lines: DataFrame,
 
 
 def headers(records: DataFrame) -> DataFrame:
-    """One row per file: its header fields and width."""
+    """One row per file: its header fields and width, from already rebuilt records."""
     return records.filter(F.col("record_index") == 1).select(
         "file_id", F.col("fields").alias("header"), F.size("fields").alias("width"))
 
 
+def file_headers(files: DataFrame, lines: DataFrame,
+                 chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """One row per CSV file with a header: file_id, header, width.
+
+    The header is the file's first record, so only the first chunk of each
+    file is read (``line_number <= chunk_lines``, pushed into the scan);
+    a header must start and end within those lines. This keeps the header
+    lookup from re-running the record windows over whole files.
+    """
+    first = csv_lines(files, lines).filter(F.col("line_number") <= F.lit(chunk_lines))
+    states = line_states(first, chunk_lines).filter(F.col("record_index") == 1)
+    return headers(assemble_records(states).withColumn("fields", split_fields(F.col("text"))))
+
+
 def pad_fields(fields: Column, width: Column) -> Column:
     """``fields`` cut or padded with nulls to ``width`` entries."""
     return F.transform(F.sequence(F.lit(1), width), lambda i: F.try_element_at(fields, i))
@@ -199,7 +213,8 @@ def parse_records(files: DataFrame, lines: DataFrame,
     dropped). A repeated header line inside a file is an ordinary record.
     """
     records = file_records(files, lines, chunk_lines)
-    data = records.filter(F.col("record_index") >= 2).join(headers(records), "file_id")
+    data = records.filter(F.col("record_index") >= 2).join(
+        file_headers(files, lines, chunk_lines), "file_id")
     return data.select(
         "file_id",
         (F.col("record_index") - 1).cast("bigint").alias("record_number"),
@@ -214,8 +229,16 @@ def record_shapes(files: DataFrame, lines: DataFrame,
     Columns: file_id, record_number, text, field_count, width, short, long,
     header_repeat.
     """
-    records = file_records(files, lines, chunk_lines)
-    data = records.filter(F.col("record_index") >= 2).join(headers(records), "file_id")
+    return shapes_of(file_records(files, lines, chunk_lines), file_headers(files, lines, chunk_lines))
+
+
+def shapes_of(records: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    """Shape flags of the data records in ``records`` (as ``file_records`` returns them).
+
+    ``heads`` are the files' headers; by default they are taken from ``records``.
+    """
+    heads = heads if heads is not None else headers(records)
+    data = records.filter(F.col("record_index") >= 2).join(heads, "file_id")
     n = F.size("fields")
     return data.select(
         "file_id",

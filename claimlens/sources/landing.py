@@ -17,8 +17,8 @@ from claimlens.sources.extracts import (
     CSV_FORMAT,
     DEFAULT_CHUNK_LINES,
     csv_lines,
+    file_headers,
     file_records,
-    headers,
     line_text,
     pad_fields,
 )
@@ -127,19 +127,32 @@ def read_as(text: Column, data_type: T.DataType) -> Column:
     return text.try_cast(data_type)
 
 
-def typed_records(records: DataFrame, schema: T.StructType) -> DataFrame:
+def header_positions(heads: DataFrame, schema: T.StructType) -> DataFrame:
+    """Per file: the 1-based header position of each schema column (0 when absent).
+
+    Resolved once per file, so records only index into their fields.
+    """
+    return heads.select("file_id", *[
+        F.array_position(F.col("header"), F.lit(f.name)).cast("int").alias(f"__pos_{i}")
+        for i, f in enumerate(schema.fields)
+    ])
+
+
+def typed_records(records: DataFrame, heads: DataFrame, schema: T.StructType) -> DataFrame:
     """Map header-named text fields onto ``schema``.
 
-    ``records`` has ``fields`` and ``header`` arrays. Each target column takes
-    the field under the header name equal to its own; a column missing from
-    the header is null.
+    ``records`` has a ``fields`` array per record and ``heads`` one header per
+    file. Each target column takes the field under the header name equal to
+    its own; a column missing from the header is null.
     """
+    positioned = records.join(header_positions(heads, schema), "file_id")
     cols = []
-    for f in schema.fields:
-        pos = F.array_position(F.col("header"), F.lit(f.name)).cast("int")
+    for i, f in enumerate(schema.fields):
+        pos = F.col(f"__pos_{i}")
         text = F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
         cols.append(read_as(text, f.dataType).alias(f.name))
-    return records.select(*[c for c in records.columns if c not in ("fields", "header", "width")], *cols)
+    keep = [c for c in records.columns if c not in ("fields", "header", "width")]
+    return positioned.select(*keep, *cols)
 
 
 def load_located(files: DataFrame, lines: DataFrame, schema: T.StructType,
@@ -148,14 +161,15 @@ def load_located(files: DataFrame, lines: DataFrame, schema: T.StructType,
     located = locate_sources(files, lines).filter(F.col("file_id").isNotNull())
     chosen_files = files.join(located.select("file_id"), "file_id", "left_semi")
     records = file_records(chosen_files, lines, chunk_lines)
+    heads = file_headers(chosen_files, lines, chunk_lines)
     data = (records.filter(F.col("record_index") >= 2)
-            .join(headers(records), "file_id")
+            .join(heads.select("file_id", "width"), "file_id")
             .join(located.select("file_id", "batch_id"), "file_id"))
     shaped = data.select(
         "batch_id", "file_id",
         (F.col("record_index") - 1).cast("bigint").alias("record_number"),
-        pad_fields(F.col("fields"), F.col("width")).alias("fields"), "header")
-    return typed_records(shaped, schema)
+        pad_fields(F.col("fields"), F.col("width")).alias("fields"))
+    return typed_records(shaped, heads, schema)
 
 
 def local_extracts(files: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.expressions import NUMBER_PATTERN
-from claimlens.sources.extracts import DEFAULT_CHUNK_LINES, file_records, headers, pad_fields
+from claimlens.sources.extracts import DEFAULT_CHUNK_LINES, file_headers, file_records, pad_fields
 from claimlens.sources.landing import DATE_PATTERN, INTEGER_PATTERN, TIMESTAMP_PATTERN
 
 SPECIAL_DOUBLES = ("NaN", "Infinity", "-Infinity", "+Infinity")
@@ -62,7 +62,7 @@ def infer_file_schemas(files: DataFrame, lines: DataFrame,
                        chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Per CSV file and header column: file_id, position (1-based), column_name, data_type."""
     records = file_records(files, lines, chunk_lines)
-    heads = headers(records)
+    heads = file_headers(files, lines, chunk_lines)
     data = records.filter(F.col("record_index") >= 2).join(heads.select("file_id", "width"), "file_id")
     cells = data.select("file_id", F.posexplode(pad_fields(F.col("fields"), F.col("width"))).alias("pos", "value"))
     kinds = ("int", "bigint", "decimal", "double", "boolean", "date", "timestamp", "string")
