@@ -64,13 +64,20 @@ def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     quotes), blank, in_quote (the line starts inside a quoted field),
     record_index (1-based record the line belongs to; the header is 1).
     """
-    base = lines.select(
-        "file_id", "line_number", line_text(F.col("line"), F.col("line_number")).alias("text"),
+    # Shuffle the raw lines once by (file, chunk). Both the per-line states
+    # and the chunk summaries are computed from this one exchange, which
+    # Spark reuses, so the line table is read and shuffled once.
+    chunk = F.coalesce(F.floor((F.col("line_number") - 1) / F.lit(chunk_lines)).cast("bigint"),
+                       F.lit(0).cast("bigint"))
+    shuffled = lines.select("file_id", "line_number", "line", chunk.alias("chunk")).repartition(
+        "file_id", "chunk")
+    base = shuffled.select(
+        "file_id", "line_number", "chunk",
+        line_text(F.col("line"), F.col("line_number")).alias("text"),
     ).select(
         "*",
         (quote_count(F.col("text")) % 2).cast("int").alias("odd"),
         (F.col("text") == F.lit("")).alias("blank"),
-        F.floor((F.col("line_number") - 1) / F.lit(chunk_lines)).cast("bigint").alias("chunk"),
     )
     in_chunk = Window.partitionBy("file_id", "chunk").orderBy("line_number")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
