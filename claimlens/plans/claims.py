@@ -18,9 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.operators import approx, categories, cleaning, distributions, profile, sampling
+from claimlens.operators import approx, categories, cleaning, distributions, profile, roles, sampling
 from claimlens.operators.roles import (
     CATEGORICAL_LIMIT,
+    CRITICAL_KEYWORDS,
+    CRITICAL_LIMIT,
     NUMERIC_LIMIT,
     column_roles as roles_table,
     resolve_roles,
@@ -93,6 +95,17 @@ def preview_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.preview(df, order_by=[_sample_key(df)])
 
 
+def select_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw extract's critical columns, chosen by name as cleaning chooses them."""
+    df = load_claims(spark, data_dir)
+    return roles.select_by_name(df, CRITICAL_KEYWORDS, limit=CRITICAL_LIMIT)
+
+
+def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned claims' first eight numeric columns, chosen by type."""
+    return roles.select_by_type(load_cleaned_claims(spark, data_dir), "numeric", NUMERIC_LIMIT)
+
+
 def approx_age_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median age of the raw extract (rank error well under 1%)."""
     return approx.approx_median(load_claims(spark, data_dir))
@@ -459,6 +472,11 @@ _ROLE_ROWS = (
     + [("categorical", i + 1, c) for i, c in enumerate(STRING_CLAIM_COLUMNS[:CATEGORICAL_LIMIT])]
     + [("fraud", 1, "fraud_reported"), ("amount", 1, "total_claim_amount"), ("group", 1, "policy_state")]
 )
+SELECT_BY_NAME_SQL = "SELECT " + ", ".join(CRITICAL_CLAIM_COLUMNS) + " FROM insurance_claims"
+
+SELECT_BY_TYPE_SQL = (f"WITH {CLEANED_CTE} SELECT " + ", ".join(NUMERIC_CLAIM_COLUMNS[:NUMERIC_LIMIT])
+                      + " FROM cleaned")
+
 COLUMN_ROLES_SQL = (
     "SELECT role, CAST(rank AS INTEGER) AS rank, column_name FROM (VALUES "
     + ", ".join(f"('{r}', {k}, '{c}')" for r, k, c in _ROLE_ROWS)

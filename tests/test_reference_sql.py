@@ -14,7 +14,7 @@ CLAIMS_JOBS = [
     "sample_claims", "scatter_pairs", "fraud_by_car_type", "age_band_fraud_share",
     "numeric_histograms", "age_histogram", "numeric_pair_correlations", "dataset_shape",
     "age_summary", "age_band_counts", "gender_share", "column_null_audit", "preview_claims",
-    "schema_overview", "column_roles", "claims_summary_stats",
+    "schema_overview", "column_roles", "claims_summary_stats", "select_by_name", "select_by_type",
 ]
 MEMBER_JOBS = ["member_charges_by_region", "member_numeric_profile", "member_gender_share",
                "member_top_categories"]
