@@ -116,36 +116,38 @@ def numeric_profile_by(df: DataFrame, group: str | None, columns: Sequence[str]
 
     Columns: [``group_alias``,] column_name, n, mean, stddev, min, max. The
     group value is kept as text, exactly as stored; null is a group.
+
+    Values are unpivoted to (column, value) rows and aggregated per column
+    (and group): a few small aggregate buffers per task instead of one very
+    wide one, which keeps Spark's generated code compact and fast.
     """
     cols = numeric_columns(df, columns, limit)
-    shifts = centering_shifts(df, cols)
-    aggs = []
-    structs = []
-    for i, name in enumerate(cols):
-        names = [f"n_{i}", f"mean_{i}", f"sd_{i}", f"min_{i}", f"max_{i}"]
-        aggs.extend(a.alias(n) for a, n in zip(_stats(qcol(name), shifts[name]), names))
-        structs.append(F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(names[0]).alias("n"),
-            F.col(names[1]).alias("mean"),
-            F.col(names[2]).alias("stddev"),
-            F.col(names[3]).alias("min"),
-            F.col(names[4]).alias("max"),
-        ))
+    out_cols = ["column_name", "n", "mean", "stddev", "min", "max"]
     if not cols:
         schema = "column_name string, n bigint, mean double, stddev double, min double, max double"
         empty = df.sparkSession.createDataFrame([], schema)
         if group is not None:
             return empty.select(F.lit(None).cast("string").alias(group_alias), "*")
         return empty
-    if group is None:
-        wide = df.agg(*aggs)
-        long = wide.select(F.inline(F.array(*structs)))
-    else:
-        wide = df.groupBy(qcol(group).alias("__group")).agg(*aggs)
-        long = wide.select(F.col("__group").cast("string").alias(group_alias),
-                           F.inline(F.array(*structs)))
-    return long.filter(F.col("n") > 0)
+    shifts = centering_shifts(df, cols)
+    keys = [] if group is None else [qcol(group).cast("string").alias(group_alias)]
+    long = df.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
+                 shifts[c].alias("shift"),
+                 qcol(c).cast("double").alias("x"))
+        for i, c in enumerate(cols)
+    ])))
+    centred = F.col("x") - F.col("shift")
+    grouped = long.groupBy(*([group_alias] if group is not None else []), "position", "column_name").agg(
+        F.count("x").alias("n"),
+        (F.avg(centred) + F.first("shift")).alias("mean"),
+        F.stddev_samp(centred).alias("stddev"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+    )
+    ordered = grouped.filter(F.col("n") > 0).orderBy(
+        *([group_alias] if group is not None else []), "position")
+    return ordered.select(*([group_alias] if group is not None else []), *out_cols)
 
 
 def summary_stats(df: DataFrame, group: str | None = None) -> DataFrame:
@@ -244,22 +246,27 @@ def pair_correlations(df: DataFrame, columns: Sequence[str] | None = None,
     value is present. All pairs come from a single aggregate.
     """
     cols = numeric_columns(df, columns, limit)
-    shifts = centering_shifts(df, cols)
-    aggs = []
-    structs = []
-    for i, (a, b) in enumerate(combinations(cols, 2)):
-        both = qcol(a).isNotNull() & qcol(b).isNotNull()
-        x = F.when(both, qcol(a).cast("double") - shifts[a])
-        y = F.when(both, qcol(b).cast("double") - shifts[b])
-        # Pearson's r as covariance over both deviations. try_divide turns a
-        # constant side (deviation 0) into null where Spark's corr would
-        # divide by zero; fewer than two rows leave the covariance null.
-        aggs += [F.count(x).alias(f"n_{i}"), F.covar_samp(x, y).alias(f"cov_{i}"),
-                 F.stddev_samp(x).alias(f"sx_{i}"), F.stddev_samp(y).alias(f"sy_{i}")]
-        r = F.try_divide(F.col(f"cov_{i}"), F.col(f"sx_{i}") * F.col(f"sy_{i}"))
-        structs.append(F.struct(F.lit(a).alias("x_column"), F.lit(b).alias("y_column"),
-                                F.col(f"n_{i}").alias("n"), r.alias("correlation")))
-    if not structs:
+    pairs = list(combinations(cols, 2))
+    if not pairs:
         return df.sparkSession.createDataFrame(
             [], "x_column string, y_column string, n bigint, correlation double")
-    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+    shifts = centering_shifts(df, cols)
+    # One row per input row and pair, then one small aggregate per pair.
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.lit(a).alias("x_column"), F.lit(b).alias("y_column"),
+                 (qcol(a).cast("double") - shifts[a]).alias("x"),
+                 (qcol(b).cast("double") - shifts[b]).alias("y"))
+        for i, (a, b) in enumerate(pairs)
+    ]))).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    # Pearson's r as covariance over both deviations. try_divide turns a
+    # constant side (deviation 0) into null where Spark's corr would divide
+    # by zero; fewer than two rows leave the covariance null.
+    stats = long.groupBy("pair", "x_column", "y_column").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cov"),
+        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    names = df.sparkSession.createDataFrame(
+        [(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, x_column string, y_column string")
+    r = F.try_divide(F.col("cov"), F.col("sx") * F.col("sy"))
+    return (names.join(stats.drop("x_column", "y_column"), "pair", "left").orderBy("pair").select(
+        "x_column", "y_column", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        r.alias("correlation")))
