@@ -15,7 +15,6 @@ from __future__ import annotations
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.operators import approx, categories, cleaning, distributions, profile, roles, sampling

@@ -142,6 +142,13 @@ def run_streaming_result(spark: SparkSession, name: str, landing_dir: str, schem
     """
     aggregate, finish = STREAMING_RESULTS[name]
     stream = claims_stream(spark, landing_dir, schema, max_files_per_trigger)
-    query = run_to_table(aggregate(stream), checkpoint, table, available_now=True)
+    running = aggregate(stream)
+    query = run_to_table(running, checkpoint, table, available_now=True)
     query.awaitTermination()
-    return finish(spark.read.parquet(table))
+    try:
+        state = spark.read.parquet(table)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
+            raise
+        state = spark.createDataFrame([], running.schema)
+    return finish(state)

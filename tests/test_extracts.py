@@ -4,7 +4,6 @@ import os
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from claimlens.sources import extracts
 from csv_reference import file_content, read_records
@@ -102,7 +101,6 @@ def test_small_awkward_file(spark):
     assert parsed[3] == ["3", None, None]
     assert parsed[4] == ["4", None, None]
     assert parsed[5] == ["5", "a", "b"]
-    assert parsed == {k: v for k, v in parsed.items()}
     assert read_records(rows)[1] == parsed[1]
 
 
@@ -114,4 +112,3 @@ def test_empty_and_header_only_files(spark):
     assert (got[1].size_bytes, got[1].line_count, got[1].column_count, got[1].record_count) == (0, 0, 0, 0)
     assert (got[2].size_bytes, got[2].line_count, got[2].column_count, got[2].record_count) == (4, 1, 2, 0)
     assert extracts.parse_records(files, lines).count() == 0
-    assert F is not None

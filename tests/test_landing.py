@@ -172,3 +172,33 @@ def test_read_as_is_strict(spark):
     assert [r.i for r in got] == [None, 12, None, None, None, None]
     assert got[1].d == 12.0 and got[2].d == 1000.0 and math.isnan(got[4].d) and got[0].d is None
     assert all(r.dt is None for r in got)
+
+
+def test_batch_without_a_qualifying_file(spark, scratch):
+    from claimlens.sources.landing import NoSourceError, locate_sources, require_source
+    # Made-up listing for the test: batch 1 holds only an xls file and a
+    # header-only csv; batch 2 holds one good local csv.
+    files = spark.createDataFrame([
+        (1, 10, "file:/in/b1/", "insurance_claims(2).xls", "xls"),
+        (1, 11, "file:/in/b1/", "insurance_claims.csv", "csv"),
+        (2, 20, "file:/in/b2/", "car_insurance_claims.csv", "csv"),
+    ], "batch_id long, file_id long, folder string, file_name string, source_format string")
+    lines = spark.createDataFrame([
+        (11, 1, "policy_state,incident_type"),
+        (20, 1, "policy_state,incident_type,fraud_reported"),
+        (20, 2, "OH,Theft,Y"),
+    ], "file_id long, line_number int, line string")
+    located = {r.batch_id: (r.file_id, r.candidate_rank) for r in locate_sources(files, lines).collect()}
+    assert located == {1: (None, None), 2: (20, 3)}
+    with pytest.raises(NoSourceError):
+        require_source(locate_sources(files, lines), 1)
+    reasons = {r.file_id: r.reason for r in landing.source_candidates(files, lines).collect()}
+    assert reasons[10] == "not a candidate name or location"
+    assert reasons[11] == "no data record after the header"
+    typed = landing.load_located(files, lines, claim_schema())
+    report = {r.batch_id: r for r in landed.batch_report(files, typed).collect()}
+    assert (report[1].rows_loaded, report[2].rows_loaded, report[2].fraud_positive) == (0, 1, 0)
+    failures = landed.empty_batches(landed.batch_report(files, typed)).collect()
+    assert [r.batch_id for r in failures] == [1]
+    with pytest.raises(landed.EmptyBatchError):
+        landed.require_loaded(landed.batch_report(files, typed), 1)

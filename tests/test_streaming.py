@@ -65,3 +65,12 @@ def test_ingest_each_file_once_across_restarts(spark, scratch, data_root):
     assert got == want
     stored = spark.read.parquet(os.path.join(tables, "claims"))
     assert stored.groupBy("file_id", "record_number").count().filter("count > 1").count() == 0
+
+
+def test_nothing_landed_gives_empty_result(spark, scratch, claims_half):
+    whole, _, _ = claims_half
+    landing_dir = os.path.join(scratch, "landing")
+    os.makedirs(landing_dir)
+    got = aggregates.run_streaming_result(spark, "fraud_share", landing_dir, whole.schema,
+                                          os.path.join(scratch, "ckpt"), os.path.join(scratch, "state"))
+    assert got.count() == 0 and got.columns == ["value", "n", "pct", "is_positive", "total"]
