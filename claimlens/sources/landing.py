@@ -54,11 +54,33 @@ def candidate_rank(file_name: Column, folder: Column) -> Column:
     return expr
 
 
-def files_with_data(lines: DataFrame) -> DataFrame:
-    """file_id of every file holding a non-blank line after its first line."""
-    text = line_text(F.col("line"), F.col("line_number"))
-    return (lines.filter((F.col("line_number") > 1) & (text != F.lit("")))
-            .groupBy("file_id").agg(F.lit(True).alias("has_data")))
+# Lines after the header examined first when looking for a file's first data record.
+DATA_PROBE_LINES = 1000
+
+
+def _non_blank(lines: DataFrame):
+    return line_text(F.col("line"), F.col("line_number")) != F.lit("")
+
+
+def files_with_data(lines: DataFrame, probe_lines: int = DATA_PROBE_LINES) -> DataFrame:
+    """file_id of every file holding a non-blank line after its first line.
+
+    Almost every file shows a data line right after its header, so the text
+    is read only for lines 2 to ``probe_lines + 1`` (a range filter pushed
+    into the scan). Only files longer than that with no data line in the
+    window are checked in full; when there are none, adaptive execution
+    drops that second scan.
+    """
+    window_end = probe_lines + 1
+    early = (lines.filter((F.col("line_number") > 1) & (F.col("line_number") <= window_end))
+             .filter(_non_blank(lines)).groupBy("file_id").agg(F.lit(True).alias("has_data")))
+    longest = lines.groupBy("file_id").agg(F.max("line_number").alias("last_line"))
+    undecided = (longest.filter(F.col("last_line") > window_end)
+                 .join(early, "file_id", "left_anti").select("file_id"))
+    late = (lines.filter(F.col("line_number") > window_end)
+            .join(undecided, "file_id", "left_semi")
+            .filter(_non_blank(lines)).groupBy("file_id").agg(F.lit(True).alias("has_data")))
+    return early.unionByName(late)
 
 
 def source_candidates(files: DataFrame, lines: DataFrame) -> DataFrame:
