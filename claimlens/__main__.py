@@ -1,8 +1,7 @@
 """Command line: run a claimlens job and save or show its result.
 
     python -m claimlens job fraud_share --data-dir /data/claims --show
-    spark-submit --py-files claimlens.zip claimlens/__main__.py report \
-        --data-dir hdfs://nn/claims --output hdfs://nn/out/report
+    spark-submit --py-files claimlens.zip claimlens/__main__.py report --data-dir DIR --output OUT
 
 ``report`` and ``member-report`` run the whole report and print its status
 table; ``job NAME`` runs one job of ``claimlens.plans`` and either shows its
