@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.functions.expressions import NUMBER_PATTERN
 from claimlens.sources.extracts import (
     CSV_FORMAT,
     DEFAULT_CHUNK_LINES,
@@ -37,6 +36,7 @@ LOCAL_PREFIX = "file:"
 
 # Text shapes a field must have to be read as each type.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
 
@@ -139,7 +139,7 @@ def read_as(text: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
         return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(data_type))
     if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return F.when(text.rlike(NUMBER_PATTERN) | (text == F.lit("NaN")), text.try_cast(data_type))
+        return F.when(text.rlike(DECIMAL_PATTERN) | (text == F.lit("NaN")), text.try_cast(data_type))
     if isinstance(data_type, T.DateType):
         return F.when(text.rlike(DATE_PATTERN), text.try_cast(data_type))
     if isinstance(data_type, (T.TimestampNTZType, T.TimestampType)):

@@ -73,7 +73,8 @@ def _typed(value, kind):
         if value == "NaN":
             return "nan"
         try:
-            return float(value) if value.strip() == value and value.lower() not in ("inf", "-inf", "infinity") else None
+            plain = value.lstrip("+-").replace(".", "", 1)
+            return float(value) if plain.isdigit() and value.strip() == value else None
         except ValueError:
             return None
     if kind == "date":
@@ -170,7 +171,7 @@ def test_read_as_is_strict(spark):
         landing.read_as(F.col("t"), claim_schema()["incident_date"].dataType).alias("dt"),
     ).collect()
     assert [r.i for r in got] == [None, 12, None, None, None, None]
-    assert got[1].d == 12.0 and got[2].d == 1000.0 and math.isnan(got[4].d) and got[0].d is None
+    assert got[1].d == 12.0 and got[2].d is None and math.isnan(got[4].d) and got[0].d is None
     assert all(r.dt is None for r in got)
 
 
