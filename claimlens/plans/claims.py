@@ -27,7 +27,7 @@ from claimlens.operators.roles import (
     resolve_roles,
 )
 from claimlens.tables import CLAIMS, load_table
-from claimlens.workspace import output_path
+from claimlens.workspace import guard_output, output_path
 
 SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 42
@@ -118,7 +118,7 @@ def cleaned_claims(spark: SparkSession, data_dir: str, output: str | None = None
     The returned DataFrame reads the written table, so later work starts
     from it rather than from the raw extract's lineage.
     """
-    target = output or output_path(spark, "cleaned_claims")
+    target = guard_output(spark, output or output_path(spark, "cleaned_claims"), data_dir)
     load_cleaned_claims(spark, data_dir).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -159,7 +159,7 @@ def claims_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save Spark's describe() of the cleaned claims as CSV, one column per input column."""
-    target = output or output_path(spark, "describe_table")
+    target = guard_output(spark, output or output_path(spark, "describe_table"), data_dir)
     described = profile.describe_table(load_cleaned_claims(spark, data_dir))
     described.coalesce(1).write.mode("overwrite").csv(target, header=True)
     return spark.read.csv(target, header=True)

@@ -17,7 +17,7 @@ from claimlens.operators.roles import resolve_roles
 from claimlens.plans.claims import claim_schema
 from claimlens.sources import extracts, landing, schema_inference
 from claimlens.tables import EXTRACT_FILES, EXTRACT_LINES, load_table, table_path
-from claimlens.workspace import output_path
+from claimlens.workspace import guard_output, output_path
 
 BATCH_REPORT_COLUMNS = ("batch_id", "file_id", "rows_loaded", "rows_after_cleaning", "fraud_positive")
 
@@ -55,7 +55,7 @@ def validate_extract_records(spark: SparkSession, data_dir: str,
                              quarantine: str | None = None) -> DataFrame:
     """Malformed-shape counts per landed CSV file; bad records go to a quarantine table."""
     files, lines = load_listing(spark, data_dir)
-    target = quarantine or output_path(spark, "quarantine")
+    target = guard_output(spark, quarantine or output_path(spark, "quarantine"), data_dir)
     extracts.quarantined_records(files, lines).write.mode("overwrite").parquet(target)
     return extracts.validate_records(files, lines)
 
@@ -80,7 +80,8 @@ def load_landed_claims(spark: SparkSession, data_dir: str, output: str | None =
     listed now), so later work starts from the written table rather than
     parsing the landed lines again.
     """
-    target = output or output_path(spark, "landed_claims")
+    target = guard_output(spark, output or output_path(spark, "landed_claims"), data_dir,
+                          partition_column="batch_id")
     files, _ = load_listing(spark, data_dir)
     typed = landed_claims(spark, data_dir)
     columns = typed.columns
@@ -129,7 +130,8 @@ def landed_batch_report(spark: SparkSession, data_dir: str, output: str | None =
     located = landing.locate_sources(files, lines)
     report = batch_report(files, typed).drop("file_id").join(
         located.select("batch_id", "file_id"), "batch_id", "left").select(*BATCH_REPORT_COLUMNS)
-    target = output or output_path(spark, "landed_batch_summary")
+    target = guard_output(spark, output or output_path(spark, "landed_batch_summary"), data_dir,
+                          partition_column="batch_id")
     cleaned = cleaning.drop_incomplete(typed.drop("file_id", "record_number"),
                                        resolve_roles(typed.schema).critical)
     stats = profile.summary_stats(cleaned, group="batch_id").withColumnRenamed("group_value", "batch_id")
@@ -170,7 +172,8 @@ def upload_claims_extract(spark: SparkSession, data_dir: str, target: str | None
     """
     files, lines = load_listing(spark, data_dir)
     chosen = landing.local_extracts(files)
-    target = target or output_path(spark, "staged_extracts")
+    target = guard_output(spark, target or output_path(spark, "staged_extracts"), data_dir,
+                          partition_column="batch_id")
     landing.stage_lines(files, lines, chosen, target, source=table_path(data_dir, EXTRACT_LINES))
     staged = landing.staged_copy(spark, target).join(chosen.select("batch_id", "file_id"),
                                                      ["batch_id", "file_id"], "left_semi")

@@ -26,7 +26,7 @@ from claimlens.operators.profile import ensure_not_empty
 from claimlens.operators.roles import ColumnRoles, resolve_roles
 from claimlens.plans.claims import SAMPLE_FRACTION, SAMPLE_SEED
 from claimlens.tables import CLAIMS, MEMBERS, load_table, table_path
-from claimlens.workspace import output_path
+from claimlens.workspace import guard_output, output_path
 
 # The report's results, in the order it produces them.
 RESULT_NAMES = (
@@ -124,6 +124,10 @@ def run_report(spark: SparkSession, raw: DataFrame, output: str, source: str | N
     builders = _builders(spark, raw, cleaned, raw.columns[0])
     produced = [n for n in RESULT_NAMES if missing[n] is None]
 
+    for name in produced:
+        guard_output(spark, f"{output}/{name}", *([source] if source else []))
+    guard_output(spark, f"{output}/_run", *([source] if source else []))
+
     def produce(name: str) -> None:
         _write(builders[name](), f"{output}/{name}", name == SUMMARY_RESULT)
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.sources.landing import NoSourceError, overlaps
+from claimlens.workspace import guard_output
 
 # Reader and writer options that keep every value unchanged through a round trip.
 LOSSLESS_READ = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
@@ -97,6 +98,7 @@ def stage_csv(spark: SparkSession, source: str, target: str, multi_line: bool =
     """
     if overlaps(source, target):
         raise ValueError(f"staging target {target} overlaps the source {source}")
+    guard_output(spark, target, source)
     reader = spark.read.options(**LOSSLESS_READ)
     if multi_line:
         reader = reader.option("multiLine", "true")
@@ -123,6 +125,7 @@ def verify_staged(spark: SparkSession, target: str, multi_line: bool = False) ->
 
 def write_summary(summary: DataFrame, path: str) -> str:
     """Save a result as CSV with a header, replacing earlier output; errors are raised."""
+    guard_output(summary.sparkSession, path)
     summary.coalesce(1).write.mode("overwrite").csv(path, header=True)
     return path
 

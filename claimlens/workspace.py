@@ -52,3 +52,45 @@ def output_root(spark: SparkSession) -> str:
 def output_path(spark: SparkSession, *parts: str) -> str:
     """A folder under the output root, e.g. ``output_path(spark, 'report', 'summary')``."""
     return "/".join([output_root(spark), *parts])
+
+
+class UnsafeOutputError(ValueError):
+    """Raised when writing would replace something that is not an earlier output."""
+
+
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _overlaps(a: str, b: str) -> bool:
+    a, b = a.rstrip("/") + "/", b.rstrip("/") + "/"
+    return a.startswith(b) or b.startswith(a)
+
+
+def guard_output(spark: SparkSession, target: str, *inputs: str,
+                 partition_column: str | None = None) -> str:
+    """Check that writing ``target`` in overwrite mode only replaces an earlier output.
+
+    The target must not overlap any input path, and if it already exists it
+    must be empty or hold a completed Spark write: a ``_SUCCESS`` marker, or,
+    for an output partitioned by ``partition_column``, only that column's
+    partition folders. So an overwrite never deletes unrelated data.
+    Returns ``target``.
+    """
+    for source in inputs:
+        if _overlaps(target, source):
+            raise UnsafeOutputError(f"output {target} overlaps the input {source}")
+    fs, path = _file_system(spark, target)
+    if not fs.exists(path):
+        return target
+    if not fs.getFileStatus(path).isDirectory():
+        raise UnsafeOutputError(f"output {target} is a file; not replacing it")
+    names = {status.getPath().getName() for status in fs.listStatus(path)}
+    if not names or "_SUCCESS" in names:
+        return target
+    if partition_column and all(
+            n.startswith(f"{partition_column}=") or n.startswith(("_", ".")) for n in names):
+        return target
+    raise UnsafeOutputError(f"output {target} exists and is not an earlier output; not replacing it")

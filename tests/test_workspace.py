@@ -25,3 +25,22 @@ def test_falls_back_to_checkpoint_folder(spark):
     finally:
         if previous:
             spark.conf.set(workspace.OUTPUT_DIR_KEY, previous)
+
+
+def test_guard_refuses_unrelated_folders_and_inputs(spark, scratch):
+    import os
+
+    import pytest
+
+    unrelated = os.path.join(scratch, "notes")
+    os.makedirs(unrelated)
+    with open(os.path.join(unrelated, "keep.txt"), "w") as fh:
+        fh.write("not an output")
+    with pytest.raises(workspace.UnsafeOutputError):
+        workspace.guard_output(spark, unrelated)
+    with pytest.raises(workspace.UnsafeOutputError):
+        workspace.guard_output(spark, os.path.join(scratch, "in", "out"), os.path.join(scratch, "in"))
+    earlier = os.path.join(scratch, "earlier")
+    spark.range(3).write.parquet(earlier)
+    assert workspace.guard_output(spark, earlier) == earlier
+    assert workspace.guard_output(spark, os.path.join(scratch, "new")) == os.path.join(scratch, "new")
