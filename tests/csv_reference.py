@@ -10,7 +10,7 @@ def file_content(lines: list[str]) -> str:
 def read_records(lines: list[str]) -> list[list[str | None]]:
     """Records of a file given its lines: quoted fields, doubled quotes, CRLF, BOM, blank lines."""
     content = file_content(lines).replace("\r\n", "\n")
-    if content.startswith("﻿"):
+    if content.startswith("\ufeff"):
         content = content[1:]
     records: list[list[tuple[str, bool]]] = []
     fields: list[tuple[str, bool]] = []

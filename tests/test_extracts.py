@@ -81,7 +81,7 @@ def test_small_awkward_file(spark):
     # Made-up lines for the test: CRLF ends, a BOM, quoted commas and newlines,
     # doubled quotes, a blank line, short and long rows.
     rows = [
-        "﻿id,\"city, state\",note\r",
+        "\ufeffid,\"city, state\",note\r",
         "1,\"Dayton, OH\",\"two\r",
         "lines\"\r",
         "\r",
@@ -112,3 +112,56 @@ def test_empty_and_header_only_files(spark):
     assert (got[1].size_bytes, got[1].line_count, got[1].column_count, got[1].record_count) == (0, 0, 0, 0)
     assert (got[2].size_bytes, got[2].line_count, got[2].column_count, got[2].record_count) == (4, 1, 2, 0)
     assert extracts.parse_records(files, lines).count() == 0
+
+
+def _random_file(rng, width):
+    """Made-up CSV text for the test with the awkward cases CSV allows."""
+    def field():
+        kind = rng.random()
+        if kind < 0.15:
+            return ""
+        if kind < 0.3:
+            body = rng.choice(["a,b", "say \"\"hi\"\"", "two\nlines", "x", "", " padded ", "?", "three\n\nlines"])
+            return '"' + body + '"'
+        return rng.choice(["1", "2.5", "NaN", "OH", " MALE", "Zarnów", "?", "y"])
+
+    rows = [",".join(f"h{i}" for i in range(width))]
+    for _ in range(rng.randint(0, 12)):
+        if rng.random() < 0.1:
+            rows.append("")
+            continue
+        n = width + rng.choice([0, 0, 0, -1, 1])
+        rows.append(",".join(field() for _ in range(max(n, 1))))
+    text = "\n".join(rows)
+    lines = text.split("\n")
+    if rng.random() < 0.3:
+        lines = [line + "\r" for line in lines]
+    if rng.random() < 0.2:
+        lines[0] = "\ufeff" + lines[0]
+    return lines
+
+
+def test_random_files_match_reference(spark):
+    import random
+
+    rng = random.Random(11)
+    files, lines, expected = [], [], {}
+    for fid in range(1, 61):
+        file_lines = _random_file(rng, rng.randint(1, 5))
+        files.append((fid, "csv"))
+        lines += [(fid, i + 1, t) for i, t in enumerate(file_lines)]
+        expected[fid] = read_records(file_lines)
+    fdf = spark.createDataFrame(files, "file_id long, source_format string")
+    ldf = spark.createDataFrame(lines, "file_id long, line_number int, line string")
+    for chunk_lines in (3, extracts.DEFAULT_CHUNK_LINES):
+        prof = {r.file_id: r for r in extracts.profile_files(fdf, ldf, chunk_lines).collect()}
+        parsed = {(r.file_id, r.record_number): r.fields
+                  for r in extracts.parse_records(fdf, ldf, chunk_lines).collect()}
+        want = {}
+        for fid, records in expected.items():
+            assert prof[fid].record_count == max(len(records) - 1, 0), fid
+            assert prof[fid].column_count == (len(records[0]) if records else 0), fid
+            width = len(records[0])
+            for k, rec in enumerate(records[1:], start=1):
+                want[(fid, k)] = (rec + [None] * width)[:width]
+        assert parsed == want
