@@ -18,6 +18,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,14 +109,26 @@ def _written_count(spark: SparkSession, name: str, path: str, as_csv: bool) -> D
 
 
 def run_report(spark: SparkSession, raw: DataFrame, output: str, source: str | None = None,
-               view_name: str = DEFAULT_VIEW, threads: int = REPORT_THREADS) -> ReportRun:
+               view_name: str = DEFAULT_VIEW, threads: int = REPORT_THREADS,
+               cache_input: bool = False) -> ReportRun:
     """Run every result of the report over ``raw`` and write them under ``output``.
 
     Stops with ``EmptyTableError`` before writing anything when ``raw`` has no
     rows. Errors from cleaning or saving are raised, not swallowed. The
     cleaned table is registered as the temporary view ``view_name``.
+
+    With ``cache_input`` the raw table is kept (memory, spilling to disk)
+    for the report's jobs and released at the end; worth it when the table
+    fits the cluster's storage, since otherwise each job reads only its own
+    columns from the files.
     """
     started = time.perf_counter()
+    if cache_input:
+        raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return run_report(spark, raw, output, source, view_name, threads, cache_input=False)
+        finally:
+            raw.unpersist()
     ensure_not_empty(raw, "input table")
     roles = resolve_roles(raw.schema)
     cleaned = cleaning.drop_incomplete(raw, roles.critical)
@@ -150,11 +163,13 @@ def run_report(spark: SparkSession, raw: DataFrame, output: str, source: str | N
                      columns_analysed=len(cleaned.columns), elapsed_seconds=elapsed)
 
 
-def claims_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def claims_report(spark: SparkSession, data_dir: str, output: str | None = None,
+                  cache_input: bool = False) -> DataFrame:
     """The whole report on the claims extract: one status row per result."""
     target = output or output_path(spark, "claims_report")
     raw = load_table(spark, data_dir, CLAIMS)
-    return run_report(spark, raw, target, source=table_path(data_dir, CLAIMS)).status
+    return run_report(spark, raw, target, source=table_path(data_dir, CLAIMS),
+                      cache_input=cache_input).status
 
 
 def member_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -49,3 +49,15 @@ def test_empty_input_stops_before_output(spark, data_root, scratch):
     with pytest.raises(EmptyTableError):
         report.run_report(spark, raw, os.path.join(scratch, "out"))
     assert not os.path.exists(os.path.join(scratch, "out"))
+
+
+def test_cached_input_gives_same_status(spark, data_root, scratch):
+    import os as _os
+
+    data_dir = _os.path.join(data_root, "sf0.001")
+    plain = sorted(map(tuple, report.claims_report(spark, data_dir, output=_os.path.join(scratch, "a")).collect()),
+                   key=str)
+    cached = sorted(map(tuple, report.claims_report(spark, data_dir, output=_os.path.join(scratch, "b"),
+                                                    cache_input=True).collect()), key=str)
+    assert plain == cached
+    assert not any(s.isCached for s in [claims.load_claims(spark, data_dir)])
