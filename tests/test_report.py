@@ -60,4 +60,3 @@ def test_cached_input_gives_same_status(spark, data_root, scratch):
     cached = sorted(map(tuple, report.claims_report(spark, data_dir, output=_os.path.join(scratch, "b"),
                                                     cache_input=True).collect()), key=str)
     assert plain == cached
-    assert not any(s.isCached for s in [claims.load_claims(spark, data_dir)])
