@@ -51,13 +51,37 @@ def parse_extract_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.parse_records(files, lines)
 
 
+VALIDATION_COUNTS = ("records", "short_records", "long_records", "header_repeats", "blank_lines",
+                     "well_formed")
+
+
 def validate_extract_records(spark: SparkSession, data_dir: str,
                              quarantine: str | None = None) -> DataFrame:
-    """Malformed-shape counts per landed CSV file; bad records go to a quarantine table."""
+    """Malformed-shape counts per landed CSV file; bad records go to a quarantine table.
+
+    One job writes both results under the output folder, partitioned by kind:
+    ``kind=record`` holds the quarantined records (file_id, record_number,
+    reason, text) and ``kind=file`` the per-file counts. Both come from one
+    plan, so the landed lines are read and shuffled once; the returned
+    DataFrame reads the written counts.
+    """
     files, lines = load_listing(spark, data_dir)
-    target = guard_output(spark, quarantine or output_path(spark, "quarantine"), data_dir)
-    extracts.quarantined_records(files, lines).write.mode("overwrite").parquet(target)
-    return extracts.validate_records(files, lines)
+    target = guard_output(spark, quarantine or output_path(spark, "quarantine"), data_dir,
+                          partition_column="kind")
+    bad = extracts.quarantined_records(files, lines).select(
+        F.lit("record").alias("kind"), "file_id", "record_number", "reason", "text",
+        *[F.lit(None).cast("bigint").alias(c) for c in VALIDATION_COUNTS])
+    counts = extracts.validate_records(files, lines).select(
+        F.lit("file").alias("kind"), "file_id", F.lit(None).cast("bigint").alias("record_number"),
+        F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("text"),
+        *VALIDATION_COUNTS)
+    bad.unionByName(counts).write.mode("overwrite").partitionBy("kind").parquet(target)
+    return spark.read.parquet(f"{target}/kind=file").select("file_id", *VALIDATION_COUNTS)
+
+
+def quarantine_table(spark: SparkSession, quarantine: str) -> DataFrame:
+    """The quarantined records written by ``validate_extract_records``."""
+    return spark.read.parquet(f"{quarantine}/kind=record").select("file_id", "record_number", "reason", "text")
 
 
 def infer_extract_schema(spark: SparkSession, data_dir: str) -> DataFrame:
