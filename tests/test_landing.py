@@ -215,3 +215,16 @@ def test_data_line_found_past_the_probe_window(spark):
     got = {r.file_id for r in landing.files_with_data(lines, probe_lines=2).collect()}
     assert got == {1, 3}
     assert {r.file_id for r in landing.files_with_data(lines).collect()} == {1, 3}
+
+
+def test_validation_job_writes_counts_and_quarantine(spark, data_root, scratch):
+    from claimlens.sources import extracts
+
+    data_dir = os.path.join(data_root, "odd")
+    target = os.path.join(scratch, "quarantine")
+    got = sorted(map(tuple, landed.validate_extract_records(spark, data_dir, target).collect()))
+    files, lines = landed.load_listing(spark, data_dir)
+    assert got == sorted(map(tuple, extracts.validate_records(files, lines).collect()))
+    quarantined = sorted(map(tuple, landed.quarantine_table(spark, target).collect()))
+    assert quarantined == sorted(map(tuple, extracts.quarantined_records(files, lines).collect()))
+    assert len(quarantined) == sum(r[2] + r[3] + r[4] for r in got)
