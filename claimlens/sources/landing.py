@@ -207,6 +207,14 @@ def local_extracts(files: DataFrame) -> DataFrame:
     return best.select("batch_id", F.col("best.file_id").alias("file_id"))
 
 
+def require_local_extract(chosen: DataFrame, batch_id: int) -> int:
+    """The local extract chosen for one batch; raises ``NoSourceError`` when it has none."""
+    row = chosen.filter(F.col("batch_id") == F.lit(batch_id)).select("file_id").first()
+    if row is None or row[0] is None:
+        raise NoSourceError(f"batch {batch_id}: no local claims extract to stage")
+    return row[0]
+
+
 def overlaps(path_a: str, path_b: str) -> bool:
     """True when one path is the other or lies inside it."""
     a = path_a.rstrip("/") + "/"

@@ -228,3 +228,17 @@ def test_validation_job_writes_counts_and_quarantine(spark, data_root, scratch):
     quarantined = sorted(map(tuple, landed.quarantine_table(spark, target).collect()))
     assert quarantined == sorted(map(tuple, extracts.quarantined_records(files, lines).collect()))
     assert len(quarantined) == sum(r[2] + r[3] + r[4] for r in got)
+
+
+def test_upload_fails_a_batch_without_local_extract(spark):
+    from claimlens.sources.landing import NoSourceError, local_extracts, require_local_extract
+    # Made-up listing for the test.
+    files = spark.createDataFrame([
+        (1, 10, "hdfs://nn/b1/", "car_insurance_claims.csv", "csv"),
+        (2, 20, "file:/in/b2/", "insurance.csv", "csv"),
+        (2, 21, "file:/in/b2/", "car_insurance_claims.csv", "csv"),
+    ], "batch_id long, file_id long, folder string, file_name string, source_format string")
+    chosen = local_extracts(files)
+    assert require_local_extract(chosen, 2) == 21
+    with pytest.raises(NoSourceError):
+        require_local_extract(chosen, 1)
