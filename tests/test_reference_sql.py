@@ -5,7 +5,7 @@ import os
 import pytest
 
 from claimlens.plans import claims, members
-from oracle import assert_matches
+from duckdb_reference import assert_matches
 
 CLAIMS_JOBS = [
     "cleaned_claims", "cleaning_audit", "numeric_profile", "numeric_profile_all_columns",
