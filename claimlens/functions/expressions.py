@@ -127,29 +127,15 @@ def edge(index: Column, lo: Column, hi: Column, bins: int = HISTOGRAM_BINS) -> C
     return F.when(index == F.lit(bins), hi).otherwise(index.cast("double") * step + lo)
 
 
-def histogram_bin(value: Column, lo: Column, hi: Column, bins: int = HISTOGRAM_BINS) -> Column:
-    """Zero-based equal-width bin of ``value`` between ``lo`` and ``hi``.
-
-    Bins are ``[lower, upper)`` except the last, which also holds ``hi``. The
-    first guess from the scaled offset is corrected against the computed
-    edges, so a value always lands in the bin whose edges enclose it, which is
-    how NumPy's histogram places values. Prefer ``assign_bins`` on large
-    inputs: it computes the same in stages without repeating sub-expressions.
-    """
-    x = value.cast("double")
-    guess = F.floor((x - lo) / (hi - lo) * F.lit(float(bins))).cast("int")
-    guess = F.when(guess >= F.lit(bins), F.lit(bins - 1)).otherwise(guess)
-    lowered = F.when(x < edge(guess, lo, hi, bins), guess - 1).otherwise(guess)
-    return F.when(
-        (lowered != F.lit(bins - 1)) & (x >= edge(lowered + 1, lo, hi, bins)), lowered + 1
-    ).otherwise(lowered)
-
-
 def assign_bins(df, x: str, lo: str, hi: str, out: str = "bin", bins: int = HISTOGRAM_BINS):
-    """Add column ``out``: the histogram bin of ``x`` between columns ``lo`` and ``hi``.
+    """Add column ``out``: the zero-based equal-width bin of ``x`` between columns ``lo`` and ``hi``.
 
-    The same placement as ``histogram_bin``, computed in three projections so
-    that the guess and its correction are each evaluated once per row.
+    Bins are ``[lower, upper)`` except the last, which also holds ``hi``. A
+    first guess from the scaled offset is corrected against the computed
+    edges (see ``edge``), so a value always lands in the bin whose edges
+    enclose it, which is how NumPy's histogram places values. The guess and
+    its correction are computed in separate projections so each is
+    evaluated once per row.
     """
     xv, lov, hiv = F.col(x), F.col(lo), F.col(hi)
     n = F.lit(float(bins))
