@@ -168,6 +168,21 @@ def landed_batch_report(spark: SparkSession, data_dir: str, output: str | None =
     return report
 
 
+def landed_batch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches whose load would stop: no qualifying file, or an empty loaded table."""
+    files, _ = load_listing(spark, data_dir)
+    report = batch_report(files, landed_claims(spark, data_dir))
+    located = locate_source(spark, data_dir).select("batch_id", "file_id")
+    return empty_batches(report.drop("file_id").join(located, "batch_id", "left"))
+
+
+def staged_extract_preview(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stage each batch's local extract, then show the first three records of every copy."""
+    target = target or output_path(spark, "staged_extracts")
+    upload_claims_extract(spark, data_dir, target).collect()
+    return staged_preview(spark, target)
+
+
 class EmptyBatchError(ValueError):
     """Raised for a batch whose loaded claims table is empty."""
 

@@ -105,6 +105,23 @@ def area_under_roc(scored: DataFrame) -> float:
     return evaluator.evaluate(scored)
 
 
+def fraud_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row about the model on held-out claims: rows, fraud rate, mean score, ROC area."""
+    cleaned = cleaning.drop_incomplete(load_claims(spark, data_dir))
+    model, held_out = fit_fraud_model(cleaned)
+    scored = score(model, held_out).cache()
+    try:
+        auc = area_under_roc(scored) if scored.select("label").distinct().count() == 2 else None
+        stats = scored.agg(F.count(F.lit(1)).alias("held_out_rows"),
+                           F.avg("label").alias("fraud_rate"),
+                           F.avg("fraud_probability").alias("mean_fraud_probability")).first()
+        return spark.createDataFrame(
+            [(stats.held_out_rows, stats.fraud_rate, stats.mean_fraud_probability, auc)],
+            "held_out_rows bigint, fraud_rate double, mean_fraud_probability double, area_under_roc double")
+    finally:
+        scored.unpersist()
+
+
 def fraud_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the cleaned claims and score the held-out ones."""
     cleaned = cleaning.drop_incomplete(load_claims(spark, data_dir))
