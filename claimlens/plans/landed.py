@@ -109,12 +109,8 @@ def load_landed_claims(spark: SparkSession, data_dir: str, output: str | None =
     files, _ = load_listing(spark, data_dir)
     typed = landed_claims(spark, data_dir)
     columns = typed.columns
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        typed.write.mode("overwrite").partitionBy("batch_id").parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(target))
     listed = files.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct()
     written = spark.read.parquet(target).withColumn("batch_id", F.col("batch_id").cast("bigint"))
     return written.join(listed, "batch_id", "left_semi").select(*columns)
@@ -159,12 +155,8 @@ def landed_batch_report(spark: SparkSession, data_dir: str, output: str | None =
     cleaned = cleaning.drop_incomplete(typed.drop("file_id", "record_number"),
                                        resolve_roles(typed.schema).critical)
     stats = profile.summary_stats(cleaned, group="batch_id").withColumnRenamed("group_value", "batch_id")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        stats.write.mode("overwrite").partitionBy("batch_id").csv(target, header=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").csv(target, header=True))
     return report
 
 

@@ -232,15 +232,10 @@ def stage_lines(files: DataFrame, lines: DataFrame, chosen: DataFrame, target: s
     """
     if source is not None and overlaps(source, target):
         raise ValueError(f"staging target {target} overlaps the source {source}")
-    spark = lines.sparkSession
     staged = lines.join(chosen.select("file_id", "batch_id"), "file_id")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (staged.select("batch_id", "file_id", "line_number", "line")
-         .write.mode("overwrite").partitionBy("batch_id").parquet(target))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (staged.select("batch_id", "file_id", "line_number", "line")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(target))
 
 
 def staged_copy(spark, target: str) -> DataFrame:

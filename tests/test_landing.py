@@ -242,3 +242,20 @@ def test_upload_fails_a_batch_without_local_extract(spark):
     assert require_local_extract(chosen, 2) == 21
     with pytest.raises(NoSourceError):
         require_local_extract(chosen, 1)
+
+
+def test_staging_replaces_only_its_batches(spark, scratch):
+    # Made-up listing and lines for the test.
+    files = spark.createDataFrame([(1, 10, "file:/in/b1/", "insurance.csv", "csv"),
+                                   (2, 20, "file:/in/b2/", "insurance.csv", "csv")],
+                                  "batch_id long, file_id long, folder string, file_name string, source_format string")
+    lines = spark.createDataFrame([(10, 1, "a"), (10, 2, "1"), (20, 1, "a"), (20, 2, "2")],
+                                  "file_id long, line_number int, line string")
+    target = os.path.join(scratch, "staged")
+    chosen = landing.local_extracts(files)
+    landing.stage_lines(files, lines, chosen.filter("batch_id = 1"), target)
+    landing.stage_lines(files, lines, chosen.filter("batch_id = 2"), target)
+    changed = lines.withColumn("line", F.concat("line", F.lit("!")))
+    landing.stage_lines(files, changed, chosen.filter("batch_id = 2"), target)
+    got = sorted((r.batch_id, r.line) for r in landing.staged_copy(spark, target).collect())
+    assert got == [(1, "1"), (1, "a"), (2, "2!"), (2, "a!")]
