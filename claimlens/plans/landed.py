@@ -161,11 +161,19 @@ def landed_batch_report(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def landed_batch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Batches whose load would stop: no qualifying file, or an empty loaded table."""
-    files, _ = load_listing(spark, data_dir)
-    report = batch_report(files, landed_claims(spark, data_dir))
-    located = locate_source(spark, data_dir).select("batch_id", "file_id")
-    return empty_batches(report.drop("file_id").join(located, "batch_id", "left"))
+    """Batches whose load would stop: no qualifying file, or an empty loaded table.
+
+    A batch loads one row per data record of its located file, so the record
+    counts of the located files suffice; nothing is typed.
+    """
+    files, lines = load_listing(spark, data_dir)
+    located = landing.locate_sources(files, lines)
+    chosen = files.join(located.filter(F.col("file_id").isNotNull()).select("file_id"), "file_id", "left_semi")
+    counts = extracts.profile_files(chosen, lines).select(
+        "file_id", F.col("record_count").alias("rows_loaded"))
+    report = located.join(counts, "file_id", "left").select(
+        "batch_id", "file_id", F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"))
+    return empty_batches(report)
 
 
 def staged_extract_preview(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -259,3 +259,12 @@ def test_staging_replaces_only_its_batches(spark, scratch):
     landing.stage_lines(files, changed, chosen.filter("batch_id = 2"), target)
     got = sorted((r.batch_id, r.line) for r in landing.staged_copy(spark, target).collect())
     assert got == [(1, "1"), (1, "a"), (2, "2!"), (2, "a!")]
+
+
+def test_batch_failures_agree_with_typed_load(spark, data_root):
+    for name in ("sf0.01", "sf0.1"):
+        data_dir = os.path.join(data_root, name)
+        files, _ = landed.load_listing(spark, data_dir)
+        full = landed.batch_report(files, landed.landed_claims(spark, data_dir))
+        want = {r.batch_id for r in full.filter("rows_loaded = 0").collect()}
+        assert {r.batch_id for r in landed.landed_batch_failures(spark, data_dir).collect()} == want
