@@ -38,6 +38,8 @@ def main(argv: list[str] | None = None) -> int:
         p = sub.add_parser(name)
         p.add_argument("--data-dir", required=True)
         p.add_argument("--output")
+        p.add_argument("--cache-input", action="store_true",
+                       help="keep the input table cached across the report's jobs")
     p = sub.add_parser("job")
     p.add_argument("name")
     p.add_argument("--data-dir", required=True)
@@ -48,11 +50,14 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--target", required=True)
     p.add_argument("--files-per-trigger", type=int, default=1)
+    parser.add_argument("--spark-ui", action="store_true",
+                        help="serve Spark's web UI while the job runs (off by default)")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"claimlens-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"claimlens-{args.command}")
+             .config("spark.ui.enabled", "true" if args.spark_ui else "false").getOrCreate())
     if args.command == "report":
-        report.claims_report(spark, args.data_dir, args.output).show(truncate=False)
+        report.claims_report(spark, args.data_dir, args.output, args.cache_input).show(truncate=False)
     elif args.command == "member-report":
         report.member_report(spark, args.data_dir, args.output).show(truncate=False)
     elif args.command == "job":
