@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         report.claims_report(spark, args.data_dir, args.output, args.cache_input).show(truncate=False)
     elif args.command == "member-report":
-        report.member_report(spark, args.data_dir, args.output).show(truncate=False)
+        report.member_report(spark, args.data_dir, args.output, args.cache_input).show(truncate=False)
     elif args.command == "job":
         result = _job(args.name)(spark, args.data_dir)
         if args.output:

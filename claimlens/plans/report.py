@@ -172,8 +172,10 @@ def claims_report(spark: SparkSession, data_dir: str, output: str | None = None,
                       cache_input=cache_input).status
 
 
-def member_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def member_report(spark: SparkSession, data_dir: str, output: str | None = None,
+                  cache_input: bool = False) -> DataFrame:
     """The whole report on the member table, where fraud, amount and group roles are missing."""
     target = output or output_path(spark, "member_report")
     raw = load_table(spark, data_dir, MEMBERS)
-    return run_report(spark, raw, target, source=table_path(data_dir, MEMBERS)).status
+    return run_report(spark, raw, target, source=table_path(data_dir, MEMBERS),
+                      cache_input=cache_input).status
