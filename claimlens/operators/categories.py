@@ -82,7 +82,9 @@ def approx_top_categories(df: DataFrame, columns: Sequence[str] | None = None,
     al.), which keeps ``1 / support`` counters per column and misses no value
     above ``support``. Pass two counts only those candidates exactly, with a
     broadcast of the candidate list (at most ``columns / support`` rows), and
-    keeps the ones holding at least ``min_share`` of the rows. Null is a value.
+    keeps the ones holding at least ``min_share`` of the rows; the same pass
+    counts each column's rows, so the table is read twice in all. Null is a
+    value.
     """
     cols = list(columns) if columns is not None else columns_by_type(df.schema, "string")
     if not cols:
@@ -94,12 +96,21 @@ def approx_top_categories(df: DataFrame, columns: Sequence[str] | None = None,
         for i, c in enumerate(cols)
     ]))).select("column_name", F.explode("values").alias("value"))
     pairs = _unpivot_text(df, cols)
+    marked = F.broadcast(candidates.select(
+        F.col("column_name").alias("cand_column"), F.col("value").alias("cand_value"),
+        F.lit(True).alias("candidate")))
     joined = pairs.join(
-        F.broadcast(candidates).withColumnRenamed("column_name", "cand_column")
-        .withColumnRenamed("value", "cand_value"),
+        marked,
         (pairs.column_name == F.col("cand_column")) & pairs.value.eqNullSafe(F.col("cand_value")),
-        "left_semi",
+        "left",
     )
-    counts = joined.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    total = df.select(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("n") >= F.lit(min_share) * total).select("column_name", "value", "n")
+    # Candidates are counted value by value; every other row of a column falls
+    # in one bucket, so the same pass also yields the column's row count.
+    is_candidate = F.coalesce(F.col("candidate"), F.lit(False))
+    counts = joined.groupBy("column_name", is_candidate.alias("candidate"),
+                            F.when(is_candidate, F.col("value")).alias("value")).agg(
+        F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("column_name"))
+    return (counts.withColumn("total", total)
+            .filter(F.col("candidate") & (F.col("n") >= F.lit(min_share) * F.col("total")))
+            .select("column_name", "value", "n"))

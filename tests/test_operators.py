@@ -265,3 +265,24 @@ def test_approx_top_categories_thresholds(spark):
     df = spark.createDataFrame([(v,) for v in heavy + light], "s string")
     got = {r.value: r.n for r in categories.approx_top_categories(df).collect()}
     assert got == {"A": 300, "B": 120, None: 150}
+
+
+def test_approx_top_categories_on_claims(spark, data_root):
+    import os
+
+    from claimlens.plans import claims
+
+    data_dir = os.path.join(data_root, "sf0.01")
+    got = {(r.column_name, r.value): r.n for r in claims.approx_top_categories(spark, data_dir).collect()}
+    pdf = pd.read_parquet(os.path.join(data_dir, "insurance_claims.parquet"))
+    pdf = pdf.dropna(subset=["policy_state", "incident_type", "collision_type", "incident_state",
+                             "total_claim_amount"])
+    n = len(pdf)
+    for column in [c for c in pdf.columns if pdf[c].dtype == object]:
+        counts = pdf[column].value_counts(dropna=False)
+        for value, count in counts.items():
+            key = (column, None if value is None or (isinstance(value, float) and math.isnan(value)) else value)
+            if count >= 0.01 * n:
+                assert key in got and abs(got[key] - count) <= 0.001 * n, key
+            if count < 0.005 * n:
+                assert key not in got, key
