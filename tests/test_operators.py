@@ -278,7 +278,7 @@ def test_approx_top_categories_on_claims(spark, data_root):
     pdf = pdf.dropna(subset=["policy_state", "incident_type", "collision_type", "incident_state",
                              "total_claim_amount"])
     n = len(pdf)
-    for column in [c for c in pdf.columns if pdf[c].dtype == object]:
+    for column in claims.STRING_CLAIM_COLUMNS:
         counts = pdf[column].value_counts(dropna=False)
         for value, count in counts.items():
             key = (column, None if value is None or (isinstance(value, float) and math.isnan(value)) else value)
