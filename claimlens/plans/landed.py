@@ -179,7 +179,7 @@ def landed_batch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def staged_extract_preview(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage each batch's local extract, then show the first three records of every copy."""
     target = target or output_path(spark, "staged_extracts")
-    upload_claims_extract(spark, data_dir, target).collect()
+    upload_claims_extract(spark, data_dir, target)  # writes the staged copies
     return staged_preview(spark, target)
 
 
