@@ -242,3 +242,29 @@ def staged_preview(spark: SparkSession, target: str, n: int = 3) -> DataFrame:
     listing = staged.select("file_id", F.lit("csv").alias("source_format")).distinct()
     parsed = extracts.parse_records(listing, staged.select("file_id", "line_number", "line"))
     return parsed.filter(F.col("record_number") <= n)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# The batch's first qualifying candidate: a csv file of a candidate name and
+# location with a non-blank line after its first line.
+LOCATE_SOURCE_SQL = """
+WITH cand AS (
+  SELECT batch_id, file_id, source_format,
+         CASE WHEN file_name = 'car_insurance_claims.csv' AND starts_with(folder, 'hdfs://') THEN 1
+              WHEN file_name = 'insurance_claims.csv' AND starts_with(folder, 'file:') THEN 2
+              WHEN file_name = 'car_insurance_claims.csv' AND starts_with(folder, 'file:') THEN 3
+         END AS candidate_rank
+  FROM extract_files),
+data AS (
+  SELECT DISTINCT file_id FROM claim_extract_lines
+  WHERE line_number > 1 AND regexp_replace(line, '\\r$', '') <> ''),
+ranked AS (
+  SELECT batch_id, file_id, candidate_rank,
+         row_number() OVER (PARTITION BY batch_id ORDER BY candidate_rank, file_id) AS rn
+  FROM cand
+  WHERE candidate_rank IS NOT NULL AND source_format = 'csv' AND file_id IN (SELECT file_id FROM data))
+SELECT b.batch_id, r.file_id, CAST(r.candidate_rank AS INTEGER) AS candidate_rank
+FROM (SELECT DISTINCT batch_id FROM extract_files) AS b
+LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) AS r ON r.batch_id = b.batch_id
+"""

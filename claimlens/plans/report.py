@@ -179,3 +179,27 @@ def member_report(spark: SparkSession, data_dir: str, output: str | None = None,
     raw = load_table(spark, data_dir, MEMBERS)
     return run_report(spark, raw, target, source=table_path(data_dir, MEMBERS),
                       cache_input=cache_input).status
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _report_sql() -> str:
+    from claimlens.plans import claims as c
+
+    per_result = {
+        "dataset_shape": c.DATASET_SHAPE_SQL, "schema_overview": c.SCHEMA_OVERVIEW_SQL,
+        "age_summary": c.AGE_SUMMARY_SQL, "age_histogram": c.AGE_HISTOGRAM_SQL,
+        "age_band_counts": c.AGE_BAND_COUNTS_SQL, "gender_share": c.GENDER_SHARE_SQL,
+        "cleaning_audit": c.CLEANING_AUDIT_SQL, "numeric_profile": c.NUMERIC_PROFILE_SQL,
+        "scatter_pairs": c.SCATTER_PAIRS_SQL, "top_categories": c.TOP_CATEGORIES_SQL,
+        "fraud_share": c.FRAUD_SHARE_SQL, "category_amounts": c.CATEGORY_AMOUNTS_SQL,
+        "claims_summary_stats": c.CLAIMS_SUMMARY_STATS_SQL,
+    }
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS result_name, 'produced' AS status, "
+        f"(SELECT COUNT(*) FROM ({per_result[name]}) AS r) AS row_count"
+        for name in RESULT_NAMES)
+
+
+# Row count of every result of the claims report, from each result's own SQL.
+CLAIMS_REPORT_SQL = _report_sql()

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from claimlens.plans import claims, members
+from claimlens.plans import claims, landed, members, report
 from duckdb_reference import assert_matches
 
 CLAIMS_JOBS = [
@@ -33,3 +33,11 @@ def test_claims_job_matches_sql(spark, data_dir, name):
 @pytest.mark.parametrize("name", MEMBER_JOBS)
 def test_member_job_matches_sql(spark, data_dir, name):
     assert_matches(getattr(members, name)(spark, data_dir), data_dir, getattr(members, name.upper() + "_SQL"))
+
+
+def test_locate_source_matches_sql(spark, data_dir):
+    assert_matches(landed.locate_source(spark, data_dir), data_dir, landed.LOCATE_SOURCE_SQL)
+
+
+def test_report_counts_match_sql(spark, data_dir, scratch):
+    assert_matches(report.claims_report(spark, data_dir, output=scratch), data_dir, report.CLAIMS_REPORT_SQL)
