@@ -268,3 +268,41 @@ SELECT b.batch_id, r.file_id, CAST(r.candidate_rank AS INTEGER) AS candidate_ran
 FROM (SELECT DISTINCT batch_id FROM extract_files) AS b
 LEFT JOIN (SELECT * FROM ranked WHERE rn = 1) AS r ON r.batch_id = b.batch_id
 """
+
+# Per csv file: bytes and lines of its content, the header's field count
+# (commas outside quoted sections, plus one) and the records after it. A
+# line starts a record when it is non-blank and the quotes before it in the
+# file are balanced.
+PROFILE_FILES_SQL = """
+WITH csv AS (SELECT file_id FROM extract_files WHERE source_format = 'csv'),
+l AS (
+  SELECT file_id, line_number, line,
+         CASE WHEN line_number = 1 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', '')
+              ELSE regexp_replace(line, '\\r$', '') END AS text
+  FROM claim_extract_lines WHERE file_id IN (SELECT file_id FROM csv)),
+q AS (
+  SELECT *, (length(text) - length(replace(text, '"', ''))) % 2 AS odd FROM l),
+s AS (
+  SELECT *, COALESCE(SUM(odd) OVER (PARTITION BY file_id ORDER BY line_number
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2 AS in_quote
+  FROM q),
+starts AS (
+  SELECT file_id, line_number, text,
+         row_number() OVER (PARTITION BY file_id ORDER BY line_number) AS record_index
+  FROM s WHERE text <> '' AND in_quote = 0),
+per_file AS (
+  SELECT file_id, SUM(octet_length(encode(line)) + 1) AS size_bytes, COUNT(*) AS line_count
+  FROM l GROUP BY file_id),
+shape AS (
+  SELECT file_id, COUNT(*) AS records,
+         MAX(CASE WHEN record_index = 1 THEN
+             length(regexp_replace(text, '"[^"]*"', '', 'g'))
+             - length(replace(regexp_replace(text, '"[^"]*"', '', 'g'), ',', '')) + 1 END) AS width
+  FROM starts GROUP BY file_id)
+SELECT c.file_id,
+       CAST(COALESCE(p.size_bytes, 0) AS BIGINT) AS size_bytes,
+       CAST(COALESCE(p.line_count, 0) AS BIGINT) AS line_count,
+       CAST(COALESCE(h.width, 0) AS INTEGER) AS column_count,
+       CAST(GREATEST(COALESCE(h.records, 0) - 1, 0) AS BIGINT) AS record_count
+FROM csv AS c LEFT JOIN per_file AS p ON p.file_id = c.file_id LEFT JOIN shape AS h ON h.file_id = c.file_id
+"""

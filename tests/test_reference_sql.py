@@ -41,3 +41,7 @@ def test_locate_source_matches_sql(spark, data_dir):
 
 def test_report_counts_match_sql(spark, data_dir, scratch):
     assert_matches(report.claims_report(spark, data_dir, output=scratch), data_dir, report.CLAIMS_REPORT_SQL)
+
+
+def test_profile_files_matches_sql(spark, data_dir):
+    assert_matches(landed.profile_files(spark, data_dir), data_dir, landed.PROFILE_FILES_SQL)
