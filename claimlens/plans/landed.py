@@ -306,3 +306,56 @@ SELECT c.file_id,
        CAST(GREATEST(COALESCE(h.records, 0) - 1, 0) AS BIGINT) AS record_count
 FROM csv AS c LEFT JOIN per_file AS p ON p.file_id = c.file_id LEFT JOIN shape AS h ON h.file_id = c.file_id
 """
+
+# Per csv file: data records, records with fewer or more fields than the
+# header (fields counted as commas outside quoted sections, plus one),
+# records repeating the header's text, blank lines outside quotes, and the
+# well-formed rest. Multi-line records are joined in line order first.
+VALIDATE_EXTRACT_RECORDS_SQL = """
+WITH csv AS (SELECT file_id FROM extract_files WHERE source_format = 'csv'),
+l AS (
+  SELECT file_id, line_number,
+         CASE WHEN line_number = 1 THEN regexp_replace(regexp_replace(line, '\\r$', ''), '^\\x{FEFF}', '')
+              ELSE regexp_replace(line, '\\r$', '') END AS text
+  FROM claim_extract_lines WHERE file_id IN (SELECT file_id FROM csv)),
+q AS (SELECT *, (length(text) - length(replace(text, '"', ''))) % 2 AS odd FROM l),
+s AS (
+  SELECT *, COALESCE(SUM(odd) OVER (PARTITION BY file_id ORDER BY line_number
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2 AS in_quote
+  FROM q),
+t AS (
+  SELECT *, CASE WHEN text <> '' AND in_quote = 0 THEN 1 ELSE 0 END AS is_start,
+         CASE WHEN text = '' AND in_quote = 0 THEN 1 ELSE 0 END AS is_blank
+  FROM s),
+r AS (
+  SELECT *, SUM(is_start) OVER (PARTITION BY file_id ORDER BY line_number
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS record_index
+  FROM t),
+recs AS (
+  SELECT file_id, record_index, string_agg(text, chr(10) ORDER BY line_number) AS text
+  FROM r WHERE is_blank = 0 AND record_index > 0 GROUP BY file_id, record_index),
+shaped AS (
+  SELECT file_id, record_index, text,
+         length(regexp_replace(text, '"[^"]*"', '', 'g'))
+         - length(replace(regexp_replace(text, '"[^"]*"', '', 'g'), ',', '')) + 1 AS fields
+  FROM recs),
+hdr AS (SELECT file_id, text AS header, fields AS width FROM shaped WHERE record_index = 1),
+data AS (
+  SELECT d.file_id, d.fields < h.width AS short, d.fields > h.width AS long,
+         d.text = h.header AS repeat
+  FROM shaped AS d JOIN hdr AS h ON h.file_id = d.file_id WHERE d.record_index >= 2),
+counts AS (
+  SELECT file_id, COUNT(*) AS records, COUNT(*) FILTER (WHERE short) AS short_records,
+         COUNT(*) FILTER (WHERE long) AS long_records, COUNT(*) FILTER (WHERE repeat) AS header_repeats
+  FROM data GROUP BY file_id),
+blanks AS (SELECT file_id, SUM(is_blank) AS blank_lines FROM t GROUP BY file_id)
+SELECT c.file_id,
+       CAST(COALESCE(k.records, 0) AS BIGINT) AS records,
+       CAST(COALESCE(k.short_records, 0) AS BIGINT) AS short_records,
+       CAST(COALESCE(k.long_records, 0) AS BIGINT) AS long_records,
+       CAST(COALESCE(k.header_repeats, 0) AS BIGINT) AS header_repeats,
+       CAST(COALESCE(b.blank_lines, 0) AS BIGINT) AS blank_lines,
+       CAST(COALESCE(k.records, 0) - COALESCE(k.short_records, 0) - COALESCE(k.long_records, 0)
+            - COALESCE(k.header_repeats, 0) AS BIGINT) AS well_formed
+FROM csv AS c LEFT JOIN counts AS k ON k.file_id = c.file_id LEFT JOIN blanks AS b ON b.file_id = c.file_id
+"""

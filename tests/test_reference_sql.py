@@ -45,3 +45,10 @@ def test_report_counts_match_sql(spark, data_dir, scratch):
 
 def test_profile_files_matches_sql(spark, data_dir):
     assert_matches(landed.profile_files(spark, data_dir), data_dir, landed.PROFILE_FILES_SQL)
+
+
+def test_validation_matches_sql(spark, data_dir, scratch):
+    import os
+
+    got = landed.validate_extract_records(spark, data_dir, os.path.join(scratch, "quarantine"))
+    assert_matches(got, data_dir, landed.VALIDATE_EXTRACT_RECORDS_SQL)
