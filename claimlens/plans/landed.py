@@ -359,3 +359,23 @@ SELECT c.file_id,
             - COALESCE(k.header_repeats, 0) AS BIGINT) AS well_formed
 FROM csv AS c LEFT JOIN counts AS k ON k.file_id = c.file_id LEFT JOIN blanks AS b ON b.file_id = c.file_id
 """
+
+# Per batch: the preferred local csv extract and its profile; staging keeps
+# every record and value, so the staged counts equal the source's.
+UPLOAD_CLAIMS_EXTRACT_SQL = f"""
+WITH prof AS ({PROFILE_FILES_SQL}),
+loc AS (
+  SELECT batch_id, file_id,
+         CASE file_name WHEN 'insurance_claims.csv' THEN 1 WHEN 'car_insurance_claims.csv' THEN 2
+                        WHEN 'insurance.csv' THEN 3 END AS pref
+  FROM extract_files WHERE starts_with(folder, 'file:') AND source_format = 'csv'),
+best AS (
+  SELECT batch_id, file_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY pref, file_id) AS rn
+    FROM loc WHERE pref IS NOT NULL) WHERE rn = 1)
+SELECT b.batch_id, best.file_id, p.size_bytes, p.line_count, p.column_count, p.record_count,
+       p.record_count AS staged_rows, p.column_count AS staged_columns
+FROM (SELECT DISTINCT batch_id FROM extract_files) AS b
+LEFT JOIN best ON best.batch_id = b.batch_id
+LEFT JOIN prof AS p ON p.file_id = best.file_id
+"""

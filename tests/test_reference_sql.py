@@ -52,3 +52,10 @@ def test_validation_matches_sql(spark, data_dir, scratch):
 
     got = landed.validate_extract_records(spark, data_dir, os.path.join(scratch, "quarantine"))
     assert_matches(got, data_dir, landed.VALIDATE_EXTRACT_RECORDS_SQL)
+
+
+def test_upload_matches_sql(spark, data_dir, scratch):
+    import os
+
+    got = landed.upload_claims_extract(spark, data_dir, target=os.path.join(scratch, "staged"))
+    assert_matches(got, data_dir, landed.UPLOAD_CLAIMS_EXTRACT_SQL)
