@@ -379,3 +379,13 @@ FROM (SELECT DISTINCT batch_id FROM extract_files) AS b
 LEFT JOIN best ON best.batch_id = b.batch_id
 LEFT JOIN prof AS p ON p.file_id = best.file_id
 """
+
+# Batches whose load stops: no located file, or a located file with no records.
+LANDED_BATCH_FAILURES_SQL = f"""
+WITH loc AS ({LOCATE_SOURCE_SQL}), prof AS ({PROFILE_FILES_SQL})
+SELECT loc.batch_id, loc.file_id,
+       CASE WHEN loc.file_id IS NULL THEN 'no candidate file qualifies'
+            ELSE 'the loaded table is empty' END AS error
+FROM loc LEFT JOIN prof ON prof.file_id = loc.file_id
+WHERE COALESCE(prof.record_count, 0) = 0
+"""

@@ -59,3 +59,7 @@ def test_upload_matches_sql(spark, data_dir, scratch):
 
     got = landed.upload_claims_extract(spark, data_dir, target=os.path.join(scratch, "staged"))
     assert_matches(got, data_dir, landed.UPLOAD_CLAIMS_EXTRACT_SQL)
+
+
+def test_batch_failures_match_sql(spark, data_dir):
+    assert_matches(landed.landed_batch_failures(spark, data_dir), data_dir, landed.LANDED_BATCH_FAILURES_SQL)
