@@ -389,3 +389,30 @@ SELECT loc.batch_id, loc.file_id,
 FROM loc LEFT JOIN prof ON prof.file_id = loc.file_id
 WHERE COALESCE(prof.record_count, 0) = 0
 """
+
+# Every candidate file not chosen for its batch, with the first reason it
+# failed (or that a better candidate qualified).
+SOURCE_REJECTIONS_SQL = f"""
+WITH cand AS (
+  SELECT batch_id, file_id, source_format,
+         CASE WHEN file_name = 'car_insurance_claims.csv' AND starts_with(folder, 'hdfs://') THEN 1
+              WHEN file_name = 'insurance_claims.csv' AND starts_with(folder, 'file:') THEN 2
+              WHEN file_name = 'car_insurance_claims.csv' AND starts_with(folder, 'file:') THEN 3
+         END AS candidate_rank
+  FROM extract_files),
+data AS (
+  SELECT DISTINCT file_id FROM claim_extract_lines
+  WHERE line_number > 1 AND regexp_replace(line, '\\r$', '') <> ''),
+seen AS (SELECT file_id, COUNT(*) AS n FROM claim_extract_lines GROUP BY file_id),
+loc AS ({LOCATE_SOURCE_SQL})
+SELECT c.batch_id, c.file_id, CAST(c.candidate_rank AS INTEGER) AS candidate_rank,
+       CASE WHEN c.source_format <> 'csv' THEN 'not a csv file'
+            WHEN COALESCE(s.n, 0) = 0 THEN 'empty file'
+            WHEN d.file_id IS NULL THEN 'no data record after the header'
+            ELSE 'a better candidate qualified' END AS reason
+FROM cand AS c
+LEFT JOIN data AS d ON d.file_id = c.file_id
+LEFT JOIN seen AS s ON s.file_id = c.file_id
+LEFT JOIN loc AS l ON l.batch_id = c.batch_id
+WHERE c.candidate_rank IS NOT NULL AND (l.file_id IS NULL OR c.file_id <> l.file_id)
+"""

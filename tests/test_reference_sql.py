@@ -63,3 +63,7 @@ def test_upload_matches_sql(spark, data_dir, scratch):
 
 def test_batch_failures_match_sql(spark, data_dir):
     assert_matches(landed.landed_batch_failures(spark, data_dir), data_dir, landed.LANDED_BATCH_FAILURES_SQL)
+
+
+def test_source_rejections_match_sql(spark, data_dir):
+    assert_matches(landed.source_rejections(spark, data_dir), data_dir, landed.SOURCE_REJECTIONS_SQL)
