@@ -152,3 +152,20 @@ def run_streaming_result(spark: SparkSession, name: str, landing_dir: str, schem
             raise
         state = spark.createDataFrame([], running.schema)
     return finish(state)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# After every row has arrived, each streaming result equals the batch result
+# over the whole table, so it shares the batch result's reference SQL.
+
+def _batch_sql(name: str) -> str:
+    from claimlens.plans import claims
+
+    return getattr(claims, name)
+
+
+STREAMING_FRAUD_SHARE_SQL = _batch_sql("FRAUD_SHARE_SQL")
+STREAMING_CLEANING_AUDIT_SQL = _batch_sql("CLEANING_AUDIT_SQL")
+STREAMING_TOP_CATEGORIES_SQL = _batch_sql("TOP_CATEGORIES_SQL")
+STREAMING_CATEGORY_AMOUNTS_SQL = _batch_sql("CATEGORY_AMOUNTS_SQL")
