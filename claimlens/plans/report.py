@@ -203,3 +203,40 @@ def _report_sql() -> str:
 
 # Row count of every result of the claims report, from each result's own SQL.
 CLAIMS_REPORT_SQL = _report_sql()
+
+
+def _member_report_sql() -> str:
+    from claimlens.plans import members as m
+
+    sample = ("('0x' || substr(md5('42:' || CAST(member_id AS VARCHAR)), 1, 8))::BIGINT "
+              "< 0.1 * 4294967296")
+    pairs = [("member_id", "age"), ("member_id", "bmi"), ("age", "bmi"), ("bmi", "children")]
+    scatter = " + ".join(f"COUNT(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL)" for a, b in pairs)
+    numeric = " + ".join(f"CAST(COUNT({c}) > 0 AS INTEGER)" for c in m.MEMBER_NUMERIC_COLUMNS)
+    counts = {
+        "dataset_shape": "SELECT 1",
+        "schema_overview": "SELECT 8",
+        "age_summary": "SELECT 1",
+        "age_histogram": "SELECT 30",
+        "age_band_counts": "SELECT 5",
+        "gender_share": "SELECT COUNT(*) FROM (SELECT DISTINCT sex FROM member_charges) AS g",
+        "cleaning_audit": "SELECT 1",
+        "numeric_profile": f"SELECT {numeric} FROM member_charges",
+        "scatter_pairs": f"SELECT {scatter} FROM member_charges WHERE {sample}",
+        "top_categories": f"SELECT COUNT(*) FROM ({m.MEMBER_TOP_CATEGORIES_SQL}) AS t",
+        "claims_summary_stats": "SELECT 8",
+    }
+    rows = []
+    for name in RESULT_NAMES:
+        if name in counts:
+            rows.append(f"SELECT '{name}' AS result_name, 'produced' AS status, "
+                        f"CAST(({counts[name]}) AS BIGINT) AS row_count")
+        else:
+            rows.append(f"SELECT '{name}' AS result_name, 'skipped' AS status, "
+                        f"CAST(NULL AS BIGINT) AS row_count")
+    return "\nUNION ALL\n".join(rows)
+
+
+# Status rows of the member report: the member table has no fraud, amount or
+# group column, so those two results are skipped; the others count their rows.
+MEMBER_REPORT_SQL = _member_report_sql()

@@ -67,3 +67,7 @@ def test_batch_failures_match_sql(spark, data_dir):
 
 def test_source_rejections_match_sql(spark, data_dir):
     assert_matches(landed.source_rejections(spark, data_dir), data_dir, landed.SOURCE_REJECTIONS_SQL)
+
+
+def test_member_report_matches_sql(spark, data_dir, scratch):
+    assert_matches(report.member_report(spark, data_dir, output=scratch), data_dir, report.MEMBER_REPORT_SQL)
