@@ -125,6 +125,8 @@ def token_record_files(spark: SparkSession, data_dir: str) -> DataFrame:
                                 folder, end_id=2)
     parts = index.groupBy("part").agg(F.sum("n_tokens").alias("tokens")).select(
         "part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("before"))
-    return read_token_records(index, folder).join(parts, "part").select(
-        "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"),
-        (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    found = read_token_records(index, folder).select(
+        "doc_id", "part", "start_in_part", (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+    return found.join(parts, "part").select(
+        "doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids_crc32")
