@@ -4,7 +4,7 @@
     spark-submit --py-files claimlens.zip claimlens/__main__.py report --data-dir DIR --output OUT
 
 ``report`` and ``member-report`` run the whole report and print its status
-table; ``job NAME`` runs one job of ``claimlens.plans`` and either shows its
+table; ``report-csv`` does so for the first CSV location that holds claims; ``job NAME`` runs one job of ``claimlens.plans`` and either shows its
 rows or writes them as Parquet to ``--output``; ``ingest`` processes every
 landed extract in a landing folder once and exits.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import SparkSession
 from claimlens.plans import claims, landed, members, model, report
 from claimlens.plans.claims import claim_schema
 from claimlens.streaming import ingest
+from claimlens.workspace import guard_output
 
 JOB_MODULES = (claims, members, landed, model)
 
@@ -40,6 +41,9 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--output")
         p.add_argument("--cache-input", action="store_true",
                        help="keep the input table cached across the report's jobs")
+    p = sub.add_parser("report-csv")
+    p.add_argument("candidates", nargs="+", help="CSV locations, tried in this order")
+    p.add_argument("--output")
     p = sub.add_parser("job")
     p.add_argument("name")
     p.add_argument("--data-dir", required=True)
@@ -60,10 +64,12 @@ def main(argv: list[str] | None = None) -> int:
         report.claims_report(spark, args.data_dir, args.output, args.cache_input).show(truncate=False)
     elif args.command == "member-report":
         report.member_report(spark, args.data_dir, args.output, args.cache_input).show(truncate=False)
+    elif args.command == "report-csv":
+        report.claims_report_from_csv(spark, args.candidates, args.output).show(truncate=False)
     elif args.command == "job":
         result = _job(args.name)(spark, args.data_dir)
         if args.output:
-            result.write.mode("overwrite").parquet(args.output)
+            result.write.mode("overwrite").parquet(guard_output(spark, args.output, args.data_dir))
         if args.show or not args.output:
             result.show(50, truncate=False)
     elif args.command == "ingest":

@@ -78,7 +78,7 @@ def in_keyed_sample(key: Column, fraction: float, seed: int = 42) -> Column:
 
 # Text that reads fully as a decimal number: optional sign, digits with an
 # optional fraction (or a bare fraction), optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def text_number(text: Column) -> Column:
@@ -87,13 +87,18 @@ def text_number(text: Column) -> Column:
     The shape is checked first, so non-numbers never reach the cast; a failed
     cast is far slower than a pattern test.
     """
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(" \t\n\r\f\v"))
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
 def money(value: Column) -> Column:
-    """A money amount read as a decimal with two places; NaN and infinities become null."""
-    return value.try_cast("decimal(18,2)")
+    """A money amount read as a decimal with two places; NaN and infinities become null.
+
+    An amount too large for 26 digits before the point raises an error.
+    """
+    amount = F.coalesce(value.try_cast("decimal(28,2)"), F.raise_error(F.concat(
+        F.lit("amount out of range: "), value.cast("string"))).cast("decimal(28,2)"))
+    return F.when(F.abs(value.cast("double")) < float("inf"), amount)
 
 
 def money_sum(value: Column) -> Column:
@@ -111,9 +116,10 @@ def money_average(total: Column, count: Column) -> Column:
     cents = (total * F.lit(100)).cast("decimal(38,0)")
     divisor = count.cast("decimal(20,0)")
     doubled = F.abs(cents) * F.lit(2) + divisor
-    quotient = F.call_function("div", doubled, divisor * F.lit(2))
+    divisor = divisor * F.lit(2)
+    quotient = ((doubled - doubled % divisor) / F.nullif(divisor, F.lit(0))).cast("decimal(38,0)")
     signed = F.when(cents < 0, -quotient).otherwise(quotient)
-    result = (signed.cast("decimal(20,0)") / F.lit(100)).cast("decimal(38,2)")
+    result = (signed / F.lit(100)).cast("decimal(38,2)")
     return F.when(count > 0, result)
 
 

@@ -20,9 +20,6 @@ from claimlens.operators.roles import NUMERIC_LIMIT, columns_by_type, is_numeric
 
 SCHEMA_OVERVIEW_LIMIT = 15
 
-# Rows read to pick each column's shift (see ``centering_shifts``).
-SHIFT_PROBE_ROWS = 1024
-
 
 class EmptyTableError(ValueError):
     """Raised when a table that must hold rows is empty."""
@@ -65,37 +62,27 @@ def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None,
     return list(columns) if columns is not None else columns_by_type(df.schema, "numeric", limit)
 
 
-def _finite(c: Column, data_type: T.DataType) -> Column:
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return F.when(~F.isnan(c), c)
-    return c
+def _whole(df: DataFrame, column: str) -> Column:
+    """The column's value as an exact whole number; null for columns of other types."""
+    exact = isinstance(df.schema[column].dataType, T.IntegralType)
+    return (qcol(column) if exact else F.lit(None)).cast("decimal(19,0)")
 
 
-def centering_shifts(df: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
-    """A constant near the values of each column, to subtract before moments.
+def moments(x: Column, whole: Column) -> tuple[Column, Column]:
+    """Aggregates for the mean and the sample standard deviation of ``x``.
 
-    Means, deviations and correlations do not change when a column is
-    shifted, but one-pass moments of large values (identifiers around 5e12)
-    lose digits to cancellation. Subtracting a value close to the data first
-    keeps them accurate. The shift is the average of the first rows read,
-    from one small job over a ``limit`` (it never reads the whole table), and
-    enters the plan as a literal.
+    One-pass moments of large identifiers lose digits, so whole numbers are
+    summed exactly, with their squares, and only the last division rounds.
+    Other values, and sums beyond 38 digits, use Spark's own aggregates.
     """
-    if not columns:
-        return {}
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    probe = df.limit(SHIFT_PROBE_ROWS).agg(*[
-        F.avg(_finite(qcol(c), fields[c]).cast("double")).alias(f"s{i}")
-        for i, c in enumerate(columns)
-    ]).first()
-    values = [probe[i] if probe is not None else None for i in range(len(columns))]
-    return {c: F.lit(float(v) if v is not None else 0.0) for c, v in zip(columns, values)}
-
-
-def _stats(c: Column, shift: Column) -> list[Column]:
-    x = c.cast("double")
-    centred = x - shift
-    return [F.count(c), F.avg(centred) + shift, F.stddev_samp(centred), F.min(x), F.max(x)]
+    n = F.nullif(F.count(whole), F.lit(0)).cast("decimal(19,0)")
+    total, squares = F.try_sum(whole), F.try_sum(whole * whole)
+    rest = total % n
+    centre = ((total - rest) / n).cast("decimal(20,0)")
+    about = F.try_subtract(squares, F.try_multiply(centre, total + rest)).cast("double")
+    count, part = n.cast("double"), rest.cast("double")
+    deviation = F.when(n > 1, F.sqrt((about - part * part / count) / (count - 1)))
+    return F.coalesce(centre.cast("double") + part / count, F.avg(x)), F.coalesce(deviation, F.stddev_samp(x))
 
 
 def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None,
@@ -129,19 +116,17 @@ def numeric_profile_by(df: DataFrame, group: str | None, columns: Sequence[str]
         if group is not None:
             return empty.select(F.lit(None).cast("string").alias(group_alias), "*")
         return empty
-    shifts = centering_shifts(df, cols)
     keys = [] if group is None else [qcol(group).cast("string").alias(group_alias)]
     long = df.select(*keys, F.inline(F.array(*[
         F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
-                 shifts[c].alias("shift"),
-                 qcol(c).cast("double").alias("x"))
+                 qcol(c).cast("double").alias("x"), _whole(df, c).alias("whole"))
         for i, c in enumerate(cols)
     ])))
-    centred = F.col("x") - F.col("shift")
+    mean, stddev = moments(F.col("x"), F.col("whole"))
     grouped = long.groupBy(*([group_alias] if group is not None else []), "position", "column_name").agg(
         F.count("x").alias("n"),
-        (F.avg(centred) + F.first("shift")).alias("mean"),
-        F.stddev_samp(centred).alias("stddev"),
+        mean.alias("mean"),
+        stddev.alias("stddev"),
         F.min("x").alias("min"),
         F.max("x").alias("max"),
     )
@@ -150,6 +135,11 @@ def numeric_profile_by(df: DataFrame, group: str | None, columns: Sequence[str]
     return ordered.select(*([group_alias] if group is not None else []), *out_cols)
 
 
+def summarised_fields(df: DataFrame) -> list[T.StructField]:
+    """The numeric and text columns that summary statistics cover."""
+    return [f for f in df.schema.fields if is_numeric(f.dataType) or isinstance(f.dataType, T.StringType)]
+
+
 def summary_stats(df: DataFrame, group: str | None = None) -> DataFrame:
     """Summary statistics of every numeric and string column.
 
@@ -162,17 +152,14 @@ def summary_stats(df: DataFrame, group: str | None = None) -> DataFrame:
     """
     aggs = []
     structs = []
-    shifts = centering_shifts(df, [f.name for f in df.schema.fields
-                                   if is_numeric(f.dataType) and f.name != group])
     for i, f in enumerate(df.schema.fields):
         if group is not None and f.name == group:
             continue
         c = qcol(f.name)
         if is_numeric(f.dataType):
             x = c.cast("double")
-            centred = x - shifts[f.name]
-            aggs += [F.count(c).alias(f"n_{i}"), (F.avg(centred) + shifts[f.name]).alias(f"mean_{i}"),
-                     F.stddev_samp(centred).alias(f"sd_{i}"), F.min(x).alias(f"lo_{i}"),
+            mean, stddev = moments(x, _whole(df, f.name))
+            aggs += [F.count(c).alias(f"n_{i}"), mean.alias(f"mean_{i}"), stddev.alias(f"sd_{i}"), F.min(x).alias(f"lo_{i}"),
                      F.max(x).alias(f"hi_{i}")]
             lo_num, hi_num = F.col(f"lo_{i}"), F.col(f"hi_{i}")
             lo_txt = hi_txt = F.lit(None).cast("string")
@@ -210,22 +197,18 @@ def describe_table(df: DataFrame) -> DataFrame:
     numeric column keep its own type's text form. All statistics come from
     the same single aggregate as ``summary_stats``.
     """
-    keep = [f for f in df.schema.fields
-            if is_numeric(f.dataType) or isinstance(f.dataType, T.StringType)]
+    keep = summarised_fields(df)
     if not keep:
         return df.sparkSession.createDataFrame([], "summary string")
-    shifts = centering_shifts(df, [f.name for f in keep if is_numeric(f.dataType)])
     aggs = []
     for i, f in enumerate(keep):
         c = qcol(f.name)
         if is_numeric(f.dataType):
-            x = c.cast("double") - shifts[f.name]
-            mean = F.avg(x) + shifts[f.name]
+            mean, stddev = moments(c.cast("double"), _whole(df, f.name))
         else:
-            x = text_number(c)
-            mean = F.avg(x)
+            mean, stddev = F.avg(text_number(c)), F.stddev_samp(text_number(c))
         aggs += [F.count(c).cast("string").alias(f"count_{i}"), mean.cast("string").alias(f"mean_{i}"),
-                 F.stddev_samp(x).cast("string").alias(f"stddev_{i}"),
+                 stddev.cast("string").alias(f"stddev_{i}"),
                  F.min(c).cast("string").alias(f"min_{i}"), F.max(c).cast("string").alias(f"max_{i}")]
     stats = ("count", "mean", "stddev", "min", "max")
     rows = F.array(*[
@@ -243,14 +226,20 @@ def pair_correlations(df: DataFrame, columns: Sequence[str] | None = None,
 
     Columns: x_column, y_column, n, correlation. The correlation is null when
     n < 2 or either side is constant over those rows, and NaN when a NaN
-    value is present. All pairs come from a single aggregate.
+    value is present. All pairs come from a single aggregate, after one for
+    the columns' means.
     """
     cols = numeric_columns(df, columns, limit)
     pairs = list(combinations(cols, 2))
     if not pairs:
         return df.sparkSession.createDataFrame(
             [], "x_column string, y_column string, n bigint, correlation double")
-    shifts = centering_shifts(df, cols)
+    # Large identifiers lose digits in one-pass moments, so each column is shifted
+    # by its mean first: one subquery of this same plan.
+    means = df.agg(F.struct(*[
+        F.avg(F.when(F.abs(qcol(c).cast("double")) < float("inf"), qcol(c).cast("double"))).alias(f"m{i}")
+        for i, c in enumerate(cols)])).scalar()
+    shifts = {c: F.coalesce(means[f"m{i}"], F.lit(0.0)) for i, c in enumerate(cols)}
     # One row per input row and pair, then one small aggregate per pair.
     long = df.select(F.inline(F.array(*[
         F.struct(F.lit(i).alias("pair"), F.lit(a).alias("x_column"), F.lit(b).alias("y_column"),

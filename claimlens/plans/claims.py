@@ -26,6 +26,7 @@ from claimlens.operators.roles import (
     column_roles as roles_table,
     resolve_roles,
 )
+from claimlens.sources.csv_files import read_summary, write_summary
 from claimlens.tables import CLAIMS, load_table
 from claimlens.workspace import guard_output, output_path
 
@@ -161,8 +162,8 @@ def describe_table(spark: SparkSession, data_dir: str, output: str | None = None
     """Save Spark's describe() of the cleaned claims as CSV, one column per input column."""
     target = guard_output(spark, output or output_path(spark, "describe_table"), data_dir)
     described = profile.describe_table(load_cleaned_claims(spark, data_dir))
-    described.coalesce(1).write.mode("overwrite").csv(target, header=True)
-    return spark.read.csv(target, header=True)
+    write_summary(described, target)
+    return read_summary(spark, target, described.schema)
 
 
 def fraud_share(spark: SparkSession, data_dir: str) -> DataFrame:

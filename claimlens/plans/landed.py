@@ -16,6 +16,7 @@ from claimlens.operators import cleaning, profile
 from claimlens.operators.roles import resolve_roles
 from claimlens.plans.claims import claim_schema
 from claimlens.sources import extracts, landing, schema_inference
+from claimlens.sources.csv_files import LOSSLESS_WRITE
 from claimlens.tables import EXTRACT_FILES, EXTRACT_LINES, load_table, table_path
 from claimlens.workspace import guard_output, output_path
 
@@ -100,6 +101,8 @@ def load_landed_claims(spark: SparkSession, data_dir: str, output: str | None =
     """Write each batch's typed claims, replacing earlier output for the same batches.
 
     The table is partitioned by batch so a rerun replaces only its batches.
+    Each listed batch also gets a row without a file, so a batch that has no
+    rows any more replaces its old ones too; these rows are never returned.
     The returned DataFrame reads what was written (restricted to the batches
     listed now), so later work starts from the written table rather than
     parsing the landed lines again.
@@ -108,11 +111,11 @@ def load_landed_claims(spark: SparkSession, data_dir: str, output: str | None =
                           partition_column="batch_id")
     files, _ = load_listing(spark, data_dir)
     typed = landed_claims(spark, data_dir)
+    listed = files.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct()
     columns = typed.columns
-    (typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (typed.unionByName(listed, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(target))
-    listed = files.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct()
-    written = spark.read.parquet(target).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    written = spark.read.schema(typed.schema).parquet(target).filter(F.col("file_id").isNotNull())
     return written.join(listed, "batch_id", "left_semi").select(*columns)
 
 
@@ -155,8 +158,12 @@ def landed_batch_report(spark: SparkSession, data_dir: str, output: str | None =
     cleaned = cleaning.drop_incomplete(typed.drop("file_id", "record_number"),
                                        resolve_roles(typed.schema).critical)
     stats = profile.summary_stats(cleaned, group="batch_id").withColumnRenamed("group_value", "batch_id")
+    names = [f.name for f in profile.summarised_fields(cleaned) if f.name != "batch_id"]
+    without_rows = files.select("batch_id").distinct().join(stats, "batch_id", "left_anti").select(
+        "batch_id", F.explode(F.array(*map(F.lit, names))).alias("column_name"), F.lit(0).cast("bigint").alias("count"))
+    stats = stats.unionByName(without_rows, allowMissingColumns=True)
     (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").csv(target, header=True))
+     .partitionBy("batch_id").options(**LOSSLESS_WRITE).csv(target))
     return report
 
 
@@ -213,7 +220,8 @@ def upload_claims_extract(spark: SparkSession, data_dir: str, target: str | None
     chosen = landing.local_extracts(files)
     target = guard_output(spark, target or output_path(spark, "staged_extracts"), data_dir,
                           partition_column="batch_id")
-    landing.stage_lines(files, lines, chosen, target, source=table_path(data_dir, EXTRACT_LINES))
+    every = files.select("batch_id").distinct().join(chosen, "batch_id", "left")
+    landing.stage_lines(files, lines, every, target, source=table_path(data_dir, EXTRACT_LINES))
     staged = landing.staged_copy(spark, target).join(chosen.select("batch_id", "file_id"),
                                                      ["batch_id", "file_id"], "left_semi")
     staged_listing = chosen.select("file_id", F.lit("csv").alias("source_format"))
@@ -231,9 +239,18 @@ def upload_claims_extract(spark: SparkSession, data_dir: str, target: str | None
 def staged_header(spark: SparkSession, target: str) -> DataFrame:
     """Column names of each staged copy: batch_id, file_id, header."""
     staged = landing.staged_copy(spark, target)
-    listing = staged.select("file_id", F.lit("csv").alias("source_format")).distinct()
-    recs = extracts.file_records(listing, staged.select("file_id", "line_number", "line"))
-    return extracts.headers(recs).join(staged.select("batch_id", "file_id").distinct(), "file_id")
+    listing = staged.select("batch_id", "file_id", F.lit("csv").alias("source_format")).distinct()
+    heads = extracts.file_headers(listing, staged.select("file_id", "line_number", "line"))
+    return heads.join(listing.select("batch_id", "file_id"), "file_id")
+
+
+def staged_column_names(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Stage each batch's local extract, then list the column names of every copy by position."""
+    target = target or output_path(spark, "staged_extracts")
+    upload_claims_extract(spark, data_dir, target)
+    names = staged_header(spark, target).select("batch_id", "file_id", F.posexplode("header").alias("at", "name"))
+    return names.select("batch_id", "file_id", (F.col("at") + 1).alias("position"),
+                        F.coalesce("name", F.lit("")).alias("column_name"))
 
 
 def staged_preview(spark: SparkSession, target: str, n: int = 3) -> DataFrame:

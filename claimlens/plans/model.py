@@ -76,7 +76,7 @@ def split(df: DataFrame, key: str, fraction: float = HOLDOUT_FRACTION,
 
 def fit_fraud_model(df: DataFrame, key: str | None = None, label_column: str | None = None,
                     max_iter: int = 50, reg_param: float = 0.01) -> tuple[FraudModel, DataFrame]:
-    """Fit on the training split; returns the model and the held-out frame to score."""
+    """Fit on the labelled rows of the training split; returns the model and the held-out frame to score."""
     key = key or df.columns[0]
     label_column = label_column or require(resolve_roles(df.schema).fraud, "fraud")
     frame, features = model_frame(df, key, label_column)
@@ -85,7 +85,8 @@ def fit_fraud_model(df: DataFrame, key: str | None = None, label_column: str | N
         FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASH_FEATURES),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param),
     ])
-    return FraudModel(pipeline.fit(train), key, label_column), held_out
+    known = train.filter(qcol(label_column).isNotNull())
+    return FraudModel(pipeline.fit(known), key, label_column), held_out
 
 
 def score(model: FraudModel, frame: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def fraud_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row about the model on held-out claims: rows, fraud rate, mean score, ROC area."""
     cleaned = cleaning.drop_incomplete(load_claims(spark, data_dir))
     model, held_out = fit_fraud_model(cleaned)
-    scored = score(model, held_out).cache()
+    scored = score(model, held_out.filter(qcol(model.label_column).isNotNull())).cache()
     try:
         auc = area_under_roc(scored) if scored.select("label").distinct().count() == 2 else None
         stats = scored.agg(F.count(F.lit(1)).alias("held_out_rows"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from claimlens.operators import categories, cleaning, distributions, profile, sampling
 from claimlens.operators.profile import ensure_not_empty
 from claimlens.operators.roles import ColumnRoles, resolve_roles
-from claimlens.plans.claims import SAMPLE_FRACTION, SAMPLE_SEED
+from claimlens.plans.claims import SAMPLE_FRACTION, SAMPLE_SEED, claim_schema
+from claimlens.sources.csv_files import LOSSLESS_READ, locate_csv, read_csv, read_summary, write_summary
 from claimlens.tables import CLAIMS, MEMBERS, load_table, table_path
 from claimlens.workspace import guard_output, output_path
 
@@ -97,20 +98,20 @@ def _builders(spark: SparkSession, raw: DataFrame, cleaned: DataFrame,
 
 def _write(df: DataFrame, path: str, as_csv: bool) -> None:
     if as_csv:
-        df.coalesce(1).write.mode("overwrite").csv(path, header=True)
+        write_summary(df, path)
     else:
         df.write.mode("overwrite").parquet(path)
 
 
 def _written_count(spark: SparkSession, name: str, path: str, as_csv: bool) -> DataFrame:
-    reader = spark.read.option("header", "true").csv(path) if as_csv else spark.read.parquet(path)
+    reader = read_summary(spark, path) if as_csv else spark.read.parquet(path)
     return reader.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("result_name"), F.lit("produced").alias("status"), "row_count")
 
 
 def run_report(spark: SparkSession, raw: DataFrame, output: str, source: str | None = None,
                view_name: str = DEFAULT_VIEW, threads: int = REPORT_THREADS,
-               cache_input: bool = False) -> ReportRun:
+               cache_input: bool = False, rejected: dict[str, str] | None = None) -> ReportRun:
     """Run every result of the report over ``raw`` and write them under ``output``.
 
     Stops with ``EmptyTableError`` before writing anything when ``raw`` has no
@@ -120,13 +121,14 @@ def run_report(spark: SparkSession, raw: DataFrame, output: str, source: str | N
     With ``cache_input`` the raw table is kept (memory, spilling to disk)
     for the report's jobs and released at the end; worth it when the table
     fits the cluster's storage, since otherwise each job reads only its own
-    columns from the files.
+    columns from the files. ``rejected`` names sources tried before ``source``
+    and why they failed; it is recorded with the run's facts.
     """
     started = time.perf_counter()
     if cache_input:
         raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return run_report(spark, raw, output, source, view_name, threads, cache_input=False)
+            return run_report(spark, raw, output, source, view_name, threads, cache_input=False, rejected=rejected)
         finally:
             raw.unpersist()
     ensure_not_empty(raw, "input table")
@@ -156,7 +158,7 @@ def run_report(spark: SparkSession, raw: DataFrame, output: str, source: str | N
     status = reduce(DataFrame.unionByName, counts, skipped_rows)
     elapsed = time.perf_counter() - started
     facts = {"source": source, "columns_analysed": len(cleaned.columns),
-             "elapsed_seconds": round(elapsed, 3), "skipped": skipped}
+             "elapsed_seconds": round(elapsed, 3), "skipped": skipped, "rejected_sources": rejected or {}}
     spark.createDataFrame([(json.dumps(facts),)], "value string").coalesce(1).write.mode(
         "overwrite").text(f"{output}/_run")
     return ReportRun(status=status, output=output, skipped=skipped, source=source,
@@ -172,6 +174,19 @@ def claims_report(spark: SparkSession, data_dir: str, output: str | None = None,
                       cache_input=cache_input).status
 
 
+def claims_report_from_csv(spark: SparkSession, candidates: Sequence[str], output: str | None = None) -> DataFrame:
+    """The whole report on the first of the ``candidates`` that is readable as CSV and holds a data row.
+
+    Why earlier ones failed is recorded with the run's facts. If none
+    qualifies, ``NoSourceError`` says why for each.
+    """
+    target = output or output_path(spark, "claims_report_from_csv")
+    found = locate_csv(spark, candidates)
+    guard_output(spark, f"{target}/_run", *candidates)
+    raw = read_csv(spark, found.path, claim_schema(), multiLine="true", **LOSSLESS_READ)
+    return run_report(spark, raw, target, source=found.path, rejected=found.rejected).status
+
+
 def member_report(spark: SparkSession, data_dir: str, output: str | None = None,
                   cache_input: bool = False) -> DataFrame:
     """The whole report on the member table, where fraud, amount and group roles are missing."""

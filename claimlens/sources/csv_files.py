@@ -8,6 +8,7 @@ quotes by doubling them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -15,13 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.sources.landing import NoSourceError, overlaps
-from claimlens.workspace import guard_output
+from claimlens.sources.extracts import split_fields
+from claimlens.sources.landing import NoSourceError
+from claimlens.workspace import guard_output, overlaps
 
 # Reader and writer options that keep every value unchanged through a round trip.
-LOSSLESS_READ = {"header": "true", "escape": '"', "mode": "PERMISSIVE"}
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+# Only a value that is not quoted can be null, so an empty text stays one; no text
+# is a lone NUL character, which stands for null within the reader.
+LOSSLESS_READ = {"nullValue": "\0", "header": "true", "escape": '"', "mode": "PERMISSIVE", "timestampNTZFormat": MICROSECONDS}
 LOSSLESS_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
-                  "ignoreTrailingWhiteSpace": "false", "emptyValue": '""'}
+                  "ignoreTrailingWhiteSpace": "false", "emptyValue": '""',
+                  "timestampNTZFormat": MICROSECONDS}
 
 
 @dataclass
@@ -41,7 +47,7 @@ def locate_csv(spark: SparkSession, candidates: Sequence[str]) -> LocatedSource:
     for path in candidates:
         try:
             probe = spark.read.option("header", "true").csv(path)
-            if probe.limit(1).count() > 0:
+            if not probe.isEmpty():
                 return LocatedSource(path, rejected)
             rejected[path] = "no data row"
         except Exception as exc:
@@ -70,23 +76,28 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 def profile_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Per file under ``path``: file_name, size_bytes, line_count, column_count, record_count.
 
-    Sizes come from file metadata and lines from the text reader; columns
-    and records come from the CSV reader, so quoted commas and (with
-    ``multi_line``) quoted newlines are counted as CSV rules say.
+    Sizes come from file metadata, lines from the text reader and records from
+    the CSV reader, so quoted commas and (with ``multi_line``) quoted newlines
+    are counted as CSV rules say. Columns are the fields of each file's own
+    first non-blank line. Empty files give zeros.
     """
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
-                                         F.col("_metadata.file_size").alias("size_bytes"))
-    per_file = lines.groupBy("file_name", "size_bytes").agg(F.count(F.lit(1)).alias("line_count"))
+    name = F.regexp_replace("_metadata.file_path", "^file:/+", "file:///").alias("file_name")
+    size = F.col("_metadata.file_size").alias("size_bytes")
+    text = spark.read.text(path)
+    listed = spark.createDataFrame([(re.sub("^file:/+", "file:///", file),) for file in text.inputFiles()],
+                                   "file_name string")
+    at = F.struct(F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row"),
+                  "value")
+    lines = text.select(name, size, F.when(F.trim("value") != "", at).alias("line"))
+    per_file = lines.groupBy("file_name", "size_bytes").agg(F.count(F.lit(1)).alias("line_count"), F.min("line").alias("first"))
     reader = spark.read.option("header", "true").option("escape", '"')
     if multi_line:
         reader = reader.option("multiLine", "true")
-    records = reader.csv(path)
-    width = len(records.columns)
-    counts = records.select(F.col("_metadata.file_path").alias("file_name")).groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("record_count"))
-    return per_file.join(counts, "file_name", "left").select(
-        "file_name", F.col("size_bytes").cast("bigint"), F.col("line_count").cast("bigint"),
-        F.lit(width).cast("int").alias("column_count"),
+    counts = reader.csv(path).select(name).groupBy("file_name").agg(F.count(F.lit(1)).alias("record_count"))
+    return listed.join(per_file, "file_name", "left").join(counts, "file_name", "left").select(
+        "file_name", F.coalesce("size_bytes", F.lit(0)).cast("bigint").alias("size_bytes"),
+        F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
+        F.when(F.col("first").isNull(), 0).otherwise(F.size(split_fields(F.col("first.value")))).cast("int").alias("column_count"),
         F.coalesce("record_count", F.lit(0)).cast("bigint").alias("record_count"))
 
 
@@ -96,7 +107,7 @@ def stage_csv(spark: SparkSession, source: str, target: str, multi_line: bool =
     Values are read as text (no inference), written with a header, replacing
     any earlier copy. A target overlapping the source is refused.
     """
-    if overlaps(source, target):
+    if overlaps(spark, source, target):
         raise ValueError(f"staging target {target} overlaps the source {source}")
     guard_output(spark, target, source)
     reader = spark.read.options(**LOSSLESS_READ)
@@ -126,10 +137,16 @@ def verify_staged(spark: SparkSession, target: str, multi_line: bool = False) ->
 def write_summary(summary: DataFrame, path: str) -> str:
     """Save a result as CSV with a header, replacing earlier output; errors are raised."""
     guard_output(summary.sparkSession, path)
-    summary.coalesce(1).write.mode("overwrite").csv(path, header=True)
+    summary.coalesce(1).write.mode("overwrite").options(**LOSSLESS_WRITE).csv(path)
     return path
 
 
+def read_summary(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """A saved result with its text unchanged, spaces and line breaks included."""
+    reader = spark.read.options(**LOSSLESS_READ).option("multiLine", "true")
+    return (reader.schema(schema) if schema is not None else reader).csv(path)
+
+
 def register_view(df: DataFrame, name: str = "insurance_data") -> DataFrame:
     """Make ``df`` available to SQL under ``name`` and return it."""
     df.createOrReplaceTempView(name)

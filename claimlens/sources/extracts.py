@@ -164,18 +164,30 @@ def headers(records: DataFrame) -> DataFrame:
         "file_id", F.col("fields").alias("header"), F.size("fields").alias("width"))
 
 
-def file_headers(files: DataFrame, lines: DataFrame,
-                 chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def file_headers(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per CSV file with a header: file_id, header, width.
 
-    The header is the file's first record, so only the first chunk of each
-    file is read (``line_number <= chunk_lines``, pushed into the scan);
-    a header must start and end within those lines. This keeps the header
-    lookup from re-running the record windows over whole files.
+    The header is the file's first record, however many blank lines stand
+    before it: its first non-blank line, found with one aggregate per file.
+    Only if that line leaves a quote open are the file's next lines read, up
+    to the one that closes it.
     """
-    first = csv_lines(files, lines).filter(F.col("line_number") <= F.lit(chunk_lines))
-    states = line_states(first, chunk_lines).filter(F.col("record_index") == 1)
-    return headers(assemble_records(states).withColumn("fields", split_fields(F.col("text"))))
+    texts = csv_lines(files, lines).select(
+        "file_id", "line_number", line_text(F.col("line"), F.col("line_number")).alias("text"))
+    odd = quote_count(F.col("text")) % 2 == 1
+    first = texts.filter(F.col("text") != "").groupBy("file_id").agg(
+        F.min(F.struct("line_number", "text")).alias("first")).select("file_id", "first.*")
+    opened = texts.join(first.filter(odd).select("file_id", F.col("line_number").alias("begin")), "file_id").filter(
+        F.col("line_number") >= F.col("begin"))
+    closed = opened.filter(odd & (F.col("line_number") > F.col("begin"))).groupBy("file_id").agg(
+        F.min("line_number").alias("end"))
+    parts = F.array_sort(F.collect_list(F.struct("line_number", "text")))
+    spanning = opened.join(closed, "file_id").filter(F.col("line_number") <= F.col("end")).groupBy("file_id").agg(
+        F.array_join(F.transform(parts, lambda p: p["text"]), "\n").alias("text"))
+    unclosed = first.filter(odd).join(closed, "file_id", "left_anti")
+    found = first.filter(~odd).select("file_id", "text").unionByName(spanning).unionByName(
+        unclosed.select("file_id", "text"))
+    return found.select("file_id", split_fields(F.col("text")).alias("header")).withColumn("width", F.size("header"))
 
 
 def pad_fields(fields: Column, width: Column) -> Column:
@@ -221,7 +233,7 @@ def parse_records(files: DataFrame, lines: DataFrame,
     """
     records = file_records(files, lines, chunk_lines)
     data = records.filter(F.col("record_index") >= 2).join(
-        file_headers(files, lines, chunk_lines), "file_id")
+        file_headers(files, lines), "file_id")
     return data.select(
         "file_id",
         (F.col("record_index") - 1).cast("bigint").alias("record_number"),
@@ -236,7 +248,7 @@ def record_shapes(files: DataFrame, lines: DataFrame,
     Columns: file_id, record_number, text, field_count, width, short, long,
     header_repeat.
     """
-    return shapes_of(file_records(files, lines, chunk_lines), file_headers(files, lines, chunk_lines))
+    return shapes_of(file_records(files, lines, chunk_lines), file_headers(files, lines))
 
 
 def shapes_of(records: DataFrame, heads: DataFrame | None = None) -> DataFrame:

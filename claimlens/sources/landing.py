@@ -21,6 +21,7 @@ from claimlens.sources.extracts import (
     line_text,
     pad_fields,
 )
+from claimlens.workspace import overlaps
 
 # Where the report looks for a batch's claims file, in order of preference:
 # (rank, file name, folder prefix).
@@ -35,10 +36,13 @@ LOCAL_EXTRACT_NAMES = ("insurance_claims.csv", "car_insurance_claims.csv", "insu
 LOCAL_PREFIX = "file:"
 
 # Text shapes a field must have to be read as each type.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\z"
+
+
+STAGED_SCHEMA = "file_id bigint, line_number int, line string, batch_id bigint"
 
 
 class NoSourceError(LookupError):
@@ -54,33 +58,10 @@ def candidate_rank(file_name: Column, folder: Column) -> Column:
     return expr
 
 
-# Lines after the header examined first when looking for a file's first data record.
-DATA_PROBE_LINES = 1000
-
-
-def _non_blank(lines: DataFrame):
-    return line_text(F.col("line"), F.col("line_number")) != F.lit("")
-
-
-def files_with_data(lines: DataFrame, probe_lines: int = DATA_PROBE_LINES) -> DataFrame:
-    """file_id of every file holding a non-blank line after its first line.
-
-    Almost every file shows a data line right after its header, so the text
-    is read only for lines 2 to ``probe_lines + 1`` (a range filter pushed
-    into the scan). Only files longer than that with no data line in the
-    window are checked in full; when there are none, adaptive execution
-    drops that second scan.
-    """
-    window_end = probe_lines + 1
-    early = (lines.filter((F.col("line_number") > 1) & (F.col("line_number") <= window_end))
-             .filter(_non_blank(lines)).groupBy("file_id").agg(F.lit(True).alias("has_data")))
-    longest = lines.groupBy("file_id").agg(F.max("line_number").alias("last_line"))
-    undecided = (longest.filter(F.col("last_line") > window_end)
-                 .join(early, "file_id", "left_anti").select("file_id"))
-    late = (lines.filter(F.col("line_number") > window_end)
-            .join(undecided, "file_id", "left_semi")
-            .filter(_non_blank(lines)).groupBy("file_id").agg(F.lit(True).alias("has_data")))
-    return early.unionByName(late)
+def line_counts(lines: DataFrame) -> DataFrame:
+    """Per file: n_lines, and has_data when a non-blank line follows its first line."""
+    data = (F.col("line_number") > 1) & (line_text(F.col("line"), F.col("line_number")) != F.lit(""))
+    return lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"), F.bool_or(data).alias("has_data"))
 
 
 def source_candidates(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -90,9 +71,7 @@ def source_candidates(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     ranked = files.select("batch_id", "file_id", "source_format",
                           candidate_rank(F.col("file_name"), F.col("folder")).alias("candidate_rank"))
-    data = files_with_data(csv_lines(files, lines))
-    seen = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    joined = ranked.join(data, "file_id", "left").join(seen, "file_id", "left")
+    joined = ranked.join(line_counts(lines), "file_id", "left")
     is_csv = F.col("source_format") == F.lit(CSV_FORMAT)
     has_data = F.coalesce(F.col("has_data"), F.lit(False))
     qualifies = F.col("candidate_rank").isNotNull() & is_csv & has_data
@@ -183,7 +162,7 @@ def load_located(files: DataFrame, lines: DataFrame, schema: T.StructType,
     located = locate_sources(files, lines).filter(F.col("file_id").isNotNull())
     chosen_files = files.join(located.select("file_id"), "file_id", "left_semi")
     records = file_records(chosen_files, lines, chunk_lines)
-    heads = file_headers(chosen_files, lines, chunk_lines)
+    heads = file_headers(chosen_files, lines)
     data = (records.filter(F.col("record_index") >= 2)
             .join(heads.select("file_id", "width"), "file_id")
             .join(located.select("file_id", "batch_id"), "file_id"))
@@ -215,29 +194,26 @@ def require_local_extract(chosen: DataFrame, batch_id: int) -> int:
     return row[0]
 
 
-def overlaps(path_a: str, path_b: str) -> bool:
-    """True when one path is the other or lies inside it."""
-    a = path_a.rstrip("/") + "/"
-    b = path_b.rstrip("/") + "/"
-    return a.startswith(b) or b.startswith(a)
-
-
 def stage_lines(files: DataFrame, lines: DataFrame, chosen: DataFrame, target: str,
                 source: str | None = None) -> None:
     """Write the chosen files' lines, unchanged, to ``target`` partitioned by batch.
 
-    Earlier copies of the same batches are replaced (dynamic partition
-    overwrite); other batches' copies stay. A target that overlaps the
-    source path is refused.
+    Earlier copies of the chosen batches are replaced (dynamic partition
+    overwrite); other batches' copies stay. Each of them also gets a row
+    without a file, so one that has no lines any more replaces its old copy
+    too (its ``file_id`` in ``chosen`` may be null). A target that overlaps the source path is refused.
     """
-    if source is not None and overlaps(source, target):
+    if source is not None and overlaps(lines.sparkSession, source, target):
         raise ValueError(f"staging target {target} overlaps the source {source}")
-    staged = lines.join(chosen.select("file_id", "batch_id"), "file_id")
-    (staged.select("batch_id", "file_id", "line_number", "line")
+    staged = lines.join(chosen.select("file_id", "batch_id"), "file_id").select(
+        "batch_id", "file_id", "line_number", "line").unionByName(
+        chosen.select("batch_id").distinct(), allowMissingColumns=True)
+    (staged
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(target))
 
 
 def staged_copy(spark, target: str) -> DataFrame:
     """The staged lines read back: batch_id, file_id, line_number, line."""
-    return spark.read.parquet(target)
+    return spark.read.schema(STAGED_SCHEMA).parquet(target).filter(F.col("file_id").isNotNull()).select(
+        "batch_id", "file_id", "line_number", "line")

@@ -64,8 +64,10 @@ def _file_system(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _overlaps(a: str, b: str) -> bool:
-    a, b = a.rstrip("/") + "/", b.rstrip("/") + "/"
+def overlaps(spark: SparkSession, a: str, b: str) -> bool:
+    """True when one path is the other or lies inside it, however either is spelled."""
+    a, b = (fs.makeQualified(path).toString().rstrip("/") + "/" for fs, path in
+            (_file_system(spark, a), _file_system(spark, b)))
     return a.startswith(b) or b.startswith(a)
 
 
@@ -80,7 +82,7 @@ def guard_output(spark: SparkSession, target: str, *inputs: str,
     Returns ``target``.
     """
     for source in inputs:
-        if _overlaps(target, source):
+        if overlaps(spark, target, source):
             raise UnsafeOutputError(f"output {target} overlaps the input {source}")
     fs, path = _file_system(spark, target)
     if not fs.exists(path):

@@ -205,16 +205,15 @@ def test_batch_without_a_qualifying_file(spark, scratch):
         landed.require_loaded(landed.batch_report(files, typed), 1)
 
 
-def test_data_line_found_past_the_probe_window(spark):
+def test_data_line_found_wherever_it_is(spark):
     # Made-up lines for the test: file 1 has its first data row after three
     # blank lines, file 2 never has one, file 3 has one right away.
     rows = ([(1, 1, "a,b")] + [(1, i, "\r") for i in range(2, 5)] + [(1, 5, "x,y")]
             + [(2, 1, "a,b")] + [(2, i, "") for i in range(2, 6)]
             + [(3, 1, "a,b"), (3, 2, "x,y")])
     lines = spark.createDataFrame(rows, "file_id long, line_number int, line string")
-    got = {r.file_id for r in landing.files_with_data(lines, probe_lines=2).collect()}
-    assert got == {1, 3}
-    assert {r.file_id for r in landing.files_with_data(lines).collect()} == {1, 3}
+    found = {r.file_id: (r.n_lines, r.has_data) for r in landing.line_counts(lines).collect()}
+    assert found == {1: (5, True), 2: (5, False), 3: (2, True)}
 
 
 def test_validation_job_writes_counts_and_quarantine(spark, data_root, scratch):

@@ -23,13 +23,21 @@ def data_dir(data_root):
 
 @pytest.mark.parametrize("name", ["cleaning_audit", "numeric_profile", "top_categories", "fraud_share",
                                   "category_amounts", "claims_summary_stats", "column_null_audit",
-                                  "numeric_pair_correlations", "approx_distinct_values"])
+                                  "approx_distinct_values"])
 def test_one_scan_and_no_python(spark, data_dir, name):
     plan = _plan(getattr(claims, name)(spark, data_dir))
     assert _scans(plan, "insurance_claims") == 1, plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_correlations_read_the_table_once_after_the_means(spark, data_dir):
+    df = claims.numeric_pair_correlations(spark, data_dir)
+    df.collect()
+    final = _plan(df).split("\n+- == Initial Plan")[0]
+    assert len(re.findall(r"(?<!ReusedSubquery )Subquery subquery", final)) == 1
+    assert "EvalPython" not in final
+
+
 def test_cleaning_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(claims.numeric_profile(spark, data_dir))
     assert "PushedFilters: [IsNotNull(policy_state), IsNotNull(incident_type)" in plan
