@@ -6,7 +6,8 @@
 ``report`` and ``member-report`` run the whole report and print its status
 table; ``report-csv`` does so for the first CSV location that holds claims; ``job NAME`` runs one job of ``claimlens.plans`` and either shows its
 rows or writes them as Parquet to ``--output``; ``ingest`` processes every
-landed extract in a landing folder once and exits.
+landed extract in a landing folder once and exits; ``stream`` brings all
+running results up to date with the claim files in a folder.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from claimlens.plans import claims, landed, members, model, report
+from claimlens.plans import claims, landed, members, model, report, spelling, versions
 from claimlens.plans.claims import claim_schema
-from claimlens.streaming import ingest
+from claimlens.streaming import aggregates, ingest
 from claimlens.workspace import guard_output
 
-JOB_MODULES = (claims, members, landed, model)
+JOB_MODULES = (claims, members, landed, model, versions, spelling)
 
 
 def _job(name: str):
@@ -54,6 +55,11 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--target", required=True)
     p.add_argument("--files-per-trigger", type=int, default=1)
+    p = sub.add_parser("stream")
+    p.add_argument("--landing", required=True)
+    p.add_argument("--checkpoint", required=True)
+    p.add_argument("--state", required=True)
+    p.add_argument("--files-per-trigger", type=int)
     parser.add_argument("--spark-ui", action="store_true",
                         help="serve Spark's web UI while the job runs (off by default)")
     args = parser.parse_args(argv)
@@ -75,6 +81,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "ingest":
         ingest.start_ingest(spark, args.landing, args.checkpoint, args.target, claim_schema(),
                             args.files_per_trigger).awaitTermination()
+    elif args.command == "stream":
+        aggregates.run_streaming_report(spark, args.landing, claim_schema(), args.checkpoint, args.state,
+                                        args.files_per_trigger).show(truncate=False)
     return 0
 
 

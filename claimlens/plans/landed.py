@@ -17,7 +17,7 @@ from claimlens.operators.roles import resolve_roles
 from claimlens.plans.claims import claim_schema
 from claimlens.sources import extracts, landing, schema_inference
 from claimlens.sources.csv_files import LOSSLESS_WRITE
-from claimlens.tables import EXTRACT_FILES, EXTRACT_LINES, load_table, table_path
+from claimlens.tables import EXTRACT_FILES, EXTRACT_LINES, SEND_LOG, load_table, table_path
 from claimlens.workspace import guard_output, output_path
 
 BATCH_REPORT_COLUMNS = ("batch_id", "file_id", "rows_loaded", "rows_after_cleaning", "fraud_positive")
@@ -261,6 +261,31 @@ def staged_preview(spark: SparkSession, target: str, n: int = 3) -> DataFrame:
     return parsed.filter(F.col("record_number") <= n)
 
 
+def reconcile_landed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Compare each landed CSV file's records with its sender's count.
+
+    ``<output>/files`` holds the comparison, which is returned, and
+    ``<output>/send_again`` the truncated and missing files; both replace
+    earlier output.
+    """
+    output = output or output_path(spark, "reconciled_files")
+    compared, again = (guard_output(spark, f"{output}/{name}", data_dir) for name in ("files", "send_again"))
+    files, lines = load_listing(spark, data_dir)
+    sent = load_table(spark, data_dir, SEND_LOG).groupBy("file_id").agg(F.sum("records_sent").alias("sent_records"))
+    landed = extracts.profile_files(files, lines).select("file_id", F.col("record_count").alias("landed_records"))
+    known = files.select("file_id", "batch_id", "source_format").join(landed, "file_id", "left")
+    gap = F.col("landed_records") - F.col("sent_records")
+    status = (F.when(F.col("source_format").isNull(), "not landed").when(F.col("sent_records").isNull(), "not logged")
+              .when(gap == 0, "complete").when(gap < 0, "truncated").otherwise("surplus"))
+    known.join(sent, "file_id", "full").where(
+        F.coalesce("source_format", F.lit(extracts.CSV_FORMAT)) == extracts.CSV_FORMAT).select(
+        "file_id", "batch_id", "sent_records", "landed_records", status.alias("status")
+    ).write.mode("overwrite").parquet(compared)
+    result = spark.read.parquet(compared)
+    result.where(F.col("status").isin("truncated", "not landed")).write.mode("overwrite").parquet(again)
+    return result
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # The batch's first qualifying candidate: a csv file of a candidate name and
@@ -324,6 +349,18 @@ SELECT c.file_id,
 FROM csv AS c LEFT JOIN per_file AS p ON p.file_id = c.file_id LEFT JOIN shape AS h ON h.file_id = c.file_id
 """
 
+# Records of every csv file, and of logged files that never landed, against the sender's count.
+RECONCILE_LANDED_FILES_SQL = f"""
+WITH sent AS (SELECT file_id, CAST(SUM(records_sent) AS BIGINT) AS sent_records FROM extract_send_log GROUP BY file_id)
+SELECT f.file_id, f.batch_id, s.sent_records, p.record_count AS landed_records,
+       CASE WHEN s.sent_records IS NULL THEN 'not logged' WHEN p.record_count = s.sent_records THEN 'complete'
+            WHEN p.record_count < s.sent_records THEN 'truncated' ELSE 'surplus' END AS status
+FROM extract_files AS f JOIN ({PROFILE_FILES_SQL}) AS p ON p.file_id = f.file_id LEFT JOIN sent AS s ON s.file_id = f.file_id
+UNION ALL
+SELECT file_id, NULL, sent_records, NULL, 'not landed'
+FROM sent WHERE file_id NOT IN (SELECT file_id FROM extract_files)
+"""
+
 # Per csv file: data records, records with fewer or more fields than the
 # header (fields counted as commas outside quoted sections, plus one),
 # records repeating the header's text, blank lines outside quotes, and the

@@ -154,8 +154,12 @@ def split_fields(text: Column) -> Column:
 def file_records(files: DataFrame, lines: DataFrame,
                  chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Records of every CSV file with their raw fields: file_id, record_index, first_line, text, fields."""
-    records = assemble_records(line_states(csv_lines(files, lines), chunk_lines))
-    return records.withColumn("fields", split_fields(F.col("text")))
+    return records_of(csv_lines(files, lines), chunk_lines)
+
+
+def records_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """``file_records`` for lines that are all of CSV files."""
+    return assemble_records(line_states(lines, chunk_lines)).withColumn("fields", split_fields(F.col("text")))
 
 
 def headers(records: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ Structured Streaming query whose running state (counts and exact decimal
 sums per key) lives in Spark's checkpointed state store, so a stop and
 restart resumes from the last committed micro-batch: no row is lost or
 counted twice. After every micro-batch the complete aggregate is written
-over a result table (an idempotent overwrite, so a replayed batch rewrites
-the same rows). The final shares, ranks and averages are then derived from
+as a new version of a result table, named by the batch (so a replayed batch
+rewrites its own version), and readers take the newest complete one; older
+versions are no longer needed. The final shares, ranks and averages are then derived from
 that small table exactly as the batch operators derive them, so the
 streaming result equals the batch result whatever the batch boundaries.
 
@@ -18,8 +19,9 @@ count, as they do in the batch report; no watermark is needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,7 @@ from claimlens.functions.expressions import is_positive, money, money_average, m
 from claimlens.operators import cleaning
 from claimlens.operators.categories import TOP_K
 from claimlens.operators.roles import CATEGORICAL_LIMIT, columns_by_type, require, resolve_roles
+from claimlens.workspace import file_system
 
 
 def claims_stream(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -83,9 +86,9 @@ def category_amount_sums(stream: DataFrame, group: str | None = None,
 
 def run_to_table(aggregate: DataFrame, checkpoint: str, table: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
-    """Start a streaming aggregate that overwrites ``table`` with its full state after each batch."""
+    """Start a streaming aggregate that writes its full state to ``table`` after each batch."""
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.mode("overwrite").parquet(f"{table}/version={epoch_id}")
 
     writer = (aggregate.writeStream.outputMode("complete").foreachBatch(write)
               .option("checkpointLocation", checkpoint))
@@ -96,6 +99,16 @@ def run_to_table(aggregate: DataFrame, checkpoint: str, table: str, available_no
     return writer.start()
 
 
+def current_state(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    """The newest complete version of a state table; empty before the first."""
+    files, complete = file_system(spark, f"{table}/version=*/_SUCCESS")
+    versions = [int(found.getPath().getParent().getName().removeprefix("version="))
+                for found in files.globStatus(complete) or []]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/version={max(versions)}")
+
+
 def fraud_share_result(counts: DataFrame) -> DataFrame:
     """fraud_share from label counts: value, n, pct, is_positive, total."""
     total = F.sum("n").over(Window.partitionBy())
@@ -145,13 +158,64 @@ def run_streaming_result(spark: SparkSession, name: str, landing_dir: str, schem
     running = aggregate(stream)
     query = run_to_table(running, checkpoint, table, available_now=True)
     query.awaitTermination()
-    try:
-        state = spark.read.parquet(table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "Path does not exist" not in str(exc):
-            raise
-        state = spark.createDataFrame([], running.schema)
-    return finish(state)
+    return finish(current_state(spark, table, running.schema))
+
+
+def all_counts(stream: DataFrame) -> DataFrame:
+    """The running counts behind all results, from one pass over the stream.
+
+    Every claim counts once for the cleaning audit and, if cleaning keeps it,
+    once per label, text column and category of the other results.
+    """
+    keep = cleaning.complete_predicate(cleaning.critical_columns(stream))
+    roles = resolve_roles(stream.schema)
+    group = qcol(require(roles.group, "group")).cast("string")
+    amount = qcol(require(roles.amount, "amount")).cast("double")
+
+    def entry(result: str, value: Column, column: str | None = None, amount: Column = F.lit(None)) -> Column:
+        return F.struct(F.lit(result).alias("result"), F.lit(column).cast("string").alias("column_name"),
+                        value.cast("string").alias("value"), keep.alias("keep"), amount.cast("double").alias("amount"))
+
+    entries = F.array(
+        entry("cleaning_audit", F.lit(None)),
+        F.when(keep, entry("fraud_share", qcol(require(roles.fraud, "fraud")))),
+        F.when(keep & group.isNotNull(), entry("category_amounts", group, amount=amount)),
+        *(F.when(keep, entry("top_categories", qcol(c), c))
+          for c in columns_by_type(stream.schema, "string", CATEGORICAL_LIMIT)))
+    return stream.select(F.inline(F.array_compact(entries))).groupBy("result", "column_name", "value").agg(
+        F.count("*").alias("n"), F.count_if("keep").alias("kept"),
+        money_sum(F.col("amount")).alias("total_amount"), F.count(money(F.col("amount"))).alias("amounts"))
+
+
+def results_of(state: DataFrame) -> dict[str, DataFrame]:
+    """Every result of ``STREAMING_RESULTS`` from one version of the common state."""
+    counts = {
+        "cleaning_audit": [F.col("n").alias("rows_before"), F.col("kept").alias("rows_after")],
+        "fraud_share": ["value", "n"],
+        "top_categories": ["column_name", "value", "n"],
+        "category_amounts": [F.col("value").alias("category"), "n", "total_amount", "amounts"],
+    }
+    return {name: STREAMING_RESULTS[name][1](state.where(F.col("result") == name).select(*columns))
+            for name, columns in counts.items()}
+
+
+def run_streaming_report(spark: SparkSession, landing_dir: str, schema: T.StructType, checkpoint: str, table: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep all results current together, in one run over one stream of claims.
+
+    After each batch one new version of ``table`` holds the counts of all
+    results, so they always stand for the same claims. Processes every file
+    that has arrived, resuming from ``checkpoint``, and returns per result its
+    rows and the claims it stands for: ``result_name, row_count, claims_seen``.
+    """
+    running = all_counts(claims_stream(spark, landing_dir, schema, max_files_per_trigger))
+    run_to_table(running, checkpoint, table).awaitTermination()
+    state = current_state(spark, table, running.schema)
+    seen = state.where("result = 'cleaning_audit'").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return reduce(DataFrame.union, (
+        result.agg(F.count("*").alias("row_count")).select(
+            F.lit(f"streaming_{name}").alias("result_name"), "row_count", F.lit(seen).cast("bigint").alias("claims_seen"))
+        for name, result in results_of(state).items()))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -169,3 +233,11 @@ STREAMING_FRAUD_SHARE_SQL = _batch_sql("FRAUD_SHARE_SQL")
 STREAMING_CLEANING_AUDIT_SQL = _batch_sql("CLEANING_AUDIT_SQL")
 STREAMING_TOP_CATEGORIES_SQL = _batch_sql("TOP_CATEGORIES_SQL")
 STREAMING_CATEGORY_AMOUNTS_SQL = _batch_sql("CATEGORY_AMOUNTS_SQL")
+
+# Rows of every streaming result, and the claims they all stand for.
+STREAMING_CLAIMS_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'streaming_{name}' AS result_name, (SELECT COUNT(*) FROM ({sql})) AS row_count, "
+    f"(SELECT COUNT(*) FROM insurance_claims) AS claims_seen"
+    for name, sql in (("cleaning_audit", STREAMING_CLEANING_AUDIT_SQL), ("fraud_share", STREAMING_FRAUD_SHARE_SQL),
+                      ("top_categories", STREAMING_TOP_CATEGORIES_SQL),
+                      ("category_amounts", STREAMING_CATEGORY_AMOUNTS_SQL)))

@@ -12,6 +12,7 @@ CLAIMS = "insurance_claims"
 MEMBERS = "member_charges"
 EXTRACT_FILES = "extract_files"
 EXTRACT_LINES = "claim_extract_lines"
+SEND_LOG = "extract_send_log"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -58,7 +58,8 @@ class UnsafeOutputError(ValueError):
     """Raised when writing would replace something that is not an earlier output."""
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it knows it."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -67,7 +68,7 @@ def _file_system(spark: SparkSession, path: str):
 def overlaps(spark: SparkSession, a: str, b: str) -> bool:
     """True when one path is the other or lies inside it, however either is spelled."""
     a, b = (fs.makeQualified(path).toString().rstrip("/") + "/" for fs, path in
-            (_file_system(spark, a), _file_system(spark, b)))
+            (file_system(spark, a), file_system(spark, b)))
     return a.startswith(b) or b.startswith(a)
 
 
@@ -84,7 +85,7 @@ def guard_output(spark: SparkSession, target: str, *inputs: str,
     for source in inputs:
         if overlaps(spark, target, source):
             raise UnsafeOutputError(f"output {target} overlaps the input {source}")
-    fs, path = _file_system(spark, target)
+    fs, path = file_system(spark, target)
     if not fs.exists(path):
         return target
     if not fs.getFileStatus(path).isDirectory():

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("insurance_claims", "member_charges", "extract_files", "claim_extract_lines")
+TABLES = ("insurance_claims", "member_charges", "extract_files", "claim_extract_lines", "extract_send_log")
 
 
 def duckdb_rows(data_dir: str, sql: str):

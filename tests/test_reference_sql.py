@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from claimlens.plans import claims, landed, members, report
+from claimlens.plans import claims, landed, members, report, spelling, versions
 from duckdb_reference import assert_matches
 
 CLAIMS_JOBS = [
@@ -35,6 +35,20 @@ def test_member_job_matches_sql(spark, data_dir, name):
     assert_matches(getattr(members, name)(spark, data_dir), data_dir, getattr(members, name.upper() + "_SQL"))
 
 
+@pytest.mark.parametrize("name", ["current_claims", "policy_claim_history", "claims_development"])
+def test_claim_versions_match_sql(spark, data_dir, name):
+    assert_matches(getattr(versions, name)(spark, data_dir), data_dir, getattr(versions, name.upper() + "_SQL"))
+
+
+def test_standardised_claims_match_sql(spark, data_dir, scratch):
+    assert_matches(spelling.standardised_claims(spark, data_dir, scratch), data_dir, spelling.STANDARDISED_CLAIMS_SQL)
+
+
+def test_reconciled_files_match_sql(spark, data_dir, scratch):
+    assert_matches(landed.reconcile_landed_files(spark, data_dir, scratch), data_dir,
+                   landed.RECONCILE_LANDED_FILES_SQL)
+
+
 def test_locate_source_matches_sql(spark, data_dir):
     assert_matches(landed.locate_source(spark, data_dir), data_dir, landed.LOCATE_SOURCE_SQL)
 

@@ -54,8 +54,8 @@ def test_ingest_each_file_once_across_restarts(spark, scratch, data_root):
     landing_dir, ckpt, tables = (os.path.join(scratch, p) for p in ("landing", "ckpt", "tables"))
     half = len(csv_ids) // 2
     for ids in (csv_ids[:half], csv_ids[half:]):
-        (lines.filter(F.col("file_id").isin(ids)).select("file_id", "line_number", "line")
-         .repartition(len(ids), "file_id").write.mode("append").parquet(landing_dir))
+        # Every extract lands in several Parquet files.
+        ingest.land_extracts(files.filter(F.col("file_id").isin(ids)), lines.repartition(3), landing_dir)
         ingest.start_ingest(spark, landing_dir, ckpt, tables, claim_schema(), 1).awaitTermination()
     # A third run with nothing new must not ingest anything twice.
     ingest.start_ingest(spark, landing_dir, ckpt, tables, claim_schema(), 1).awaitTermination()
@@ -67,6 +67,32 @@ def test_ingest_each_file_once_across_restarts(spark, scratch, data_root):
     assert stored.groupBy("file_id", "record_number").count().filter("count > 1").count() == 0
 
 
+def test_extracts_arrive_in_order(spark, scratch, data_root):
+    files = spark.read.parquet(os.path.join(data_root, "odd", "extract_files.parquet"))
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "claim_extract_lines.parquet"))
+    ingest.land_extracts(files, lines, scratch)
+    arrived = spark.read.parquet(os.path.join(scratch, "arrived")).select(
+        "file_id", "_metadata.file_path").orderBy("file_path")
+    want = extracts.csv_files(files).orderBy("landed_at", "file_id")
+    assert [r.file_id for r in arrived.collect()] == [r.file_id for r in want.collect()]
+
+
+def test_all_results_stand_for_the_same_claims(spark, scratch, claims_half):
+    whole, early, late = claims_half
+    landing_dir, ckpt, state = (os.path.join(scratch, p) for p in ("landing", "ckpt", "state"))
+    for part, known in ((early, early), (late, whole)):
+        _land(part, landing_dir, 2)
+        status = aggregates.run_streaming_report(spark, landing_dir, whole.schema, ckpt, state, 1)
+        results = aggregates.results_of(aggregates.current_state(spark, state, aggregates.all_counts(whole).schema))
+        cleaned = cleaning.drop_incomplete(known)
+        want = {"cleaning_audit": cleaning.cleaning_audit(known), "fraud_share": distributions.fraud_share(cleaned),
+                "top_categories": categories.top_categories(cleaned),
+                "category_amounts": categories.category_amounts(cleaned)}
+        assert {name: _rows(result) for name, result in results.items()} == {n: _rows(r) for n, r in want.items()}
+        assert _rows(status) == sorted(((f"streaming_{name}", rows.count(), known.count())
+                                        for name, rows in want.items()), key=str)
+
+
 def test_nothing_landed_gives_empty_result(spark, scratch, claims_half):
     whole, _, _ = claims_half
     landing_dir = os.path.join(scratch, "landing")
