@@ -62,21 +62,27 @@ def validate_extract_records(spark: SparkSession, data_dir: str,
 
     One job writes both results under the output folder, partitioned by kind:
     ``kind=record`` holds the quarantined records (file_id, record_number,
-    reason, text) and ``kind=file`` the per-file counts. Both come from one
-    plan, so the landed lines are read and shuffled once; the returned
-    DataFrame reads the written counts.
+    reason, text) and ``kind=file`` the per-file counts. The state of every
+    line is kept for the length of the job, so records are rebuilt once; a lost
+    part of it is computed again. The returned DataFrame reads the written
+    counts.
     """
     files, lines = load_listing(spark, data_dir)
     target = guard_output(spark, quarantine or output_path(spark, "quarantine"), data_dir,
                           partition_column="kind")
-    bad = extracts.quarantined_records(files, lines).select(
+    states = extracts.line_states(extracts.csv_lines(files, lines)).persist()
+    shapes = extracts.shapes_of(extracts.with_fields(extracts.assemble_records(states)))
+    bad = extracts.quarantined_records(shapes).select(
         F.lit("record").alias("kind"), "file_id", "record_number", "reason", "text",
         *[F.lit(None).cast("bigint").alias(c) for c in VALIDATION_COUNTS])
-    counts = extracts.validate_records(files, lines).select(
+    counts = extracts.validation_counts(files, shapes, states).select(
         F.lit("file").alias("kind"), "file_id", F.lit(None).cast("bigint").alias("record_number"),
         F.lit(None).cast("string").alias("reason"), F.lit(None).cast("string").alias("text"),
         *VALIDATION_COUNTS)
-    bad.unionByName(counts).write.mode("overwrite").partitionBy("kind").parquet(target)
+    try:
+        bad.unionByName(counts).write.mode("overwrite").partitionBy("kind").parquet(target)
+    finally:
+        states.unpersist()
     return spark.read.parquet(f"{target}/kind=file").select("file_id", *VALIDATION_COUNTS)
 
 

@@ -13,6 +13,8 @@ task:
   levels: a window over chunks of ``chunk_lines`` consecutive lines, then a
   window over the per-chunk summaries of each file (one row per chunk).
   Memory per task is bounded by the chunk size, however large a file is.
+* A quote that its file never closes opens nothing: its line and those after
+  it are records of their own, so no record grows to the rest of a file.
 * Blank lines outside quotes are not records. The first record is the header.
 
 Fields are split by a JVM regular expression: comma separated, a field in
@@ -54,7 +56,7 @@ def line_text(line: Column, line_number: Column) -> Column:
 
 
 def quote_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, '"', ""))
+    return F.length(text) - F.length(F.translate(text, '"', ""))
 
 
 def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
@@ -79,6 +81,11 @@ def line_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
         (quote_count(F.col("text")) % 2).cast("int").alias("odd"),
         (F.col("text") == F.lit("")).alias("blank"),
     )
+    unclosed = base.groupBy("file_id").agg(
+        F.max(F.when(F.col("odd") == 1, F.struct("line_number", "chunk"))).alias("last"), F.sum("odd").alias("odds")
+    ).filter(F.col("odds") % 2 == 1).select("file_id", "last.chunk", F.col("last.line_number").alias("unclosed"))
+    base = base.join(unclosed, ["file_id", "chunk"], "left").withColumn(
+        "odd", F.when(F.col("line_number") == F.col("unclosed"), 0).otherwise(F.col("odd"))).drop("unclosed")
     in_chunk = Window.partitionBy("file_id", "chunk").orderBy("line_number")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -159,7 +166,11 @@ def file_records(files: DataFrame, lines: DataFrame,
 
 def records_of(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """``file_records`` for lines that are all of CSV files."""
-    return assemble_records(line_states(lines, chunk_lines)).withColumn("fields", split_fields(F.col("text")))
+    return with_fields(assemble_records(line_states(lines, chunk_lines)))
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    return records.withColumn("fields", split_fields(F.col("text")))
 
 
 def headers(records: DataFrame) -> DataFrame:
@@ -213,12 +224,9 @@ def profile_files(files: DataFrame, lines: DataFrame,
         F.sum(F.octet_length("line") + 1).cast("bigint").alias("size_bytes"),
         F.count(F.lit(1)).alias("line_count"),
     )
-    records = assemble_records(line_states(in_csv, chunk_lines))
-    shape = records.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.max(F.when(F.col("record_index") == 1, F.size(split_fields(F.col("text"))))).alias("width"),
-    )
-    return listed.join(sizes, "file_id", "left").join(shape, "file_id", "left").select(
+    records = line_states(in_csv, chunk_lines).groupBy("file_id").agg(F.max("record_index").alias("records"))
+    widths = file_headers(files, lines).select("file_id", "width")
+    return listed.join(sizes, "file_id", "left").join(records, "file_id", "left").join(widths, "file_id", "left").select(
         "file_id",
         F.coalesce("size_bytes", F.lit(0)).cast("bigint").alias("size_bytes"),
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
@@ -282,14 +290,20 @@ def _zero_if_null(name: str) -> Column:
 def validate_records(files: DataFrame, lines: DataFrame,
                      chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Per CSV file: records, short_records, long_records, header_repeats, blank_lines, well_formed."""
+    return validation_counts(files, record_shapes(files, lines, chunk_lines),
+                             line_states(csv_lines(files, lines), chunk_lines))
+
+
+def validation_counts(files: DataFrame, shapes: DataFrame, states: DataFrame) -> DataFrame:
+    """``validate_records`` from known record shapes and line states."""
     listed = csv_files(files).select("file_id")
-    shapes = record_shapes(files, lines, chunk_lines).groupBy("file_id").agg(
+    shapes = shapes.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if("short").alias("short_records"),
         F.count_if("long").alias("long_records"),
         F.count_if("header_repeat").alias("header_repeats"),
     )
-    blanks = line_states(csv_lines(files, lines), chunk_lines).groupBy("file_id").agg(
+    blanks = states.groupBy("file_id").agg(
         F.count_if(F.col("blank") & ~F.col("in_quote")).alias("blank_lines"))
     out = listed.join(shapes, "file_id", "left").join(blanks, "file_id", "left")
     z = _zero_if_null
@@ -302,10 +316,8 @@ def validate_records(files: DataFrame, lines: DataFrame,
     )
 
 
-def quarantined_records(files: DataFrame, lines: DataFrame,
-                        chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def quarantined_records(shapes: DataFrame) -> DataFrame:
     """Short, long and repeated-header records: file_id, record_number, reason, text."""
-    shapes = record_shapes(files, lines, chunk_lines)
     reason = (F.when(F.col("short"), F.lit("short"))
               .when(F.col("long"), F.lit("long"))
               .when(F.col("header_repeat"), F.lit("header_repeat")))

@@ -26,6 +26,17 @@ def test_header_after_many_blank_lines(spark):
     assert extracts.validate_records(files, table, 7).first().records == 1
 
 
+def test_unclosed_quote_ends_with_its_line(spark):
+    # Made-up file: the quote on line 4 is never closed.
+    texts = ["a,b", '"x', 'y",2', '3,"4', "5,6", "", "7,8", "9,0"]
+    files = spark.createDataFrame([(1, 1, "file:/x/", "insurance_claims.csv", "csv", None)], FILES)
+    table = spark.createDataFrame([(1, i, t) for i, t in enumerate(texts, 1)], LINES)
+    for chunk_lines in (2, 3, 100):
+        records = extracts.parse_records(files, table, chunk_lines).orderBy("record_number").collect()
+        assert [r.fields for r in records] == [["x\ny", "2"], ["3", '"4'], ["5", "6"], ["7", "8"], ["9", "0"]]
+        assert extracts.profile_files(files, table, chunk_lines).first().record_count == 5
+
+
 def test_moments_of_large_identifiers(spark):
     values = [("small", v) for v in (1, 2, 4)] + [("large", 5_000_000_000_000 + 7 * v * v) for v in range(100)]
     df = spark.createDataFrame(values, "kind string, x bigint")

@@ -225,7 +225,8 @@ def test_validation_job_writes_counts_and_quarantine(spark, data_root, scratch):
     files, lines = landed.load_listing(spark, data_dir)
     assert got == sorted(map(tuple, extracts.validate_records(files, lines).collect()))
     quarantined = sorted(map(tuple, landed.quarantine_table(spark, target).collect()))
-    assert quarantined == sorted(map(tuple, extracts.quarantined_records(files, lines).collect()))
+    assert quarantined == sorted(map(tuple, extracts.quarantined_records(
+        extracts.record_shapes(files, lines)).collect()))
     assert len(quarantined) == sum(r[2] + r[3] + r[4] for r in got)
 
 
