@@ -34,7 +34,8 @@ def test_correlations_read_the_table_once_after_the_means(spark, data_dir):
     df = claims.numeric_pair_correlations(spark, data_dir)
     df.collect()
     final = _plan(df).split("\n+- == Initial Plan")[0]
-    assert len(re.findall(r"(?<!ReusedSubquery )Subquery subquery", final)) == 1
+    # The plan names a subquery where it is used and where it runs; another one would have another number.
+    assert len(set(re.findall(r"(?<!ReusedSubquery )Subquery (subquery#\d+)", final))) == 1
     assert "EvalPython" not in final
 
 
