@@ -100,7 +100,7 @@ def infer_extract_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def landed_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's located file typed by the claims schema (not written)."""
     files, lines = load_listing(spark, data_dir)
-    return landing.load_located(files, lines, claim_schema())
+    return landing.typed_located(landing.located_records(files, lines), claim_schema())
 
 
 def load_landed_claims(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -111,16 +111,21 @@ def load_landed_claims(spark: SparkSession, data_dir: str, output: str | None =
     rows any more replaces its old ones too; these rows are never returned.
     The returned DataFrame reads what was written (restricted to the batches
     listed now), so later work starts from the written table rather than
-    parsing the landed lines again.
+    parsing the landed lines again. The rebuilt records are kept for the length
+    of the job; a lost part of them is computed again.
     """
     target = guard_output(spark, output or output_path(spark, "landed_claims"), data_dir,
                           partition_column="batch_id")
-    files, _ = load_listing(spark, data_dir)
-    typed = landed_claims(spark, data_dir)
+    files, lines = load_listing(spark, data_dir)
+    records = landing.located_records(files, lines).persist()
+    typed = landing.typed_located(records, claim_schema())
     listed = files.select(F.col("batch_id").cast("bigint").alias("batch_id")).distinct()
     columns = typed.columns
-    (typed.unionByName(listed, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(target))
+    try:
+        (typed.unionByName(listed, allowMissingColumns=True).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(target))
+    finally:
+        records.unpersist()
     written = spark.read.schema(typed.schema).parquet(target).filter(F.col("file_id").isNotNull())
     return written.join(listed, "batch_id", "left_semi").select(*columns)
 
@@ -165,9 +170,10 @@ def landed_batch_report(spark: SparkSession, data_dir: str, output: str | None =
                                        resolve_roles(typed.schema).critical)
     stats = profile.summary_stats(cleaned, group="batch_id").withColumnRenamed("group_value", "batch_id")
     names = [f.name for f in profile.summarised_fields(cleaned) if f.name != "batch_id"]
-    without_rows = files.select("batch_id").distinct().join(stats, "batch_id", "left_anti").select(
-        "batch_id", F.explode(F.array(*map(F.lit, names))).alias("column_name"), F.lit(0).cast("bigint").alias("count"))
-    stats = stats.unionByName(without_rows, allowMissingColumns=True)
+    columns = stats.columns
+    every = files.select("batch_id").distinct().select(
+        "batch_id", F.explode(F.array(*map(F.lit, names))).alias("column_name"))
+    stats = every.join(stats, ["batch_id", "column_name"], "left").fillna(0, "count").select(*columns)
     (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").options(**LOSSLESS_WRITE).csv(target))
     return report

@@ -15,11 +15,9 @@ from pyspark.sql import types as T
 from claimlens.sources.extracts import (
     CSV_FORMAT,
     DEFAULT_CHUNK_LINES,
-    csv_lines,
-    file_headers,
-    file_records,
+    headers,
     line_text,
-    pad_fields,
+    records_of,
 )
 from claimlens.workspace import overlaps
 
@@ -144,7 +142,8 @@ def typed_records(records: DataFrame, heads: DataFrame, schema: T.StructType) ->
 
     ``records`` has a ``fields`` array per record and ``heads`` one header per
     file. Each target column takes the field under the header name equal to
-    its own; a column missing from the header is null.
+    its own; a column missing from the header or the record is null, and
+    fields beyond the header are not looked at.
     """
     positioned = records.join(header_positions(heads, schema), "file_id")
     cols = []
@@ -156,21 +155,17 @@ def typed_records(records: DataFrame, heads: DataFrame, schema: T.StructType) ->
     return positioned.select(*keep, *cols)
 
 
-def load_located(files: DataFrame, lines: DataFrame, schema: T.StructType,
-                 chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Each batch's located file as a typed table: batch_id, file_id, record_number, schema columns."""
-    located = locate_sources(files, lines).filter(F.col("file_id").isNotNull())
-    chosen_files = files.join(located.select("file_id"), "file_id", "left_semi")
-    records = file_records(chosen_files, lines, chunk_lines)
-    heads = file_headers(chosen_files, lines)
-    data = (records.filter(F.col("record_index") >= 2)
-            .join(heads.select("file_id", "width"), "file_id")
-            .join(located.select("file_id", "batch_id"), "file_id"))
-    shaped = data.select(
-        "batch_id", "file_id",
-        (F.col("record_index") - 1).cast("bigint").alias("record_number"),
-        pad_fields(F.col("fields"), F.col("width")).alias("fields"))
-    return typed_records(shaped, heads, schema)
+def located_records(files: DataFrame, lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """The rebuilt records, headers included, of each batch's located file, with its ``batch_id``."""
+    located = locate_sources(files, lines).filter(F.col("file_id").isNotNull()).select("file_id", "batch_id")
+    return records_of(lines.join(located, "file_id", "left_semi"), chunk_lines).join(located, "file_id")
+
+
+def typed_located(records: DataFrame, schema: T.StructType) -> DataFrame:
+    """The data records among ``located_records``, typed: batch_id, file_id, record_number, schema columns."""
+    data = records.filter(F.col("record_index") >= 2).select(
+        "batch_id", "file_id", (F.col("record_index") - 1).cast("bigint").alias("record_number"), "fields")
+    return typed_records(data, headers(records), schema)
 
 
 def local_extracts(files: DataFrame) -> DataFrame:

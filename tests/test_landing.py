@@ -196,7 +196,7 @@ def test_batch_without_a_qualifying_file(spark, scratch):
     reasons = {r.file_id: r.reason for r in landing.source_candidates(files, lines).collect()}
     assert reasons[10] == "not a candidate name or location"
     assert reasons[11] == "no data record after the header"
-    typed = landing.load_located(files, lines, claim_schema())
+    typed = landing.typed_located(landing.located_records(files, lines), claim_schema())
     report = {r.batch_id: r for r in landed.batch_report(files, typed).collect()}
     assert (report[1].rows_loaded, report[2].rows_loaded, report[2].fraud_positive) == (0, 1, 0)
     failures = landed.empty_batches(landed.batch_report(files, typed)).collect()
