@@ -1,4 +1,11 @@
-"""Public licence texts and the one-line notices that stand for a licence."""
+"""Public licence texts and the one-line notices that stand for a licence.
+
+Longer texts are the files of ``licence_files``, named by licence; what follows
+an underscore tells wordings of one licence apart.
+"""
+
+import re
+from importlib.resources import files
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
@@ -37,6 +44,29 @@ required.
 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
 3. This notice may not be removed or altered from any source distribution."""
 
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+_FSF_ADDRESS = r"51 Franklin St(reet)?,\s+Fifth\s+Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA"
+_FORMER_FSF_ADDRESS = "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA"
+
+
+def _editions(text: str) -> set[str]:
+    """``text`` as it circulates: with the publisher's former address, without the appendix, one line a paragraph.
+
+    A copyright line is left out of comparisons, so what shares its line matters.
+    """
+    found = {text, re.sub(_FSF_ADDRESS, _FORMER_FSF_ADDRESS, text)}
+    found |= {t[:t.index(_TERMS_END) + len(_TERMS_END)] for t in found if _TERMS_END in t}
+    return found | {re.sub(r"(?<=\S)[ \t]*\n[ \t]*(?=\S)", " ", t) for t in found}
+
+
+def _published() -> list[tuple[str, str]]:
+    """Licence and text of every edition of the texts in ``licence_files``."""
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in (files(__package__) / "licence_files").iterdir()}
+    texts |= {f"{name}_titled": f"{name.replace('-', ' ', 1)} License\n\n{texts[name]}"
+              for name in ("BSD-2-Clause", "BSD-3-Clause")}
+    return [(name.split("_")[0], edition) for name in sorted(texts) for edition in sorted(_editions(texts[name]))]
+
+
 KNOWN_TEXTS = (
     ("MIT", _MIT),
     ("MIT", "MIT License\n\n" + _MIT),
@@ -56,4 +86,5 @@ KNOWN_TEXTS = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC0-1.0", "SPDX-License-Identifier: CC0-1.0"),
+    *_published(),
 )

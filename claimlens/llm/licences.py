@@ -28,9 +28,13 @@ EQUIVALENT = {
 }
 
 
+#: How a copyright line begins. "(c)" soon after "(b)" is an item of a list instead.
+COPYRIGHT = r"copyright\s*(\(c\)|©|\d|<|\[)|©|\(c\)(?<!\(b\)[^\x00]{0,1000})|all rights reserved"
+
+
 def canonical(text: Column) -> Column:
     """Lower case, without copyright lines, in one spelling, only letters and digits; lines stay apart."""
-    text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n©]*(copyright\s*(\(c\)|©|\d|<|\[)|©|\(c\)|all rights reserved)[^\n]*$", "")
+    text = F.regexp_replace(F.lower(text), rf"(?m)^[^\p{{L}}\p{{N}}\n©]*({COPYRIGHT})[^\n]*$", "")
     for spelling, usual in EQUIVALENT.items():
         text = F.regexp_replace(text, rf"\b{spelling}(?=s?\b|$)" if spelling[-1].isalpha() else spelling, usual)
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
@@ -54,9 +58,10 @@ def scan_licences(documents: DataFrame, known: DataFrame) -> DataFrame:
     """
     digests = known.select("licence_id", digest(canonical(F.col("text"))).alias("text_digest")).where(
         "text_digest is not null").groupBy("text_digest").agg(F.min("licence_id").alias("licence_id"))
-    entries = [F.lit(value) for row in digests.collect() for value in (row["text_digest"], row["licence_id"])]
-    named = F.create_map(*entries).cast("map<string,string>")
-    notices = F.array_compact(F.transform("lines", lambda line: F.when(line.isNotNull(), F.try_element_at(named, line))))
+    entries = [tuple(row) for row in digests.collect()]
+    named = F.create_map(*(F.lit(value) for entry in entries for value in entry)).cast("map<string,string>")
+    notices = F.transform(F.filter("lines", lambda line: line.isin([text_digest for text_digest, _ in entries])),
+                          lambda line: F.try_element_at(named, line))
     return (
         documents.select("doc_id", canonical(F.col("text")).alias("canonical"))
         .select("doc_id", digest(F.col("canonical")).alias("text_digest"),

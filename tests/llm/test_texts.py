@@ -3,10 +3,13 @@
 import base64
 import hashlib
 import random
+import textwrap
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from claimlens.llm import licences
 from claimlens.llm.archives import convert_arc, read_arc, read_warc
 from claimlens.llm.licence_texts import KNOWN_TEXTS
 from claimlens.llm.licences import known_licences, scan_licences
@@ -82,6 +85,23 @@ def test_licences_in_other_spelling(spark):
     assert len(nothing) == len(rows) and not any(r.licence_id or r.notices for r in nothing)
 
 
+def test_whole_licence_texts(spark):
+    """Each published text, also with lines broken elsewhere, names its licence."""
+    folder = Path(licences.__file__).with_name("licence_files")
+    texts = {f.stem: f.read_text() for f in folder.iterdir()}
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause",
+            "CC0-1.0"} <= texts.keys()
+    rows = [(name.split("_")[0], text) for name, text in texts.items()]
+    rows += [(name, "\n\n".join(textwrap.fill(p, 100) for p in texts[name].split("\n\n")))
+             for name in ("Apache-2.0", "MPL-1.1", "MPL-2.0")]
+    rows += [("Apache-2.0", texts["Apache-2.0"].split("APPENDIX")[0]), (None, texts["GPL-3.0"][:20_000]),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Someone\n\n" + texts["BSD-3-Clause"]),
+             ("MIT", "(c) Someone\n\n" + KNOWN_TEXTS[0][1])]
+    documents = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id bigint, text string")
+    found = {r.doc_id: r.licence_id for r in scan_licences(documents, known_licences(spark)).collect()}
+    assert [(rows[i][0], found[i]) for i in found if found[i] != rows[i][0]] == []
+
+
 def test_sketches_estimate_containment(spark):
     words = [f"w{i}" for i in range(8000)]
     rows = [(1, " ".join(words)), (2, "  ".join(words[:2000])), (3, " ".join(words[:4000] + words[:4000][::-1])),
@@ -111,7 +131,6 @@ def arc(version, records):
 
 def test_archives_round_trip(spark, scratch):
     import gzip
-    from pathlib import Path
 
     http = b"HTTP/1.1 200 OK\r\nA: b\r\n\r\n"
     tricky = b"\n\nhttp://x/ 1.2.3.4 20010101000000 text/html 5\nWARC/1.0\r\n\r\n\r\n\xff\x00"
