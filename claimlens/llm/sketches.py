@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SHINGLE = 5
-FRACTION = 1 / 8
+#: Half of all hashes: texts of a few dozen words keep enough of them to compare.
+FRACTION = 1 / 2
 
 
 def add_sketch(df: DataFrame, text: str, name: str, shingle: int = SHINGLE, fraction: float = FRACTION) -> DataFrame:

@@ -117,6 +117,15 @@ def test_sketches_estimate_containment(spark):
         "doc_id = 1").select(F.size("sketch")).first()[0]
 
 
+def test_sketches_of_short_texts(spark):
+    """Texts of 30 words whose last quarter differs still show what they share."""
+    rng = random.Random(5)
+    words = [[f"w{rng.randrange(10 ** 6)}" for _ in range(38)] for _ in range(300)]
+    pairs = spark.createDataFrame([(" ".join(w[:30]), " ".join(w[:22] + w[30:])) for w in words], "a string, b string")
+    found = [r[0] for r in add_sketch(add_sketch(pairs, "a", "x"), "b", "y").select(containment("x", "y")).collect()]
+    assert min(found) > 0 and sum(abs(c - 18 / 26) for c in found) / len(found) < 0.12
+
+
 def arc(version, records):
     """An ARC file made up for the test."""
     fields = ["URL IP-address Archive-date Content-type Archive-length",
