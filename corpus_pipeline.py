@@ -8,6 +8,7 @@ All but the last return documents with their columns unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.llm.byte_bpe import tokenizer_file
 from claimlens.llm.packing import pack
@@ -17,6 +18,8 @@ from claimlens.llm.storage import written
 from claimlens.llm.toxicity import learn_toxicity, toxicity_score
 from claimlens.tables import load_table
 
+ROW = "near_duplicates__row"
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents whose quality score is under 0.5."""
@@ -29,12 +32,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep of each group of near-duplicates the document with the smallest id.
+    """Keep of each group of near-duplicates one row, of the smallest id.
 
-    Rows with a null id are kept: nothing tells which of them to drop.
+    Rows are told apart by a number of their own, so repeated rows count as
+    copies, and an unlike text stays though a copy shares its id. Rows with a
+    null id are kept: nothing tells which of them to drop.
     """
-    copies = written(near_duplicates(docs).where("doc_id != component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+    marked = rows.select(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", ROW)).alias("doc_id"), "text")
+    copies = written(near_duplicates(marked).where("doc_id != component_id").select(f"doc_id.{ROW}"), "copies")
+    return rows.join(copies, ROW, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -62,6 +62,15 @@ def test_one_of_each_group_of_copies_stays(spark, tables):
     assert ids[4000] == 1 and ids[4001] == 0 and ids[None] == 2
 
 
+def test_repeated_ids(spark):
+    rng = random.Random(3)
+    a, b, c = prose(rng), prose(rng), prose(rng)
+    rows = [(1, a), (1, a), (2, a), (2, b), (3, c), (3, c), (3, b), (None, a)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    assert Counter(map(tuple, found.collect())) == Counter([(1, a), (2, b), (3, c), (None, a)])
+
+
 def test_all_stages_together(spark, tables):
     pieces = corpus_pipeline.run(spark, tables).collect()
     ids = {p.doc_id for p in pieces}
