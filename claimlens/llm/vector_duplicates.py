@@ -20,7 +20,7 @@ from claimlens.llm.components import connected_components
 from claimlens.llm.storage import written
 from claimlens.tables import load_table
 
-ENTRY = "id bigint, copies bigint, vector binary, home int, visits array<int>"
+ENTRY = "length int, id bigint, copies bigint, vector binary, home int, visits array<int>"
 
 
 @dataclass(frozen=True)
@@ -138,8 +138,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, target_r
     smallest id that links reach, and ``kept`` marks the row that has it. Equal
     vectors are searched once and count as many links as there are rows. Null
     and zero vectors, and those with null or non-finite components, link with
-    nothing; vectors of another length than most link with their copies only.
-    The codebooks are fitted on at most 40 vectors a code (20,000 at least);
+    nothing. Vectors of each length are searched among themselves. The
+    codebooks are fitted on at most 40 vectors a code (20,000 at least);
     ``target_recall`` holds for a search from one side, and a link is found
     from either. Other columns of ``vectors`` are ignored.
     """
@@ -149,37 +149,43 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, target_r
              & F.exists("embedding", lambda x: x != 0))
     nodes = written(rows.where(sound & F.col("vec_id").isNotNull()).groupBy("embedding").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors")
-    lengths = nodes.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    if lengths is None:
-        return rows.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    usual = nodes.where(F.size("embedding") == lengths["length"])
-    codes = int(np.clip(np.ceil(np.sqrt(lengths["count"] / cell_size)), 1, 4096))
-    sample = usual.orderBy(F.xxhash64("id"), "id").limit(max(20_000, 40 * codes)).select("embedding").toPandas()
-    index = spark.sparkContext.broadcast(fit_index(_unit(sample["embedding"]), codes, min_cosine, target_recall))
+    length = F.size("embedding")
+    indexes = {}
+    for size, count in nodes.groupBy(length).count().collect():
+        codes = int(np.clip(np.ceil(np.sqrt(count / cell_size)), 1, 4096))
+        if codes == 1:  # all in one cell
+            half = max(1, size // 2)
+            indexes[size] = MultiIndex(np.zeros((1, half)), np.zeros((1, size - half)), 1)
+            continue
+        sample = nodes.where(length == size).orderBy(F.xxhash64("id"), "id").limit(
+            max(20_000, 40 * codes)).select("embedding").toPandas()
+        indexes[size] = fit_index(_unit(sample["embedding"]), codes, min_cosine, target_recall)
+    index = spark.sparkContext.broadcast(indexes)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            unit = _unit(batch["embedding"])
-            cells = index.value.nearest_cells(unit)
-            yield pd.DataFrame({"id": batch["id"], "copies": batch["copies"], "vector": [v.tobytes() for v in unit],
-                                "home": cells[:, 0], "visits": list(cells)})
+            for size, part in batch.groupby(batch["embedding"].map(len)):
+                unit = _unit(part["embedding"])
+                cells = index.value[size].nearest_cells(unit)
+                yield pd.DataFrame({"length": size, "id": part["id"], "copies": part["copies"],
+                                    "vector": [v.tobytes() for v in unit], "home": cells[:, 0], "visits": list(cells)})
 
-    placed = written(usual.mapInPandas(place, ENTRY), "vector-cells")
+    placed = written(nodes.mapInPandas(place, ENTRY), "vector-cells")
     members = placed.withColumn("cell", F.col("home")).withColumn("visitor", F.lit(False))
     visitors = placed.withColumn("cell", F.explode("visits")).withColumn("visitor", F.lit(True))
-    parts = written(members.select("cell", "visitor").union(visitors.select("cell", "visitor")).groupBy("cell").agg(
+    parts = written(members.select("length", "cell", "visitor").union(
+        visitors.select("length", "cell", "visitor")).groupBy("length", "cell").agg(
         F.ceil(F.count_if(~F.col("visitor")) / block_size).alias("member_parts"),
         F.ceil(F.count_if("visitor") / block_size).alias("visitor_parts")).where("member_parts > 0"), "cell-parts")
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         """Each row in one part of its own side, beside every part of the other."""
-        return side.join(parts, "cell").withColumn(
+        return side.join(parts, ["length", "cell"]).withColumn(
             f"{own}_part", F.pmod(F.xxhash64("id"), F.col(f"{own}_parts"))).withColumn(
             f"{other}_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{other}_parts") - 1)))
 
     blocks = dealt(members, "member", "visitor").unionByName(dealt(visitors, "visitor", "member"))
-    found = written(blocks.groupBy("cell", "member_part", "visitor_part").applyInPandas(
+    found = written(blocks.groupBy("length", "cell", "member_part", "visitor_part").applyInPandas(
         _compare(min_cosine), "id bigint, links bigint, other bigint"), "vector-links")
     components = connected_components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     linked = written(

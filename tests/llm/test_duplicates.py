@@ -102,3 +102,15 @@ def test_vectors_against_all_pairs(spark):
     assert found[5006].component_id == 5005
     assert near_duplicate_vectors(table.limit(0)).collect() == []
     assert near_duplicate_vectors(table.where("vec_id = 5001")).collect()[0].kept
+
+
+def test_vectors_of_several_lengths(spark):
+    rng = np.random.default_rng(6)
+    long = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(60, 16)))]
+    base = rng.normal(size=(40, 8))
+    short = [(100 + i, v.tolist()) for i, v in enumerate(np.concatenate([base, base * 2]))]
+    few = [(200, [1.0, 2.0]), (201, [2.0, 4.0]), (202, [3.0]), (203, [5.0]), (204, [-1.0])]
+    table = spark.createDataFrame(long + short + few, "vec_id bigint, embedding array<float>")
+    found = {r.vec_id: r for r in near_duplicate_vectors(table, cell_size=16).collect()}
+    assert all(found[140 + i].component_id == found[100 + i].component_id for i in range(40))
+    assert [found[i].component_id for i in range(200, 205)] == [200, 200, 202, 202, 204]
