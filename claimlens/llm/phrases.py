@@ -27,7 +27,7 @@ DEPTH = 4
 #: One dot stands for every mark that ends a piece; words hold none of these marks.
 BREAK = b"."
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9)
-CHUNK_WORDS = 1 << 22
+CHUNK_WORDS = 1 << 21
 SLICE_BYTES = 1 << 22
 SALTS = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -93,8 +93,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
             for lang, found in texts.items():
                 open_.setdefault(lang, Chunk(lang)).add(found)
             if sum(chunk.size for chunk in open_.values()) > CHUNK_WORDS:
-                yield from open_.values()
-                open_ = {}
+                while open_:
+                    yield open_.popitem()[1]
     yield from open_.values()
 
 
