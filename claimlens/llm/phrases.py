@@ -27,7 +27,7 @@ DEPTH = 4
 #: One dot stands for every mark that ends a piece; words hold none of these marks.
 BREAK = b"."
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + BREAK * 9)
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 20
 SLICE_BYTES = 1 << 22
 SALTS = 8
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -216,7 +216,7 @@ def _cuts(phrases: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def collocations(documents: DataFrame, min_count: int = 30, absorbed_percent: int = 80, top: int = 2000,
-                 budget: int = 1 << 21) -> DataFrame:
+                 budget: int = 1 << 20) -> DataFrame:
     """The ``top`` phrases of each language whose words belong together.
 
     ``lang, rank, phrase, a, l, r, n, score``: ``a`` counts the phrase, ``l``
