@@ -3,8 +3,8 @@
 One edit leaves at least one of two disjoint letter pairs of a word whole. So
 each word names two such pairs, its pivots, among its rarest, and is looked up
 by them among the rarest pairs of all other words. Where a pivot survives, the
-edit lies on one side of it and the other side is equal, with the pivot in the
-same place counted from there. Words that share a pivot and a side are compared.
+edit lies on one side of it: all else is equal, with the pivot in the same place
+counted from its near end. Words that share a pivot and such parts are compared.
 """
 
 from __future__ import annotations
@@ -80,6 +80,26 @@ def pivotal_pairs(word: str, ranks: np.ndarray) -> tuple[int, list[int], list[in
     return last, rare, pivots
 
 
+def _whole_parts(places: str, length: Column) -> Column:
+    """Hashes of what one edit leaves whole of a ``word``, for each letter pair that survives it.
+
+    ``length`` is that of the word which is cut in halves; of a word that is
+    compared with it, the same parts are taken. The edit lies right or left of
+    the pair, and in one of the halves: up to the pair or the middle, from the
+    pair or the middle on, or on both sides of what lies between them, all is equal.
+    """
+    half, own = F.floor(length / 2).cast("int"), F.length("word")
+
+    def part(first: Column, last: Column) -> Column:
+        return F.xxhash64(F.substring("word", F.lit(1), first), F.substring("word", own - last + 1, last))
+
+    return F.flatten(F.transform(places, lambda place: F.array(
+        part(F.greatest(place + 2, half), F.lit(0)),
+        part(F.lit(0), F.greatest(own - place, length - half)),
+        F.when(place + 2 < half, part(place + 2, length - half)),
+        F.when(place + length - own > half, part(half, own - place)))))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``a, b``, both ways round, for all distinct ``word`` s of four letters or more that are one edit apart."""
     ranks = pair_ranks(words)
@@ -90,14 +110,12 @@ def near_words(words: DataFrame) -> DataFrame:
 
     found = written(words.select("word", pairs("word").alias("pairs")).select("word", "pairs.*"), "letter-pairs")
 
-    def sides(places: str) -> Column:
-        return F.explode(F.flatten(F.transform(places, lambda place: F.array(
-            F.concat(F.lit("<"), F.substring("word", F.lit(1), place + 2)),
-            F.concat(F.lit(">"), F.substring("word", place + 1, F.length("word")))))))
-
-    pivots = found.select(F.col("word").alias("a"), F.col("last").alias("a_last"), sides("pivots").alias("side"))
-    others = found.select(F.col("word").alias("b"), F.col("last").alias("b_last"), sides("rare").alias("side"))
-    near = pivots.join(others, "side").where(
+    length = F.length("word")
+    pivots = found.select(F.col("word").alias("a"), F.col("last").alias("a_last"),
+                          F.explode(F.array_compact(_whole_parts("pivots", length))).alias("parts"))
+    others = found.select(F.col("word").alias("b"), F.col("last").alias("b_last"), F.explode(F.array_distinct(F.array_compact(
+        F.concat(*(_whole_parts("rare", length + change) for change in (-1, 0, 1)))))).alias("parts"))
+    near = pivots.join(others, "parts").where(
         (F.col("a_last") <= F.col("b_last")) & (F.col("a") != F.col("b")) & (F.levenshtein("a", "b", 1) == 1))
     pair = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return pair.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias(
