@@ -105,16 +105,19 @@ def word_counts(texts: DataFrame) -> DataFrame:
         for chunk in _chunks(batches):
             words, counts = chunk.words()[1:], chunk.word_counts()[1:]
             yield pa.RecordBatch.from_pydict({
-                "lang": [chunk.lang] * len(words), "phrase": pa.array(words, pa.binary()).cast(pa.string()), "n": counts})
+                "lang": pa.array([chunk.lang] * len(words), pa.string()), "phrase": pa.array(words, pa.binary()).cast(pa.string()), "n": counts})
 
     return texts.mapInArrow(counted, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(
         F.sum("n").alias("n"))
 
 
-def large_branches(texts: DataFrame, words: DataFrame, budget: int) -> list[np.ndarray]:
-    """By number of common words, the keys of the branches with more than ``budget`` suffixes.
+def large_branches(texts: DataFrame, words: DataFrame, total: int, budget: int) -> list[np.ndarray]:
+    """By number of common words, the keys of all branches with more than ``budget`` of the ``total`` suffixes.
 
-    The driver gets at most one key per ``budget`` words of the corpus and length.
+    A branch is counted where its share is at least half of that limit, which
+    misses at most half of it. The driver gets at most two keys per ``budget``
+    words of the corpus and length. Smaller branches may be among them; that
+    splits them further and changes no result.
     """
     frequent = words.where(F.col("n") > budget).select("lang", "phrase").toPandas()
     large = np.array([xxhash.xxh64_intdigest(lang) ^ xxhash.xxh64_intdigest(word)
@@ -132,10 +135,11 @@ def large_branches(texts: DataFrame, words: DataFrame, budget: int) -> list[np.n
                 deep = depths > len(split)
                 found, branch = np.unique(keys[deep], return_inverse=True)
                 totals = np.bincount(branch, counts[deep], len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": totals})
+                many = totals >= counts.sum() * budget / (2 * total)
+                yield pa.RecordBatch.from_pydict({"key": found[many].view(np.int64), "n": totals[many]})
 
         sums = texts.mapInArrow(counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-        large = sums.where(F.col("n") > budget).select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64)
+        large = sums.where(F.col("n") > budget / 2).select("key").toPandas()["key"].to_numpy(np.int64).view(np.uint64)
     return split
 
 
@@ -170,8 +174,8 @@ def _subtree(min_count: int):
 
 def phrase_counts(texts: DataFrame, words: DataFrame, min_count: int, budget: int) -> DataFrame:
     """``lang, phrase, n`` of the phrases of 2 to ``DEPTH`` words that occur ``min_count`` times or more."""
-    split = large_branches(texts, words, budget // 4)
     total = words.agg(F.sum("n")).first()[0] or 0
+    split = large_branches(texts, words, total, budget // 4)
     groups = np.uint64(1 + 2 * total // budget)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
