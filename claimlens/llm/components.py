@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from claimlens.llm.storage import written
 
+SPREAD = 64
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``links`` (columns ``a``, ``b``).
@@ -25,10 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
             edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        large = both.where("v > u").join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
-        least = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = large.join(least, "hi").select(
+        large = _with_least(both, "u", "v").where("v > u").select(F.col("v").alias("hi"), F.least("u", "m").alias("lo"))
+        small = _with_least(large, "hi", "lo").select(
             F.explode(F.array(F.struct("hi", F.col("m").alias("lo")),
                               F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo")))).alias("e"))
         edges = written(small.select("e.hi", "e.lo").where("hi != lo").distinct(), "links")
@@ -39,6 +39,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges.select("lo", "lo").distinct())
 
 
+def _with_least(links: DataFrame, node: str, other: str) -> DataFrame:
+    """``links`` with the smallest ``other`` of each ``node`` as ``m``.
+
+    The links of a node are dealt to ``SPREAD`` parts, each of which learns the
+    smallest of all, so the links of a much-linked node never meet in one task.
+    """
+    dealt = links.withColumn("part", F.pmod(F.xxhash64(other), F.lit(SPREAD)))
+    parts = dealt.groupBy(node, "part").agg(F.min(other).alias("m"))
+    least = parts.groupBy(node).agg(F.min("m").alias("m"))
+    return dealt.join(parts.drop("m").join(least, node), [node, "part"])
+
+
 def _state(edges: DataFrame) -> tuple:
     """Count and order-free checksum of the edges: equal when nothing changed."""
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first())
