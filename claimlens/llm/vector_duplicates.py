@@ -9,6 +9,7 @@ target recall is reached. All found candidates are compared exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from dataclasses import dataclass
 
 import numpy as np
@@ -96,6 +97,18 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1)[:, None]
 
 
+def _stored_vector(data: bytes, length: int) -> np.ndarray:
+    return np.frombuffer(data, "<f4" if len(data) == 4 * length else "<f8")
+
+
+def _stored(vectors: pd.Series) -> list[bytes]:
+    """The vectors' bytes, of half the length if none loses a digit by it."""
+    x = np.stack([np.asarray(v, dtype="<f8") for v in vectors])
+    with np.errstate(over="ignore"):
+        short = x.astype("<f4")
+    return [v.tobytes() for v in (short if (short == x).all() else x)]
+
+
 def _compare(min_cosine: float):
     """Links within a block: visitors of a cell against the vectors that live in it."""
 
@@ -103,8 +116,7 @@ def _compare(min_cosine: float):
         visitors, members = block[block["visitor"]], block[~block["visitor"]]
         if visitors.empty or members.empty:
             return pd.DataFrame({"id": [], "links": [], "other": []}).astype("int64")
-        x, y = (np.frombuffer(b"".join(side["vector"]), np.float64).reshape(len(side), -1)
-                for side in (visitors, members))
+        x, y = (_unit(side["vector"].map(partial(_stored_vector, length=side["length"].iloc[0]))) for side in (visitors, members))
         ids, home = visitors["id"].to_numpy(), visitors["home"].to_numpy()
         own, back = members["id"].to_numpy(), np.stack(members["visits"])
         near = x @ y.T >= min_cosine
@@ -168,11 +180,12 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.9, target_r
                 unit = _unit(part["embedding"])
                 cells = index.value[size].nearest_cells(unit)
                 yield pd.DataFrame({"length": size, "id": part["id"], "copies": part["copies"],
-                                    "vector": [v.tobytes() for v in unit], "home": cells[:, 0], "visits": list(cells)})
+                                    "vector": _stored(part["embedding"]), "home": cells[:, 0], "visits": list(cells)})
 
     placed = written(nodes.mapInPandas(place, ENTRY), "vector-cells")
     members = placed.withColumn("cell", F.col("home")).withColumn("visitor", F.lit(False))
-    visitors = placed.withColumn("cell", F.explode("visits")).withColumn("visitor", F.lit(True))
+    visitors = placed.withColumn("cell", F.explode("visits")).withColumn("visitor", F.lit(True)).withColumn(
+        "visits", F.lit(None).cast("array<int>"))  # only members are asked where they go
     parts = written(members.select("length", "cell", "visitor").union(
         visitors.select("length", "cell", "visitor")).groupBy("length", "cell").agg(
         F.ceil(F.count_if(~F.col("visitor")) / block_size).alias("member_parts"),
