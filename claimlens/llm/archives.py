@@ -30,10 +30,10 @@ BATCH_BYTES = 8 << 20
 
 
 class LineStream:
-    """Lines and exact byte counts from the lines of a file."""
+    """Lines and exact byte counts from the lines of the file ``name``."""
 
-    def __init__(self, lines: Iterator[bytes]):
-        self.lines, self.rest = lines, b""
+    def __init__(self, lines: Iterator[bytes], name: str = ""):
+        self.lines, self.name, self.rest = lines, name, b""
 
     def line(self) -> bytes | None:
         """The next line without its line feed; None at the end."""
@@ -75,7 +75,7 @@ def arc_records(stream: LineStream) -> Iterator[dict]:
     The version block at the start names the fields of all later headers;
     content types may hold spaces, so fields after them are counted from the end.
     """
-    fields = None
+    fields, number = None, 0
     while (line := stream.line()) is not None:
         if not line.strip():
             continue
@@ -90,7 +90,7 @@ def arc_records(stream: LineStream) -> Iterator[dict]:
         known = dict(zip(fields, [*values[:at], " ".join(values[at:at + extra + 1]), *values[at + extra + 1:]]))
         header, payload = split_http(block)
         digest = sha1_base32(payload)
-        name = f"{known['URL']} {known['Archive-date']} {digest}"
+        name, number = f"{known['URL']} {known['Archive-date']} {digest} {number} {stream.name}", number + 1
         yield {"target_uri": known["URL"], "ip": known["IP-address"], "date": known["Archive-date"],
                "content_type": known["Content-type"], "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}",
                "http_header": header, "payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
@@ -139,7 +139,7 @@ def _read(spark: SparkSession, path: str, parse: Callable[[LineStream], Iterator
         while ahead:
             if not ahead[1]:
                 raise ValueError(f"{ahead[0]} was split between tasks; compress it with gzip")
-            for record in parse(LineStream(lines(ahead[0]))):
+            for record in parse(LineStream(lines(ahead[0]), ahead[0])):
                 found.append(record)
                 size += len(record["payload"])
                 if size > BATCH_BYTES:
@@ -173,8 +173,9 @@ def convert_arc(spark: SparkSession, source: str, target: str, first_by: Column
 
     Of records with equal payloads of at least ``revisit_bytes`` bytes, the
     smallest by ``first_by`` (default: date, then address) keeps its payload;
-    the others become revisits that refer to it. Record ids derive from
-    address, date and digest, so a repeated run writes the same ones.
+    the others become revisits that refer to it, repeated captures of one
+    address and date included. Record ids derive from these and the record's
+    place in its file, so a repeated run writes the same ones.
     """
     order = F.struct("date", "target_uri") if first_by is None else first_by
     records = read_arc(spark, source).withColumn("order", F.struct(order.alias("first_by"), "record_id"))

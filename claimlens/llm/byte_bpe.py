@@ -6,7 +6,9 @@ import json
 import os
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
+from tokenizers import Tokenizer
 
 #: How byte-level BPE splits a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -42,3 +44,23 @@ def byte_encoder(definition: str) -> tiktoken.Encoding:
     special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
     ranks = {bytes(to_byte[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+
+@lru_cache(maxsize=2)
+def _library_tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_ids(definition: str, text: str | None) -> np.ndarray:
+    """The ids of a text, null being empty.
+
+    The fast encoder gives up on white space of about a million characters;
+    such texts are left to the tokenizers library.
+    """
+    try:
+        return byte_encoder(definition).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:
+        return np.array(_library_tokenizer(definition).encode(text, add_special_tokens=False).ids, np.uint32)

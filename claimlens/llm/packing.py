@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.byte_bpe import byte_encoder, tokenizer_file
+from claimlens.llm.byte_bpe import token_ids, tokenizer_file
 from claimlens.llm.storage import written
 from claimlens.tables import load_table
 
@@ -28,9 +28,9 @@ def token_pieces(documents: DataFrame, definition: str, end_id: int, capacity: i
 
     @F.pandas_udf("doc_tokens bigint, checksums array<bigint>")
     def cut(texts: pd.Series) -> pd.DataFrame:
-        encoder, totals, checksums = byte_encoder(shared.value), [], []
+        totals, checksums = [], []
         for text in texts:
-            ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+            ids = np.append(token_ids(shared.value, text), end_id).astype("<u4")
             totals.append(len(ids))
             checksums.append([zlib.crc32(ids[i:i + capacity].tobytes()) for i in range(0, len(ids), capacity)])
         return pd.DataFrame({"doc_tokens": pd.Series(totals, dtype="int64"),
@@ -117,12 +117,14 @@ def pack(documents: DataFrame, definition: str, end_id: int = 0, capacity: int =
     Returns a row per piece: ``doc_id, start, length, ids_crc32, doc_tokens,
     sequence_id, offset``. A document with a null or empty text is its
     ``end_id`` alone. Lengths are classed by ``unit`` tokens, rounded up, which
-    keeps the program small. Other columns of ``documents`` are ignored.
+    keeps the program small; a piece that nearly fills a sequence has one to
+    itself. Other columns of ``documents`` are ignored.
     """
+    unit = min(unit, capacity)
     spark = documents.sparkSession
     classed = written(
         token_pieces(documents, definition, end_id, capacity)
-        .withColumn("size", F.ceil(F.col("length") / unit).cast("int"))
+        .withColumn("size", F.least(F.ceil(F.col("length") / unit), F.lit(capacity // unit)).cast("int"))
         .withColumn("block", F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(RANK_BLOCKS)).cast("int")),
         "pieces")
     counts = written(classed.groupBy("size", "block").agg(F.count("*").alias("n")), "piece-counts")

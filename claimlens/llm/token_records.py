@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.byte_bpe import byte_encoder, tokenizer_file
+from claimlens.llm.byte_bpe import byte_encoder, token_ids, tokenizer_file
 from claimlens.llm.checksums import crc32c, masked
 from claimlens.llm.storage import fresh_folder, open_folder
 from claimlens.tables import load_table
@@ -51,8 +51,8 @@ def write_token_records(documents: DataFrame, definition: str, folder: str, end_
     shared = spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, files = byte_encoder(shared.value), open_folder(f"{folder}/records")
-        width = 2 if max(encoder.n_vocab - 1, end_id) < 1 << 16 else 4
+        files = open_folder(f"{folder}/records")
+        width = 2 if max(byte_encoder(shared.value).n_vocab - 1, end_id) < 1 << 16 else 4
         part = TaskContext.get().partitionId()
         name = f"part-{part:06d}-{uuid.uuid4().hex}.tfrecord"
         first = next(batches, None)
@@ -64,7 +64,7 @@ def write_token_records(documents: DataFrame, definition: str, folder: str, end_
             while first is not None:
                 for start in range(0, first.num_rows, SLICE_ROWS):
                     rows = first.slice(start, SLICE_ROWS)
-                    ids = [np.append(encoder.encode_to_numpy(text or "", allowed_special="all"), end_id)
+                    ids = [np.append(token_ids(shared.value, text), end_id)
                            for text in rows.column("text").to_pylist()]
                     counts = np.fromiter(map(len, ids), np.int64, len(ids))
                     records = framed([x.astype(f"<u{width}").tobytes() for x in ids])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 from tokenizers import Tokenizer
 
-from claimlens.llm.byte_bpe import byte_encoder, tokenizer_file
+from claimlens.llm.byte_bpe import byte_encoder, token_ids, tokenizer_file
 from claimlens.llm.checksums import crc32c
 from claimlens.llm.packing import cutting_patterns, pack
 from claimlens.llm.token_records import read_token_records, write_token_records
@@ -149,3 +149,20 @@ def test_damaged_records_are_refused(spark, scratch):
     file.write_bytes(data)
     with pytest.raises(Exception, match="damaged records"):
         read_token_records(index, scratch + "/r").collect()
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "\n" * 2_000_000 + "a"], ids=["spaces", "line breaks"])
+def test_long_white_space_has_the_ids_of_the_library(text):
+    definition = tokenizer_file("byte_bpe_50k.json")
+    expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert token_ids(definition, text).tolist() == expected
+
+
+def test_packs_to_a_capacity_that_is_no_multiple_of_the_unit(documents):
+    rows = pack(documents, tokenizer_file("byte_bpe_50k.json"), capacity=1020).collect()
+    filled = {}
+    for row in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
+        assert row.offset == filled.get(row.sequence_id, 0)
+        filled[row.sequence_id] = row.offset + row.length
+    assert max(filled.values()) == 1020
+    assert sum(filled.values()) == sum(r.doc_tokens for r in rows if r.start == 0)
