@@ -4,8 +4,12 @@
     spark-submit --py-files claimlens.zip claimlens/__main__.py report --data-dir DIR --output OUT
 
 ``report`` and ``member-report`` run the whole report and print its status
-table; ``report-csv`` does so for the first CSV location that holds claims; ``job NAME`` runs one job of ``claimlens.plans`` and either shows its
-rows or writes them as Parquet to ``--output``; ``ingest`` processes every
+table; ``report-csv`` does so for the first CSV location that holds claims;
+``job NAME`` runs one job of ``claimlens.plans`` and either shows its rows or
+writes them as Parquet to ``--output``, and with ``--batch`` ends with an error
+if that landing batch failed; ``query`` prints the result of any SQL over the
+cleaned claims; ``publish`` publishes the landed extracts at ``--place`` and ends
+with an error if any batch failed; ``ingest`` processes every
 landed extract in a landing folder once and exits; ``stream`` brings all
 running results up to date with the claim files in a folder.
 """
@@ -17,12 +21,16 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from claimlens.plans import claims, landed, members, model, report, spelling, versions
+from claimlens.plans import claims, landed, members, model, published, report, spelling, versions
 from claimlens.plans.claims import claim_schema
+from claimlens.sources import landing
 from claimlens.streaming import aggregates, ingest
 from claimlens.workspace import guard_output
 
-JOB_MODULES = (claims, members, landed, model, versions, spelling)
+JOB_MODULES = (claims, members, landed, model, published, versions, spelling)
+# What raises an error for a batch that a job could not serve.
+BATCH_CHECKS = {"locate_source": landing.require_source, "upload_claims_extract": landing.require_local_extract,
+                "landed_batch_report": landed.require_loaded}
 
 
 def _job(name: str):
@@ -50,6 +58,14 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--data-dir", required=True)
     p.add_argument("--output")
     p.add_argument("--show", action="store_true")
+    p.add_argument("--batch", type=int, help=f"fail if this batch failed ({', '.join(BATCH_CHECKS)})")
+    p = sub.add_parser("query")
+    p.add_argument("sql", help="SQL over the table insurance_data, with :name for parameters")
+    p.add_argument("--data-dir", required=True)
+    p.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="the value of a parameter")
+    p = sub.add_parser("publish")
+    p.add_argument("--data-dir", required=True)
+    p.add_argument("--place", required=True)
     p = sub.add_parser("ingest")
     p.add_argument("--landing", required=True)
     p.add_argument("--checkpoint", required=True)
@@ -63,6 +79,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--spark-ui", action="store_true",
                         help="serve Spark's web UI while the job runs (off by default)")
     args = parser.parse_args(argv)
+    if args.command == "job" and args.batch is not None and args.name not in BATCH_CHECKS:
+        parser.error(f"--batch goes with {', '.join(BATCH_CHECKS)}")
 
     spark = (SparkSession.builder.appName(f"claimlens-{args.command}")
              .config("spark.ui.enabled", "true" if args.spark_ui else "false").getOrCreate())
@@ -78,6 +96,17 @@ def main(argv: list[str] | None = None) -> int:
             result.write.mode("overwrite").parquet(guard_output(spark, args.output, args.data_dir))
         if args.show or not args.output:
             result.show(50, truncate=False)
+        if args.batch is not None:
+            BATCH_CHECKS[args.name](result, args.batch)
+    elif args.command == "query":
+        result = claims.query_cleaned_claims(spark, args.data_dir, args.sql, dict(p.split("=", 1) for p in args.set))
+        result.show(1000, truncate=False)
+    elif args.command == "publish":
+        result = published.publish_claims_extracts(spark, args.data_dir, args.place)
+        result.show(1000, truncate=False)
+        failed = [row["batch_id"] for row in result.where("status != 'published'").select("batch_id").toLocalIterator()]
+        if failed:
+            raise SystemExit(f"not published: batches {', '.join(map(str, failed))}")
     elif args.command == "ingest":
         ingest.start_ingest(spark, args.landing, args.checkpoint, args.target, claim_schema(),
                             args.files_per_trigger).awaitTermination()

@@ -85,10 +85,11 @@ def text_number(text: Column) -> Column:
     """The trimmed text as a double when it reads fully as a number, else null.
 
     The shape is checked first, so non-numbers never reach the cast; a failed
-    cast is far slower than a pattern test.
+    cast is far slower than a pattern test. Digits, signs, points and white
+    space all sort before a colon, which spares most text the pattern too.
     """
     trimmed = F.btrim(text, F.lit(" \t\n\r\f\v"))
-    return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
+    return F.when((text < ":") & trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 
 def money(value: Column) -> Column:

@@ -43,8 +43,11 @@ def top_categories(df: DataFrame, columns: Sequence[str] | None = None, k: int =
     if not cols:
         return df.sparkSession.createDataFrame(
             [], "column_name string, rank int, value string, n bigint")
-    counts = _unpivot_text(df, cols).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"))
+    return most_frequent(_unpivot_text(df, cols).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n")), k)
+
+
+def most_frequent(counts: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``top_categories`` of counted values (``column_name, value, n``)."""
     order = Window.partitionBy("column_name").orderBy(F.desc("n"), F.asc_nulls_last("value"))
     return (counts.withColumn("rank", F.row_number().over(order))
             .filter(F.col("rank") <= k)
@@ -67,7 +70,12 @@ def category_amounts(df: DataFrame, group: str | None = None, amount: str | None
         money_sum(qcol(amount)).alias("total_amount"),
         F.count(money(qcol(amount))).alias("amounts"),
     )
-    return grouped.select(
+    return average_amounts(grouped)
+
+
+def average_amounts(sums: DataFrame) -> DataFrame:
+    """``category_amounts`` of added amounts (``category, n, total_amount, amounts``)."""
+    return sums.select(
         "category", "n",
         money_average(F.col("total_amount"), F.col("amounts")).alias("avg_amount"),
         "total_amount",

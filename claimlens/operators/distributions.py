@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,8 +23,10 @@ from claimlens.functions.expressions import (
     is_positive,
     pct,
     qcol,
+    text_number,
 )
 from claimlens.operators.roles import resolve_roles, require
+from claimlens.operators.selection import exact_median
 
 
 def _whole_result() -> Window:
@@ -32,32 +34,41 @@ def _whole_result() -> Window:
     return Window.partitionBy()
 
 
-def _without_nan(c, data_type: T.DataType):
-    """Map NaN to null for floating columns; other types pass through."""
-    if isinstance(data_type, (T.DoubleType, T.FloatType)):
-        return F.when(~F.isnan(c), c)
-    return c
+def _number(df: DataFrame, column: str) -> Column:
+    """The column's value; null for NaN, and for text that does not read as a number."""
+    c, data_type = qcol(column), df.schema[column].dataType
+    if isinstance(data_type, T.StringType):
+        c = text_number(c)
+    return F.when(~F.isnan(c), c) if isinstance(data_type, (T.DoubleType, T.FloatType, T.StringType)) else c
 
 
-def age_summary(df: DataFrame, column: str | None = None) -> DataFrame:
-    """One row: mean, exact median, min and max of the non-null ages.
+def _rows(weight: str | None) -> Column:
+    """How many rows a group has: ``weight`` names the column that says so when rows were counted before."""
+    return F.count(F.lit(1)) if weight is None else F.coalesce(F.sum(qcol(weight)), F.lit(0)).cast("bigint")
 
-    NaN is skipped like null. The exact median keeps one counter per distinct
-    value (Spark's ``percentile``), merged map-side, so its memory grows with
-    the number of distinct ages, not with the rows; use
-    ``approx.approx_median`` for high-cardinality columns.
+
+def age_summary(df: DataFrame, column: str | None = None, weight: str | None = None) -> DataFrame:
+    """One row: mean, exact median, min and max of the ages.
+
+    Null, NaN and text that is no number are skipped. The first pass finds all
+    but the median; few more find that in bounded memory, whatever the number
+    of different values. ``weight`` names a column that says how many rows a
+    row stands for.
     """
     name = column or require(resolve_roles(df.schema).age, "age")
-    c = _without_nan(qcol(name), df.schema[name].dataType)
-    return df.agg(
-        F.avg(c.cast("double")).alias("mean"),
-        F.median(c).cast("double").alias("median"),
-        F.min(c).alias("min"),
-        F.max(c).alias("max"),
-    )
+    ages = df.select(_number(df, name).alias("age"), (F.lit(1) if weight is None else qcol(weight)).cast("bigint").alias("n")).where(
+        "age is not null").withColumn("x", F.col("age").cast("double"))
+    mean = F.avg("x") if weight is None else F.try_divide(F.sum(F.col("x") * F.col("n")), F.sum("n"))
+    found = ages.agg(mean.alias("mean"), F.min("age").alias("min"), F.max("age").alias("max"), F.sum("n").alias("n"),
+                     F.min("x").alias("low"), F.max("x").alias("high")).first()
+    median = exact_median(ages, found["low"], found["high"], found["n"] or 0)
+    kind = ages.schema["age"].dataType.simpleString()
+    return df.sparkSession.createDataFrame(
+        [(found["mean"], median, found["min"], found["max"])], f"mean double, median double, min {kind}, max {kind}")
 
 
-def histograms(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histograms(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS,
+               weight: str | None = None) -> DataFrame:
     """Equal-width histograms of several numeric columns.
 
     Per column, over non-null, non-NaN values: ``lo``/``hi`` are the min and
@@ -67,10 +78,10 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS
 
     Two passes: one aggregate for the edges, then a broadcast of the
     per-column edges (one row per column) onto the unpivoted values and a
-    grouped count. Only ``columns x bins`` counts are shuffled.
+    grouped count. Only ``columns x bins`` counts are shuffled. ``weight``
+    names a column that says how many rows a row stands for.
     """
-    fields = {f.name: f.dataType for f in df.schema.fields}
-    values = [_without_nan(qcol(c), fields[c]).cast("double") for c in columns]
+    values = [_number(df, c).cast("double") for c in columns]
     edges_wide = df.agg(*[a for i, v in enumerate(values)
                           for a in (F.min(v).alias(f"lo_{i}"), F.max(v).alias(f"hi_{i}"))])
     lo0, hi0 = F.col("lo0"), F.col("hi0")
@@ -83,12 +94,13 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS
         F.when(lo0.isNull(), F.lit(0.0)).when(lo0 == hi0, lo0 - 0.5).otherwise(lo0).alias("lo"),
         F.when(hi0.isNull(), F.lit(1.0)).when(lo0 == hi0, hi0 + 0.5).otherwise(hi0).alias("hi"),
     )
-    long = df.select(F.inline(F.array(*[
+    many = [] if weight is None else [qcol(weight).alias("weight")]
+    long = df.select(*many, F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), v.alias("x")) for c, v in zip(columns, values)
     ]))).filter(F.col("x").isNotNull())
     lo, hi = F.col("lo"), F.col("hi")
     placed = assign_bins(long.join(F.broadcast(edges), "column_name"), "x", "lo", "hi", "bin", bins)
-    counts = placed.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = placed.groupBy("column_name", "bin").agg(_rows("weight" if many else None).alias("n"))
     grid = edges.select("column_name", "lo", "hi",
                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return grid.join(counts, ["column_name", "bin"], "left").select(
@@ -100,10 +112,11 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS
     )
 
 
-def histogram(df: DataFrame, column: str | None = None, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histogram(df: DataFrame, column: str | None = None, bins: int = HISTOGRAM_BINS,
+              weight: str | None = None) -> DataFrame:
     """Histogram of one column (the age role by default): bin, lower, upper, n."""
     name = column or require(resolve_roles(df.schema).age, "age")
-    return histograms(df, [name], bins).drop("column_name")
+    return histograms(df, [name], bins, weight).drop("column_name")
 
 
 def _band_labels(df: DataFrame, bands) -> DataFrame:
@@ -112,12 +125,12 @@ def _band_labels(df: DataFrame, bands) -> DataFrame:
         [(label, i) for i, (_, _, label) in enumerate(bands)], "band string, band_order int")
 
 
-def band_counts(df: DataFrame, column: str | None = None, bands=AGE_BANDS) -> DataFrame:
+def band_counts(df: DataFrame, column: str | None = None, bands=AGE_BANDS, weight: str | None = None) -> DataFrame:
     """Rows per band, every band listed: band, n, pct of the rows that fall in any band."""
     name = column or require(resolve_roles(df.schema).age, "age")
-    counts = (df.select(band(qcol(name), bands).alias("band"))
+    counts = (df.select(band(_number(df, name), bands).alias("band"), *([] if weight is None else [qcol(weight)]))
               .filter(F.col("band").isNotNull())
-              .groupBy("band").agg(F.count(F.lit(1)).alias("n")))
+              .groupBy("band").agg(_rows(weight).alias("n")))
     n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
     return (_band_labels(df, bands).join(F.broadcast(counts), "band", "left")
             .select("band", "band_order", n.alias("n"))
@@ -132,7 +145,7 @@ def band_positive_rate(df: DataFrame, age: str | None = None, label: str | None
     roles = resolve_roles(df.schema)
     age = age or require(roles.age, "age")
     label = label or require(roles.fraud, "fraud")
-    counts = (df.select(band(qcol(age), bands).alias("band"),
+    counts = (df.select(band(_number(df, age), bands).alias("band"),
                         is_positive(qcol(label)).alias("positive"))
               .filter(F.col("band").isNotNull())
               .groupBy("band").agg(F.count(F.lit(1)).alias("n"),
@@ -146,27 +159,26 @@ def band_positive_rate(df: DataFrame, age: str | None = None, label: str | None
             .orderBy("band_order").drop("band_order"))
 
 
-def value_share(df: DataFrame, column: str) -> DataFrame:
+def value_share(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
     """Count and share per value exactly as stored (null is a group): value, n, pct.
 
-    The denominator is every row of ``df``.
+    The denominator is every row of ``df``; ``weight`` names a column that says
+    how many rows a row stands for.
     """
-    grouped = df.groupBy(qcol(column).cast("string").alias("value")).agg(
-        F.count(F.lit(1)).alias("n"))
+    grouped = df.groupBy(qcol(column).cast("string").alias("value")).agg(_rows(weight).alias("n"))
     return grouped.select("value", "n", pct(F.col("n"), F.sum("n").over(_whole_result())).alias("pct"))
 
 
-def gender_share(df: DataFrame, column: str | None = None) -> DataFrame:
+def gender_share(df: DataFrame, column: str | None = None, weight: str | None = None) -> DataFrame:
     """Share of rows per gender value as keyed in: value, n, pct."""
-    return value_share(df, column or require(resolve_roles(df.schema).gender, "gender"))
+    return value_share(df, column or require(resolve_roles(df.schema).gender, "gender"), weight)
 
 
 def fraud_share(df: DataFrame, column: str | None = None,
-                positive_values: Sequence[str] | None = None) -> DataFrame:
+                positive_values: Sequence[str] | None = None, weight: str | None = None) -> DataFrame:
     """Share per fraud label: value, n, pct, is_positive, total (all rows of ``df``)."""
     name = column or require(resolve_roles(df.schema).fraud, "fraud")
-    grouped = df.groupBy(qcol(name).cast("string").alias("value")).agg(
-        F.count(F.lit(1)).alias("n"))
+    grouped = df.groupBy(qcol(name).cast("string").alias("value")).agg(_rows(weight).alias("n"))
     total = F.sum("n").over(_whole_result())
     return grouped.select(
         "value", "n", pct(F.col("n"), total).alias("pct"),

@@ -1,9 +1,9 @@
 """Table-level profiles: shape, schema, numeric statistics, summary statistics
 and pairwise correlations.
 
-Every profile is one aggregate over all of its columns (a single scan with
-map-side partial aggregation), unpivoted afterwards into one row per column
-with ``inline``. Nothing is collected to the driver.
+Numbers are unpivoted into one row per value and aggregated by column, text
+columns are aggregated side by side; both with map-side partial aggregation.
+Nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -62,10 +62,27 @@ def numeric_columns(df: DataFrame, columns: Sequence[str] | None = None,
     return list(columns) if columns is not None else columns_by_type(df.schema, "numeric", limit)
 
 
-def _whole(df: DataFrame, column: str) -> Column:
-    """The column's value as an exact whole number; null for columns of other types."""
-    exact = isinstance(df.schema[column].dataType, T.IntegralType)
-    return (qcol(column) if exact else F.lit(None)).cast("decimal(19,0)")
+#: Whole numbers are squared in two halves of 31 bits, and summed in limbs of 21 bits.
+HALF, LIMB = 31, 21
+
+
+def whole_number(df: DataFrame, column: str) -> Column:
+    """The column's value as a whole number of up to 62 bits; null for others and for columns of other types."""
+    if not isinstance(df.schema[column].dataType, T.IntegralType):
+        return F.lit(None).cast("bigint")
+    value = qcol(column).cast("bigint")
+    return F.when((value < 2 ** 62) & (value > -2 ** 62), value)
+
+
+def _exact_sum(value: Column) -> Column:
+    """The sum of a column of whole numbers, as a decimal, from three sums of small ones.
+
+    No sum leaves 64 bits before a column has 2 ** 42 values, so tasks only add integers.
+    """
+    mask = F.lit(2 ** LIMB - 1)
+    top, middle, low = (F.sum(limb).cast("decimal(20,0)") for limb in (
+        F.shiftright(value, 2 * LIMB), F.shiftright(value, LIMB).bitwiseAND(mask), value.bitwiseAND(mask)))
+    return (top * F.lit(2 ** (2 * LIMB)) + middle * F.lit(2 ** LIMB) + low).cast("decimal(38,0)")
 
 
 def moments(x: Column, whole: Column) -> tuple[Column, Column]:
@@ -73,10 +90,13 @@ def moments(x: Column, whole: Column) -> tuple[Column, Column]:
 
     One-pass moments of large identifiers lose digits, so whole numbers are
     summed exactly, with their squares, and only the last division rounds.
-    Other values, and sums beyond 38 digits, use Spark's own aggregates.
+    Columns with other values, and sums beyond 38 digits, use Spark's own aggregates.
     """
-    n = F.nullif(F.count(whole), F.lit(0)).cast("decimal(19,0)")
-    total, squares = F.try_sum(whole), F.try_sum(whole * whole)
+    n = F.when((F.count(whole) == F.count(x)) & (F.count(whole) > 0), F.count(whole)).cast("decimal(19,0)")
+    high, low = F.shiftright(whole, HALF), whole.bitwiseAND(F.lit(2 ** HALF - 1))
+    total = _exact_sum(whole)
+    squares = F.try_add(F.try_multiply(_exact_sum(high * high), F.lit(2 ** (2 * HALF))), F.try_add(
+        F.try_multiply(_exact_sum(high * low), F.lit(2 ** (HALF + 1))), _exact_sum(low * low)))
     rest = total % n
     centre = ((total - rest) / n).cast("decimal(20,0)")
     about = F.try_subtract(squares, F.try_multiply(centre, total + rest)).cast("double")
@@ -85,6 +105,20 @@ def moments(x: Column, whole: Column) -> tuple[Column, Column]:
     return F.coalesce(centre.cast("double") + part / count, F.avg(x)), F.coalesce(deviation, F.stddev_samp(x))
 
 
+def number_rows(df: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """One struct per column: its position and name, its value ``x``, and the same as a ``whole`` number."""
+    return [F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
+                     qcol(c).cast("double").alias("x"), whole_number(df, c).alias("whole"))
+            for i, c in enumerate(columns)]
+
+
+def number_stats() -> list[Column]:
+    """The aggregates ``n, mean, stddev, min, max`` over the rows of ``number_rows``."""
+    mean, stddev = moments(F.col("x"), F.col("whole"))
+    return [F.count("x").alias("n"), mean.alias("mean"), stddev.alias("stddev"),
+            F.min("x").alias("min"), F.max("x").alias("max")]
+
+
 def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None,
                     limit: int | None = NUMERIC_LIMIT) -> DataFrame:
     """column_name, mean, stddev (sample), min, max for the numeric columns.
@@ -117,19 +151,8 @@ def numeric_profile_by(df: DataFrame, group: str | None, columns: Sequence[str]
             return empty.select(F.lit(None).cast("string").alias(group_alias), "*")
         return empty
     keys = [] if group is None else [qcol(group).cast("string").alias(group_alias)]
-    long = df.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(i).alias("position"), F.lit(c).alias("column_name"),
-                 qcol(c).cast("double").alias("x"), _whole(df, c).alias("whole"))
-        for i, c in enumerate(cols)
-    ])))
-    mean, stddev = moments(F.col("x"), F.col("whole"))
-    grouped = long.groupBy(*([group_alias] if group is not None else []), "position", "column_name").agg(
-        F.count("x").alias("n"),
-        mean.alias("mean"),
-        stddev.alias("stddev"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    )
+    grouped = df.select(*keys, F.inline(F.array(*number_rows(df, cols)))).groupBy(
+        *([group_alias] if group is not None else []), "position", "column_name").agg(*number_stats())
     ordered = grouped.filter(F.col("n") > 0).orderBy(
         *([group_alias] if group is not None else []), "position")
     return ordered.select(*([group_alias] if group is not None else []), *out_cols)
@@ -140,6 +163,41 @@ def summarised_fields(df: DataFrame) -> list[T.StructField]:
     return [f for f in df.schema.fields if is_numeric(f.dataType) or isinstance(f.dataType, T.StringType)]
 
 
+SUMMARY_COLUMNS = ("column_name string, count bigint, mean double, stddev double, "
+                   "min_number double, max_number double, min_text string, max_text string")
+
+
+def text_summary(df: DataFrame, group: str | None = None) -> DataFrame:
+    """The rows of ``summary_stats`` for text columns, from one aggregate over all of them."""
+    columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != group]
+    aggs = [a for i, c in enumerate(columns) for a in (
+        F.count(qcol(c)).alias(f"n_{i}"), F.avg(text_number(qcol(c))).alias(f"mean_{i}"),
+        F.stddev_samp(text_number(qcol(c))).alias(f"sd_{i}"), F.min(qcol(c)).alias(f"lo_{i}"), F.max(qcol(c)).alias(f"hi_{i}"))]
+    none = F.lit(None).cast("double")
+    rows = F.array(*[F.struct(
+        F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("count"), F.col(f"mean_{i}").alias("mean"),
+        F.col(f"sd_{i}").alias("stddev"), none.alias("min_number"), none.alias("max_number"),
+        F.col(f"lo_{i}").alias("min_text"), F.col(f"hi_{i}").alias("max_text")) for i, c in enumerate(columns)])
+    value = [] if group is None else ["group_value"]
+    if not columns:
+        return df.sparkSession.createDataFrame([], SUMMARY_COLUMNS).select(
+            *(F.lit(None).cast(df.schema[group].dataType).alias(v) for v in value), "*")
+    return df.groupBy(*(qcol(group).alias(v) for v in value)).agg(*aggs).select(*value, F.inline(rows))
+
+
+def number_summary(stats: DataFrame, *keep: str) -> DataFrame:
+    """The rows of ``summary_stats`` for numeric columns, from their ``number_stats``."""
+    none = F.lit(None).cast("string")
+    return stats.select(*keep, "column_name", F.col("n").alias("count"), "mean", "stddev", F.col("min").alias("min_number"),
+                        F.col("max").alias("max_number"), none.alias("min_text"), none.alias("max_text"))
+
+
+def in_schema_order(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A small table of one row per column, in the order of ``columns``."""
+    place = F.array_position(F.array(*map(F.lit, columns)), F.col("column_name"))
+    return summary.coalesce(1).sortWithinPartitions(place) if columns else summary
+
+
 def summary_stats(df: DataFrame, group: str | None = None) -> DataFrame:
     """Summary statistics of every numeric and string column.
 
@@ -148,44 +206,30 @@ def summary_stats(df: DataFrame, group: str | None = None) -> DataFrame:
     that read fully as a number after trimming; min_text and max_text compare
     by code point. Dates, timestamps and other types are left out. With
     ``group`` the statistics are computed per value of that column, which is
-    kept as ``group_value``.
+    kept as ``group_value``. Text and numbers are two aggregates: numbers are
+    quickest as a row per value with few sums, text in one row for all columns.
     """
-    aggs = []
-    structs = []
-    for i, f in enumerate(df.schema.fields):
-        if group is not None and f.name == group:
-            continue
-        c = qcol(f.name)
-        if is_numeric(f.dataType):
-            x = c.cast("double")
-            mean, stddev = moments(x, _whole(df, f.name))
-            aggs += [F.count(c).alias(f"n_{i}"), mean.alias(f"mean_{i}"), stddev.alias(f"sd_{i}"), F.min(x).alias(f"lo_{i}"),
-                     F.max(x).alias(f"hi_{i}")]
-            lo_num, hi_num = F.col(f"lo_{i}"), F.col(f"hi_{i}")
-            lo_txt = hi_txt = F.lit(None).cast("string")
-        elif isinstance(f.dataType, T.StringType):
-            x = text_number(c)
-            aggs += [F.count(c).alias(f"n_{i}"), F.avg(x).alias(f"mean_{i}"),
-                     F.stddev_samp(x).alias(f"sd_{i}"), F.min(c).alias(f"lo_{i}"),
-                     F.max(c).alias(f"hi_{i}")]
-            lo_num = hi_num = F.lit(None).cast("double")
-            lo_txt, hi_txt = F.col(f"lo_{i}"), F.col(f"hi_{i}")
-        else:
-            continue
-        structs.append(F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"n_{i}").alias("count"),
-            F.col(f"mean_{i}").alias("mean"),
-            F.col(f"sd_{i}").alias("stddev"),
-            lo_num.alias("min_number"),
-            hi_num.alias("max_number"),
-            lo_txt.alias("min_text"),
-            hi_txt.alias("max_text"),
-        ))
-    if group is None:
-        return df.agg(*aggs).select(F.inline(F.array(*structs)))
-    return df.groupBy(qcol(group).alias("group_value")).agg(*aggs).select(
-        "group_value", F.inline(F.array(*structs)))
+    numbers = [f.name for f in df.schema.fields if is_numeric(f.dataType) and f.name != group]
+    if group is not None:
+        text = text_summary(df, group)
+        if not numbers:
+            return text
+        stats = df.select(qcol(group).alias("group_value"), F.inline(F.array(*number_rows(df, numbers)))).groupBy(
+            "group_value", "position", "column_name").agg(*number_stats())
+        return text.unionByName(number_summary(stats, "group_value"))
+    return complete_summary(df, df.select(F.inline(F.array(*number_rows(df, numbers)))).groupBy("column_name").agg(
+        *number_stats()) if numbers else None)
+
+
+def complete_summary(df: DataFrame, stats: DataFrame | None) -> DataFrame:
+    """``summary_stats`` of ``df``, with the ``number_stats`` of its numeric columns at hand in ``stats``."""
+    fields = summarised_fields(df)
+    numbers = [(f.name,) for f in fields if is_numeric(f.dataType)]
+    summary = text_summary(df)
+    if numbers:  # a table without rows has no figures, but still its columns
+        found = df.sparkSession.createDataFrame(numbers, "column_name string").join(stats, "column_name", "left")
+        summary = summary.unionByName(number_summary(found.withColumn("n", F.coalesce("n", F.lit(0)))))
+    return in_schema_order(summary, [f.name for f in fields])
 
 
 def describe_table(df: DataFrame) -> DataFrame:
@@ -194,29 +238,34 @@ def describe_table(df: DataFrame) -> DataFrame:
     The layout of Spark's ``describe``: a ``summary`` column naming the
     statistic, then one text column per input column. Mean and stddev of a
     text column cover the values that read as numbers; min and max of a
-    numeric column keep its own type's text form. All statistics come from
-    the same single aggregate as ``summary_stats``.
+    numeric column keep its own type's text form. Means and deviations of
+    numbers come from a subquery that sums whole numbers exactly.
     """
     keep = summarised_fields(df)
     if not keep:
         return df.sparkSession.createDataFrame([], "summary string")
+    numbers = [f.name for f in keep if is_numeric(f.dataType)]
+    found = None
+    if numbers:
+        stats = df.select(F.inline(F.array(*number_rows(df, numbers)))).groupBy("position").agg(*number_stats())
+        found = stats.agg(F.map_from_entries(F.collect_list(F.struct("position", F.struct("mean", "stddev"))))).scalar()
     aggs = []
     for i, f in enumerate(keep):
         c = qcol(f.name)
-        if is_numeric(f.dataType):
-            mean, stddev = moments(c.cast("double"), _whole(df, f.name))
-        else:
-            mean, stddev = F.avg(text_number(c)), F.stddev_samp(text_number(c))
-        aggs += [F.count(c).cast("string").alias(f"count_{i}"), mean.cast("string").alias(f"mean_{i}"),
-                 stddev.cast("string").alias(f"stddev_{i}"),
-                 F.min(c).cast("string").alias(f"min_{i}"), F.max(c).cast("string").alias(f"max_{i}")]
-    stats = ("count", "mean", "stddev", "min", "max")
+        aggs += [F.count(c).alias(f"count_{i}"), F.min(c).alias(f"min_{i}"), F.max(c).alias(f"max_{i}")]
+        if not is_numeric(f.dataType):
+            aggs += [F.avg(text_number(c)).alias(f"mean_{i}"), F.stddev_samp(text_number(c)).alias(f"stddev_{i}")]
+
+    def value(stat: str, i: int) -> Column:
+        if stat in ("mean", "stddev") and is_numeric(keep[i].dataType):
+            return F.col("found")[numbers.index(keep[i].name)][stat]
+        return F.col(f"{stat}_{i}")
+
     rows = F.array(*[
-        F.struct(F.lit(stat).alias("summary"),
-                 *[F.col(f"{stat}_{i}").alias(f"c{i}") for i in range(len(keep))])
-        for stat in stats
-    ])
-    return df.agg(*aggs).select(F.inline(rows)).select(
+        F.struct(F.lit(stat).alias("summary"), *[value(stat, i).cast("string").alias(f"c{i}") for i in range(len(keep))])
+        for stat in ("count", "mean", "stddev", "min", "max")])
+    wide = df.agg(*aggs)
+    return (wide if found is None else wide.withColumn("found", found)).select(F.inline(rows)).select(
         "summary", *[F.col(f"c{i}").alias(f.name) for i, f in enumerate(keep)])
 
 

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions.expressions import in_keyed_sample, qcol
+from claimlens.functions.expressions import HASH_SPACE, in_keyed_sample, qcol, sample_hash
 from claimlens.operators.roles import SCATTER_LIMIT, columns_by_type
+from claimlens.operators.selection import middle_of
 
 # Column pairs (0-based positions among the scatter columns) that the report plots.
 SCATTER_PAIRS = ((0, 1), (0, 2), (1, 2), (2, 3))
@@ -32,6 +33,22 @@ def sample_rows(df: DataFrame, fraction: float = 0.1, seed: int = 42, key: str |
     return df.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def sample_of_size(df: DataFrame, n: int, key: str, seed: int = 42) -> DataFrame:
+    """Exactly ``n`` rows (all, if there are fewer), the same ones under any partitioning.
+
+    They are the rows whose keys have the smallest hashes. Counting passes find
+    the hash of the last of them, so no task gathers the sample; only among
+    rows that share this hash is one ordering by all columns needed.
+    """
+    rows = df.withColumn("sample__hash", F.coalesce(sample_hash(qcol(key), seed), F.lit(int(HASH_SPACE))))
+    if n <= 0 or df.count() <= n:
+        return df.limit(0) if n <= 0 else df
+    hashes = rows.select(F.col("sample__hash").cast("double").alias("x"), F.lit(1).alias("n"))
+    last = int(middle_of(hashes, 0.0, HASH_SPACE, n - 1, n - 1))
+    below, equal = rows.where(F.col("sample__hash") < last), rows.where(F.col("sample__hash") == last)
+    return below.unionByName(preview(equal, n - below.count())).drop("sample__hash")
+
+
 def scatter_pairs(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Points for the report's scatter plots: x_column, y_column, x, y.
 

@@ -12,6 +12,7 @@ tests to check the Spark plans.
 
 from __future__ import annotations
 
+from datetime import date
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,6 +154,31 @@ def numeric_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.pair_correlations(load_cleaned_claims(spark, data_dir))
 
 
+def claims_of_size(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame:
+    """A repeatable sample of exactly ``n`` cleaned claims."""
+    return sampling.sample_of_size(load_cleaned_claims(spark, data_dir), n, "case_number", SAMPLE_SEED)
+
+
+def query_cleaned_claims(spark: SparkSession, data_dir: str, sql: str, parameters: dict[str, object]) -> DataFrame:
+    """Run any SQL over the cleaned claims, which it knows as ``insurance_data``.
+
+    ``:name`` in the SQL stands for the value of ``parameters`` with that name,
+    never for SQL text; one without a value raises an error.
+    """
+    load_cleaned_claims(spark, data_dir).createOrReplaceTempView("insurance_data")
+    return spark.sql(sql, args=parameters)
+
+
+CITY_CLAIMS_QUERY = """SELECT auto_make, incident_severity, COUNT(*) AS claims, MAX(total_claim_amount) AS highest_amount
+FROM insurance_data WHERE incident_city = :city AND incident_date >= :since GROUP BY auto_make, incident_severity"""
+
+
+def city_claims(spark: SparkSession, data_dir: str, city: str = "Saint-Éloi-des-Prés",
+                since: date = date(2024, 1, 1)) -> DataFrame:
+    """The cleaned claims of one city since a day, by make and severity, as an analyst's query gives them."""
+    return query_cleaned_claims(spark, data_dir, CITY_CLAIMS_QUERY, {"city": city, "since": since})
+
+
 def claims_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, stddev, min and max of every numeric and text cleaned column."""
     return profile.summary_stats(load_cleaned_claims(spark, data_dir))
@@ -386,6 +412,18 @@ TOP_CATEGORIES_SQL = _top_sql(STRING_CLAIM_COLUMNS[:CATEGORICAL_LIMIT])
 
 TOP_CATEGORIES_ALL_STRINGS_SQL = _top_sql(STRING_CLAIM_COLUMNS)
 
+CITY_CLAIMS_SQL = (
+    f"WITH {CLEANED_CTE} SELECT auto_make, incident_severity, COUNT(*) AS claims, "
+    "MAX(total_claim_amount) AS highest_amount FROM cleaned WHERE incident_city = 'Saint-Éloi-des-Prés' "
+    "AND incident_date >= DATE '2024-01-01' GROUP BY auto_make, incident_severity"
+)
+
+CLAIMS_OF_SIZE_SQL = (
+    f"WITH {CLEANED_CTE} SELECT * FROM cleaned ORDER BY "
+    "('0x' || substr(md5('42:' || CAST(case_number AS VARCHAR)), 1, 8))::BIGINT, "
+    "COLUMNS(*) NULLS FIRST LIMIT 1000"
+)
+
 SAMPLE_CLAIMS_SQL = (
     f"WITH {CLEANED_CTE} SELECT * FROM cleaned WHERE "
     "('0x' || substr(md5('42:' || CAST(case_number AS VARCHAR)), 1, 8))::BIGINT < 0.1 * 4294967296"

@@ -8,7 +8,7 @@ many rows survive cleaning and how many are marked as fraud.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.expressions import is_positive
@@ -28,10 +28,25 @@ def load_listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return load_table(spark, data_dir, EXTRACT_FILES), load_table(spark, data_dir, EXTRACT_LINES)
 
 
+def with_failures(result: DataFrame, failed: Column, reason: str, job: str, data_dir: str) -> DataFrame:
+    """Save a job's batches, and those that ``failed`` with the ``reason`` in a table of their own.
+
+    ``<output>/<job>/failed_batches`` replaces that of the run before. The
+    saved batches are returned.
+    """
+    spark = result.sparkSession
+    batches, failures = (guard_output(spark, output_path(spark, job, name), data_dir) for name in ("batches", "failed_batches"))
+    result.write.mode("overwrite").parquet(batches)
+    saved = spark.read.parquet(batches)
+    saved.where(failed).select("batch_id", F.lit(reason).alias("reason")).write.mode("overwrite").parquet(failures)
+    return saved
+
+
 def locate_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per batch, the claims file the report should load and its candidate rank."""
+    """Per batch, the claims file the report should load and its candidate rank; batches without one have failed."""
     files, lines = load_listing(spark, data_dir)
-    return landing.locate_sources(files, lines)
+    return with_failures(landing.locate_sources(files, lines), F.col("file_id").isNull(), "no candidate file qualifies",
+                         "located_sources", data_dir)
 
 
 def source_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,8 +171,7 @@ def landed_batch_report(spark: SparkSession, data_dir: str, output: str | None =
     counts and each batch's summary statistics of its cleaned rows are read
     from that copy. The statistics are written as CSV under
     ``<output>/batch_id=<id>``, replacing earlier output of the same batches.
-    Batches whose loaded table is empty are listed by ``empty_batches`` and
-    stopped by ``require_loaded``.
+    Batches whose loaded table is empty have failed (``with_failures``).
     """
     files, lines = load_listing(spark, data_dir)
     typed = load_landed_claims(spark, data_dir, typed_output)
@@ -176,7 +190,7 @@ def landed_batch_report(spark: SparkSession, data_dir: str, output: str | None =
     stats = every.join(stats, ["batch_id", "column_name"], "left").fillna(0, "count").select(*columns)
     (stats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").options(**LOSSLESS_WRITE).csv(target))
-    return report
+    return with_failures(report, F.col("rows_loaded") == 0, "no rows were loaded", "loaded_batches", data_dir)
 
 
 def landed_batch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,7 +240,8 @@ def upload_claims_extract(spark: SparkSession, data_dir: str, target: str | None
     Per batch: the profile of the chosen local file (size, lines, columns,
     records), then staged_rows and staged_columns read back from the staged
     copy, which keeps every line unchanged. The copy replaces earlier copies
-    of the same batches; a target overlapping the source is refused.
+    of the same batches; a target overlapping the source is refused. Batches
+    without a local extract have failed (``with_failures``).
     """
     files, lines = load_listing(spark, data_dir)
     chosen = landing.local_extracts(files)
@@ -244,8 +259,9 @@ def upload_claims_extract(spark: SparkSession, data_dir: str, target: str | None
               .join(profiled, "file_id", "left")
               .join(read_back.select("file_id", F.col("record_count").alias("staged_rows"),
                                      F.col("column_count").alias("staged_columns")), "file_id", "left"))
-    return result.select("batch_id", "file_id", "size_bytes", "line_count", "column_count",
-                         "record_count", "staged_rows", "staged_columns")
+    return with_failures(result.select("batch_id", "file_id", "size_bytes", "line_count", "column_count",
+                                       "record_count", "staged_rows", "staged_columns"),
+                         F.col("file_id").isNull(), "no local claims extract", "uploaded_extracts", data_dir)
 
 
 def staged_header(spark: SparkSession, target: str) -> DataFrame:
@@ -273,6 +289,11 @@ def staged_preview(spark: SparkSession, target: str, n: int = 3) -> DataFrame:
     return parsed.filter(F.col("record_number") <= n)
 
 
+def sent_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """file_id and sent_records, the sender's own count of a file's records."""
+    return load_table(spark, data_dir, SEND_LOG).groupBy("file_id").agg(F.sum("records_sent").alias("sent_records"))
+
+
 def reconcile_landed_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compare each landed CSV file's records with its sender's count.
 
@@ -283,7 +304,7 @@ def reconcile_landed_files(spark: SparkSession, data_dir: str, output: str | Non
     output = output or output_path(spark, "reconciled_files")
     compared, again = (guard_output(spark, f"{output}/{name}", data_dir) for name in ("files", "send_again"))
     files, lines = load_listing(spark, data_dir)
-    sent = load_table(spark, data_dir, SEND_LOG).groupBy("file_id").agg(F.sum("records_sent").alias("sent_records"))
+    sent = sent_records(spark, data_dir)
     landed = extracts.profile_files(files, lines).select("file_id", F.col("record_count").alias("landed_records"))
     known = files.select("file_id", "batch_id", "source_format").join(landed, "file_id", "left")
     gap = F.col("landed_records") - F.col("sent_records")

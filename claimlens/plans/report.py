@@ -1,10 +1,11 @@
 """The whole report: profile the raw table, clean it, profile the cleaned rows,
 save every result, and account for each one.
 
-Each result is its own Spark job reading only the columns it needs; results
-whose role columns are missing are skipped and recorded with the missing
-role. The jobs are independent, so they are submitted from a few threads
-and Spark runs them side by side. Every produced result is written under
+The table is read three times: once for the counts and sums that most results
+share, once for the summary of its text columns, and once for the sampled
+points. Results whose role columns are missing are skipped and recorded with
+the missing role. The results are independent, so they are submitted from a few
+threads and Spark runs them side by side. Every produced result is written under
 the output folder (the summary statistics as CSV with a header, as the
 report saves them); the returned status table counts the written rows.
 """
@@ -22,11 +23,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.operators import categories, cleaning, distributions, profile, sampling
-from claimlens.operators.profile import ensure_not_empty
+from claimlens.operators import cleaning, profile, sampling
+from claimlens.operators.profile import EmptyTableError
 from claimlens.operators.roles import ColumnRoles, resolve_roles
+from claimlens.operators.shared import SharedResults, shared_sums
 from claimlens.plans.claims import SAMPLE_FRACTION, SAMPLE_SEED, claim_schema
-from claimlens.sources.csv_files import LOSSLESS_READ, locate_csv, read_csv, read_summary, write_summary
+from claimlens.sources.csv_files import LOSSLESS_READ, locate_csv, read_summary, write_summary
+from claimlens.sources.quoted_csv import read_quoted_csv
 from claimlens.tables import CLAIMS, MEMBERS, load_table, table_path
 from claimlens.workspace import guard_output, output_path
 
@@ -76,23 +79,23 @@ def _missing_roles(roles: ColumnRoles) -> dict[str, str | None]:
     }
 
 
-def _builders(spark: SparkSession, raw: DataFrame, cleaned: DataFrame,
+def _builders(spark: SparkSession, raw: DataFrame, cleaned: DataFrame, shared: SharedResults,
               sample_key: str) -> dict[str, Callable[[], DataFrame]]:
     return {
-        "dataset_shape": lambda: profile.dataset_shape(raw),
+        "dataset_shape": shared.dataset_shape,
         "schema_overview": lambda: profile.schema_overview(spark, raw),
-        "age_summary": lambda: distributions.age_summary(raw),
-        "age_histogram": lambda: distributions.histogram(raw),
-        "age_band_counts": lambda: distributions.band_counts(raw),
-        "gender_share": lambda: distributions.gender_share(raw),
-        "cleaning_audit": lambda: cleaning.cleaning_audit(raw),
-        "numeric_profile": lambda: profile.numeric_profile(cleaned),
+        "age_summary": shared.age_summary,
+        "age_histogram": shared.age_histogram,
+        "age_band_counts": shared.age_band_counts,
+        "gender_share": shared.gender_share,
+        "cleaning_audit": shared.cleaning_audit,
+        "numeric_profile": shared.numeric_profile,
         "scatter_pairs": lambda: sampling.scatter_pairs(
             sampling.keyed_sample(cleaned, sample_key, SAMPLE_FRACTION, SAMPLE_SEED)),
-        "top_categories": lambda: categories.top_categories(cleaned),
-        "fraud_share": lambda: distributions.fraud_share(cleaned),
-        "category_amounts": lambda: categories.category_amounts(cleaned),
-        "claims_summary_stats": lambda: profile.summary_stats(cleaned),
+        "top_categories": shared.top_categories,
+        "fraud_share": shared.fraud_share,
+        "category_amounts": shared.category_amounts,
+        "claims_summary_stats": lambda: shared.claims_summary_stats(cleaned),
     }
 
 
@@ -109,6 +112,34 @@ def _written_count(spark: SparkSession, name: str, path: str, as_csv: bool) -> D
         F.lit(name).alias("result_name"), F.lit("produced").alias("status"), "row_count")
 
 
+def _write_results(spark: SparkSession, shared: SharedResults, output: str, source: str | None, view_name: str,
+                   threads: int) -> tuple[DataFrame, dict[str, str]]:
+    """Write every result whose roles exist; its status rows, and the missing role of the others."""
+    raw, roles = shared.raw, shared.roles
+    cleaned = cleaning.drop_incomplete(raw, roles.critical)
+    cleaned.createOrReplaceTempView(view_name)
+    missing = _missing_roles(roles)
+    builders = _builders(spark, raw, cleaned, shared, raw.columns[0])
+    produced = [n for n in RESULT_NAMES if missing[n] is None]
+
+    for name in [*produced, "_run"]:
+        guard_output(spark, f"{output}/{name}", *([source] if source else []))
+
+    def produce(name: str) -> None:
+        _write(builders[name](), f"{output}/{name}", name == SUMMARY_RESULT)
+
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        for future in [pool.submit(produce, n) for n in produced]:
+            future.result()
+
+    counts = [_written_count(spark, n, f"{output}/{n}", n == SUMMARY_RESULT) for n in produced]
+    skipped = {n: role for n, role in missing.items() if role is not None}
+    skipped_rows = spark.createDataFrame(
+        [(n, "skipped", None) for n in RESULT_NAMES if n in skipped],
+        "result_name string, status string, row_count bigint")
+    return reduce(DataFrame.unionByName, counts, skipped_rows), skipped
+
+
 def run_report(spark: SparkSession, raw: DataFrame, output: str, source: str | None = None,
                view_name: str = DEFAULT_VIEW, threads: int = REPORT_THREADS,
                cache_input: bool = False, rejected: dict[str, str] | None = None) -> ReportRun:
@@ -119,9 +150,8 @@ def run_report(spark: SparkSession, raw: DataFrame, output: str, source: str | N
     cleaned table is registered as the temporary view ``view_name``.
 
     With ``cache_input`` the raw table is kept (memory, spilling to disk)
-    for the report's jobs and released at the end; worth it when the table
-    fits the cluster's storage, since otherwise each job reads only its own
-    columns from the files. ``rejected`` names sources tried before ``source``
+    for the report's three passes and released at the end; worth it when the
+    table is slow to read and fits the cluster's storage. ``rejected`` names sources tried before ``source``
     and why they failed; it is recorded with the run's facts.
     """
     started = time.perf_counter()
@@ -131,38 +161,22 @@ def run_report(spark: SparkSession, raw: DataFrame, output: str, source: str | N
             return run_report(spark, raw, output, source, view_name, threads, cache_input=False, rejected=rejected)
         finally:
             raw.unpersist()
-    ensure_not_empty(raw, "input table")
     roles = resolve_roles(raw.schema)
-    cleaned = cleaning.drop_incomplete(raw, roles.critical)
-    cleaned.createOrReplaceTempView(view_name)
-    missing = _missing_roles(roles)
-    builders = _builders(spark, raw, cleaned, raw.columns[0])
-    produced = [n for n in RESULT_NAMES if missing[n] is None]
-
-    for name in produced:
-        guard_output(spark, f"{output}/{name}", *([source] if source else []))
-    guard_output(spark, f"{output}/_run", *([source] if source else []))
-
-    def produce(name: str) -> None:
-        _write(builders[name](), f"{output}/{name}", name == SUMMARY_RESULT)
-
-    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        for future in [pool.submit(produce, n) for n in produced]:
-            future.result()
-
-    counts = [_written_count(spark, n, f"{output}/{n}", n == SUMMARY_RESULT) for n in produced]
-    skipped = {n: role for n, role in missing.items() if role is not None}
-    skipped_rows = spark.createDataFrame(
-        [(n, "skipped", None) for n in RESULT_NAMES if n in skipped],
-        "result_name string, status string, row_count bigint")
-    status = reduce(DataFrame.unionByName, counts, skipped_rows)
+    sums = shared_sums(raw, roles).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        shared = SharedResults(raw, roles, sums)
+        if shared.dataset_shape().isEmpty():
+            raise EmptyTableError("the input table has no rows")
+        status, skipped = _write_results(spark, shared, output, source, view_name, threads)
+    finally:
+        sums.unpersist()
     elapsed = time.perf_counter() - started
-    facts = {"source": source, "columns_analysed": len(cleaned.columns),
+    facts = {"source": source, "columns_analysed": len(raw.columns),
              "elapsed_seconds": round(elapsed, 3), "skipped": skipped, "rejected_sources": rejected or {}}
     spark.createDataFrame([(json.dumps(facts),)], "value string").coalesce(1).write.mode(
         "overwrite").text(f"{output}/_run")
     return ReportRun(status=status, output=output, skipped=skipped, source=source,
-                     columns_analysed=len(cleaned.columns), elapsed_seconds=elapsed)
+                     columns_analysed=len(raw.columns), elapsed_seconds=elapsed)
 
 
 def claims_report(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -177,14 +191,16 @@ def claims_report(spark: SparkSession, data_dir: str, output: str | None = None,
 def claims_report_from_csv(spark: SparkSession, candidates: Sequence[str], output: str | None = None) -> DataFrame:
     """The whole report on the first of the ``candidates`` that is readable as CSV and holds a data row.
 
-    Why earlier ones failed is recorded with the run's facts. If none
-    qualifies, ``NoSourceError`` says why for each.
+    The file is parsed once, its columns found by name; the report reads the
+    typed copy in ``<output>/loaded_claims``. Why earlier candidates failed is
+    recorded with the run's facts. If none qualifies, ``NoSourceError`` says why
+    for each.
     """
     target = output or output_path(spark, "claims_report_from_csv")
     found = locate_csv(spark, candidates)
-    guard_output(spark, f"{target}/_run", *candidates)
-    raw = read_csv(spark, found.path, claim_schema(), multiLine="true", **LOSSLESS_READ)
-    return run_report(spark, raw, target, source=found.path, rejected=found.rejected).status
+    loaded = guard_output(spark, f"{target}/loaded_claims", *candidates)
+    read_quoted_csv(spark, found.path, claim_schema(), **LOSSLESS_READ).write.mode("overwrite").parquet(loaded)
+    return run_report(spark, spark.read.parquet(loaded), target, source=found.path, rejected=found.rejected).status
 
 
 def member_report(spark: SparkSession, data_dir: str, output: str | None = None,

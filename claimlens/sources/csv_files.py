@@ -16,8 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlens.functions.expressions import qcol
 from claimlens.sources.extracts import split_fields
 from claimlens.sources.landing import NoSourceError
+from claimlens.sources.publishing import new_copy, publish, published
+from claimlens.sources.quoted_csv import MissingColumnsError
 from claimlens.workspace import guard_output, overlaps
 
 # Reader and writer options that keep every value unchanged through a round trip.
@@ -30,6 +33,10 @@ LOSSLESS_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "f
                   "timestampNTZFormat": MICROSECONDS}
 
 
+class IncompleteCopyError(RuntimeError):
+    """Raised when a copy lacks records of its source; readers keep the copy they had."""
+
+
 @dataclass
 class LocatedSource:
     """The chosen path and, for every candidate tried before it, why it failed."""
@@ -46,7 +53,7 @@ def locate_csv(spark: SparkSession, candidates: Sequence[str]) -> LocatedSource:
     rejected: dict[str, str] = {}
     for path in candidates:
         try:
-            probe = spark.read.option("header", "true").csv(path)
+            probe = spark.read.options(header="true", multiLine="true", escape='"').csv(path)
             if not probe.isEmpty():
                 return LocatedSource(path, rejected)
             rejected[path] = "no data row"
@@ -59,18 +66,22 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
              **options: str) -> DataFrame:
     """Read CSV with a header; types are inferred unless a schema is given.
 
-    Permissive parsing pads short rows with nulls and drops extra fields.
-    Pass ``multiLine='true'`` for quoted newlines (a file is then read whole
-    by one task, so only use it where values span lines).
+    The columns of a given schema are found by name, in whatever order the
+    files have them, and others are left out; a missing one raises
+    ``MissingColumnsError``, and Spark an error if the files' headers differ.
+    Permissive parsing pads short rows with nulls and drops extra fields. For
+    values that hold line breaks, use ``quoted_csv.read_quoted_csv``.
     """
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
-    for key, value in options.items():
-        reader = reader.option(key, value)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    reader = spark.read.options(**{"header": "true", "mode": "PERMISSIVE", **options})
+    if schema is None:
+        return reader.option("inferSchema", "true").csv(path)
+    wanted = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    names = reader.csv(path).columns
+    if missing := [f.name for f in wanted.fields if f.name not in names]:
+        raise MissingColumnsError(f"{path}: no column {', '.join(missing)}")
+    types = {f.name: f.dataType for f in wanted.fields}
+    in_file = T.StructType([T.StructField(name, types.get(name, T.StringType())) for name in names])
+    return reader.option("enforceSchema", "false").schema(in_file).csv(path).select(*(qcol(f.name) for f in wanted.fields))
 
 
 def profile_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
@@ -102,27 +113,36 @@ def profile_csv(spark: SparkSession, path: str, multi_line: bool = False) -> Dat
 
 
 def stage_csv(spark: SparkSession, source: str, target: str, multi_line: bool = False) -> str:
-    """Copy the CSV data at ``source`` to ``target`` with every record and value unchanged.
+    """Publish a copy of the CSV data at ``source`` at ``target``, every record and value unchanged.
 
-    Values are read as text (no inference), written with a header, replacing
-    any earlier copy. A target overlapping the source is refused.
+    Values are read as text (no inference) and written with a header. The copy
+    replaces an earlier one for readers once it is complete and has all
+    records. Returns the copy's folder. A target overlapping the source is refused.
     """
     if overlaps(spark, source, target):
         raise ValueError(f"staging target {target} overlaps the source {source}")
-    guard_output(spark, target, source)
-    reader = spark.read.options(**LOSSLESS_READ)
-    if multi_line:
-        reader = reader.option("multiLine", "true")
-    reader.csv(source).write.mode("overwrite").options(**LOSSLESS_WRITE).csv(target)
-    return target
+    reader = spark.read.options(**LOSSLESS_READ).option("multiLine", str(multi_line))
+    copy = new_copy(target)
+    reader.csv(source).write.options(**LOSSLESS_WRITE).csv(copy)
+    sent, copied = (reader.csv(path).count() for path in (source, copy))
+    if sent != copied:
+        raise IncompleteCopyError(f"{copy} has {copied} of {sent} records")
+    publish(spark, target, copy)
+    return copy
+
+
+def staged_folder(spark: SparkSession, target: str) -> str:
+    """The folder of the copy that readers of ``target`` should see."""
+    found = published(spark, target)
+    if found is None:
+        raise NoSourceError(f"nothing is staged at {target}")
+    return found["copy"]
 
 
 def verify_staged(spark: SparkSession, target: str, multi_line: bool = False) -> DataFrame:
     """One row about the staged copy: size_bytes, row_count, column_count, column_names."""
-    reader = spark.read.options(**LOSSLESS_READ)
-    if multi_line:
-        reader = reader.option("multiLine", "true")
-    staged = reader.csv(target)
+    target = staged_folder(spark, target)
+    staged = spark.read.options(**LOSSLESS_READ).option("multiLine", str(multi_line)).csv(target)
     names = staged.columns
     files = spark.read.text(target).select(F.col("_metadata.file_path").alias("f"),
                                            F.col("_metadata.file_size").alias("s")).distinct()

@@ -34,9 +34,10 @@ DEFAULT_CHUNK_LINES = 1 << 20
 
 # One CSV field, preceded by the start of the record or a comma: either a
 # quoted field (doubled quotes inside) or a run of non-comma characters. The
-# quoted form is written as an unrolled loop so the regex engine iterates
-# rather than recursing once per character of a long field.
-FIELD_PATTERN = r'(?<=^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# quoted form is an unrolled loop that never goes back, so the regex engine
+# neither recurses nor keeps a way back for each character of a long field. A
+# quote that is never closed falls to the second form.
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def csv_files(files: DataFrame) -> DataFrame:

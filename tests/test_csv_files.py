@@ -50,7 +50,7 @@ def test_staging_keeps_spaces_and_quotes(spark, scratch):
     target = os.path.join(scratch, "staged")
     csv_files.stage_csv(spark, source, target)
     csv_files.stage_csv(spark, source, target)
-    back = [tuple(r) for r in spark.read.options(**csv_files.LOSSLESS_READ).csv(target).collect()]
+    back = [tuple(r) for r in spark.read.options(**csv_files.LOSSLESS_READ).csv(csv_files.staged_folder(spark, target)).collect()]
     assert back == [(" x ", 'say "hi"')]
     info = csv_files.verify_staged(spark, target).first()
     assert (info.row_count, info.column_count, info.column_names) == (1, 2, ["a", "b"])
@@ -65,3 +65,24 @@ def test_write_summary_and_view(spark, scratch):
     assert spark.sql("select count(*) from csv_test_view").first()[0] == 2
     out = csv_files.write_summary(df.describe(), os.path.join(scratch, "summary"))
     assert spark.read.csv(out, header=True).count() == 5
+
+
+def test_a_stopped_run_leaves_the_staged_copy(spark, scratch, monkeypatch):
+    source, target = _write(scratch, "src.csv", "a,b\n1,2\n"), os.path.join(scratch, "staged")
+    csv_files.stage_csv(spark, source, target)
+
+    def stop(*args, **facts):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(csv_files, "publish", stop)
+    with pytest.raises(KeyboardInterrupt):
+        csv_files.stage_csv(spark, _write(scratch, "new.csv", "a\n5\n6\n"), target)
+    info = csv_files.verify_staged(spark, target).first()
+    assert (info.row_count, info.column_names) == (1, ["a", "b"])
+
+
+def test_columns_of_a_schema_are_found_by_name(spark, scratch):
+    path = _write(scratch, "turned.csv", "c,x,b,a\ntext,0,2.5,1\n")
+    assert csv_files.read_csv(spark, path, "a int, b double, c string").collect() == [(1, 2.5, "text")]
+    with pytest.raises(csv_files.MissingColumnsError, match="no column d"):
+        csv_files.read_csv(spark, path, "a int, d int")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from claimlens.plans import claims, landed, members, report, spelling, versions
+from claimlens.plans import claims, landed, members, published, report, spelling, versions
 from duckdb_reference import assert_matches
 
 CLAIMS_JOBS = [
@@ -15,6 +15,7 @@ CLAIMS_JOBS = [
     "numeric_histograms", "age_histogram", "numeric_pair_correlations", "dataset_shape",
     "age_summary", "age_band_counts", "gender_share", "column_null_audit", "preview_claims",
     "schema_overview", "column_roles", "claims_summary_stats", "select_by_name", "select_by_type",
+    "city_claims", "claims_of_size",
 ]
 MEMBER_JOBS = ["member_charges_by_region", "member_numeric_profile", "member_gender_share",
                "member_top_categories"]
@@ -49,6 +50,11 @@ def test_reconciled_files_match_sql(spark, data_dir, scratch):
                    landed.RECONCILE_LANDED_FILES_SQL)
 
 
+def test_published_extracts_match_sql(spark, data_dir, scratch):
+    assert_matches(published.publish_claims_extracts(spark, data_dir, scratch), data_dir,
+                   published.PUBLISH_CLAIMS_EXTRACTS_SQL)
+
+
 def test_locate_source_matches_sql(spark, data_dir):
     assert_matches(landed.locate_source(spark, data_dir), data_dir, landed.LOCATE_SOURCE_SQL)
 
