@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from claimlens.functions.expressions import is_positive, money, qcol
 from claimlens.plans.claims import CLAIM_COLUMNS, load_claims
@@ -52,6 +53,38 @@ def current_claims(spark: SparkSession, data_dir: str, output: str | None = None
     return written
 
 
+def claim_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every correction of a claim: a row per version and column whose value differs from the version before.
+
+    ``version`` is 2 for a case's first correction. Numbers are in
+    ``old_number`` and ``new_number``, text and dates in ``old_text`` and
+    ``new_text``. The time of the report is no change in itself, but a version
+    that differs in nothing else is counted. Only cases that were sent more than
+    once are read in full.
+    """
+    claims = load_claims(spark, data_dir)
+    repeated = claims.groupBy("case_number").agg(F.count("*").alias("rows")).where("rows > 1").select("case_number")
+    row = _whole_row(claims.columns)
+    in_order = Window.partitionBy("case_number").orderBy("row")
+    versions = claims.join(repeated, "case_number").select(*claims.columns).distinct().select(
+        "case_number", row.alias("row")).select(
+        "case_number", "row", F.row_number().over(in_order).alias("version"), F.lag("row").over(in_order).alias("before"))
+
+    def change(field: T.StructField) -> Column:
+        old, new = F.col("before")[field.name], F.col("row")[field.name]
+        number, none = isinstance(field.dataType, T.NumericType), F.lit(None)
+        return F.when(~old.eqNullSafe(new), F.struct(
+            F.lit(field.name).alias("column_name"),
+            *((value if number else none).cast("double").alias(name) for value, name in ((old, "old_number"), (new, "new_number"))),
+            *((none if number else value).cast("string").alias(name) for value, name in ((old, "old_text"), (new, "new_text")))))
+
+    changes = [change(f) for f in claims.schema.fields if f.name not in ("case_number", "report_ts")]
+    return versions.where("version > 1").select(
+        "case_number", "version", F.col("row")["report_ts"].alias("changed_at"),
+        F.inline(F.array_compact(F.array(*changes)))).select(
+        "case_number", "version", "changed_at", "column_name", "old_number", "new_number", "old_text", "new_text")
+
+
 def policy_claim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every claim, the other claims of its policy on the same day and in the year before.
 
@@ -122,6 +155,22 @@ SELECT * EXCLUDE (place) FROM (
 WHERE place = 1
 """
 
+_NUMBERS = ("bigint", "int", "double")
+
+# Each version of a case beside the one before it, column by column.
+CLAIM_CHANGE_LOG_SQL = f"""
+WITH versions AS (
+  SELECT *, row_number() OVER w AS version, LAG(v) OVER w AS old
+  FROM (SELECT *, v FROM (SELECT DISTINCT * FROM insurance_claims) AS v)
+  WINDOW w AS (PARTITION BY case_number ORDER BY report_ts NULLS FIRST, {', '.join(f'{c} NULLS FIRST' for c, _ in CLAIM_COLUMNS)}))
+""" + "\nUNION ALL\n".join(
+    f"SELECT case_number, CAST(version AS INTEGER) AS version, report_ts AS changed_at, '{c}' AS column_name, "
+    + (f"CAST(old.{c} AS DOUBLE) AS old_number, CAST({c} AS DOUBLE) AS new_number, NULL::VARCHAR AS old_text, NULL::VARCHAR AS new_text "
+       if kind in _NUMBERS else
+       f"NULL::DOUBLE AS old_number, NULL::DOUBLE AS new_number, CAST(old.{c} AS VARCHAR) AS old_text, CAST({c} AS VARCHAR) AS new_text ")
+    + f"FROM versions WHERE version > 1 AND {c} IS DISTINCT FROM old.{c}"
+    for c, kind in CLAIM_COLUMNS if c not in ("case_number", "report_ts"))
+
 _MONEY = "CASE WHEN isfinite({0}) THEN CAST({0} AS DECIMAL(28,2)) END"
 _POSITIVE = "COALESCE(contains({0}, 'Y') OR contains(lower({0}), 'yes'), FALSE)"
 

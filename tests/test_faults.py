@@ -1,12 +1,14 @@
 """Cases at the edge: late headers, large numbers, text with spaces, outputs that become empty."""
 
 import math
+import random
+import statistics
 from fractions import Fraction
 
 import pytest
 
 from claimlens.functions.expressions import money, money_average, money_sum, text_number
-from claimlens.operators import profile
+from claimlens.operators import distributions, profile, sampling
 from claimlens.plans import landed
 from claimlens.sources import csv_files, extracts
 from claimlens.workspace import UnsafeOutputError, guard_output
@@ -107,3 +109,35 @@ def test_batches_that_become_empty_lose_their_rows(spark, scratch):
         "position").collect()] == ["case_number", "age"]
     report = landed.landed_batch_report(spark, bare, scratch + "/summary", scratch + "/typed").first()
     assert report.rows_loaded == 0
+
+
+def test_fields_with_very_many_quotes(spark):
+    text = '1,"' + '""' * 100_000 + 'x",2'
+    fields = spark.createDataFrame([(text,)], "text string").select(extracts.split_fields(F.col("text"))).first()[0]
+    assert fields == ["1", '"' * 100_000 + "x", "2"]
+
+
+def test_ages_kept_as_text(spark):
+    ages = ["25", " 30 ", "?", None, "NaN", "47.5", "", "101", "26"]
+    text = spark.createDataFrame([(a,) for a in ages], "age string")
+    numbers = spark.createDataFrame([(25.0,), (30.0,), (47.5,), (101.0,), (26.0,)], "age double")
+    for result in (distributions.age_summary, distributions.histogram, distributions.band_counts):
+        assert result(text).collect() == result(numbers).collect()
+
+
+def test_exact_median_of_a_value_per_row(spark):
+    rng = random.Random(2)
+    inf = float("inf")
+    cases = [[rng.gauss(0, 1) * 10 ** rng.randint(-300, 300) for _ in range(501)], [rng.random() for _ in range(20_000)],
+             [5.0] * 7 + [6.0] * 7, [1.0], [-inf, inf, 3.0, 4.0], [1e308, -1e308, 1.7e308, 0.5], []]
+    for values in cases:
+        found = distributions.age_summary(spark.createDataFrame([(v,) for v in values], "age double")).first()
+        assert found["median"] == (statistics.median(values) if values else None)
+
+
+def test_sample_of_an_exact_size(spark):
+    df = spark.range(5000).selectExpr("id div 3 as key", "id as v").union(spark.createDataFrame([(None, 1)] * 4 + [(7, 7)] * 900, "key long, v long"))
+    for n in (0, 1, 2, 100, 999, 5904, 9999):
+        found = sampling.sample_of_size(df, n, "key").collect()
+        assert len(found) == min(n, 5904)
+        assert sorted(map(str, found)) == sorted(map(str, sampling.sample_of_size(df.repartition(7), n, "key").collect()))

@@ -36,7 +36,7 @@ def test_member_job_matches_sql(spark, data_dir, name):
     assert_matches(getattr(members, name)(spark, data_dir), data_dir, getattr(members, name.upper() + "_SQL"))
 
 
-@pytest.mark.parametrize("name", ["current_claims", "policy_claim_history", "claims_development"])
+@pytest.mark.parametrize("name", ["current_claims", "claim_change_log", "policy_claim_history", "claims_development"])
 def test_claim_versions_match_sql(spark, data_dir, name):
     assert_matches(getattr(versions, name)(spark, data_dir), data_dir, getattr(versions, name.upper() + "_SQL"))
 
