@@ -171,8 +171,8 @@ def text_summary(df: DataFrame, group: str | None = None) -> DataFrame:
     """The rows of ``summary_stats`` for text columns, from one aggregate over all of them."""
     columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != group]
     aggs = [a for i, c in enumerate(columns) for a in (
-        F.count(qcol(c)).alias(f"n_{i}"), F.avg(text_number(qcol(c))).alias(f"mean_{i}"),
-        F.stddev_samp(text_number(qcol(c))).alias(f"sd_{i}"), F.min(qcol(c)).alias(f"lo_{i}"), F.max(qcol(c)).alias(f"hi_{i}"))]
+        F.count(f"text_{i}").alias(f"n_{i}"), F.avg(f"number_{i}").alias(f"mean_{i}"), F.stddev_samp(f"number_{i}").alias(f"sd_{i}"),
+        F.min(f"text_{i}").alias(f"lo_{i}"), F.max(f"text_{i}").alias(f"hi_{i}"))]
     none = F.lit(None).cast("double")
     rows = F.array(*[F.struct(
         F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("count"), F.col(f"mean_{i}").alias("mean"),
@@ -182,7 +182,9 @@ def text_summary(df: DataFrame, group: str | None = None) -> DataFrame:
     if not columns:
         return df.sparkSession.createDataFrame([], SUMMARY_COLUMNS).select(
             *(F.lit(None).cast(df.schema[group].dataType).alias(v) for v in value), "*")
-    return df.groupBy(*(qcol(group).alias(v) for v in value)).agg(*aggs).select(*value, F.inline(rows))
+    texts = df.select(*(qcol(group).alias(v) for v in value), *(
+        c for i, name in enumerate(columns) for c in (qcol(name).alias(f"text_{i}"), text_number(qcol(name)).alias(f"number_{i}"))))
+    return texts.groupBy(*value).agg(*aggs).select(*value, F.inline(rows))
 
 
 def number_summary(stats: DataFrame, *keep: str) -> DataFrame:
@@ -249,12 +251,13 @@ def describe_table(df: DataFrame) -> DataFrame:
     if numbers:
         stats = df.select(F.inline(F.array(*number_rows(df, numbers)))).groupBy("position").agg(*number_stats())
         found = stats.agg(F.map_from_entries(F.collect_list(F.struct("position", F.struct("mean", "stddev"))))).scalar()
-    aggs = []
+    aggs, values = [], []
     for i, f in enumerate(keep):
-        c = qcol(f.name)
-        aggs += [F.count(c).alias(f"count_{i}"), F.min(c).alias(f"min_{i}"), F.max(c).alias(f"max_{i}")]
+        values.append(qcol(f.name).alias(f"value_{i}"))
+        aggs += [F.count(f"value_{i}").alias(f"count_{i}"), F.min(f"value_{i}").alias(f"min_{i}"), F.max(f"value_{i}").alias(f"max_{i}")]
         if not is_numeric(f.dataType):
-            aggs += [F.avg(text_number(c)).alias(f"mean_{i}"), F.stddev_samp(text_number(c)).alias(f"stddev_{i}")]
+            values.append(text_number(qcol(f.name)).alias(f"number_{i}"))
+            aggs += [F.avg(f"number_{i}").alias(f"mean_{i}"), F.stddev_samp(f"number_{i}").alias(f"stddev_{i}")]
 
     def value(stat: str, i: int) -> Column:
         if stat in ("mean", "stddev") and is_numeric(keep[i].dataType):
@@ -264,7 +267,7 @@ def describe_table(df: DataFrame) -> DataFrame:
     rows = F.array(*[
         F.struct(F.lit(stat).alias("summary"), *[value(stat, i).cast("string").alias(f"c{i}") for i in range(len(keep))])
         for stat in ("count", "mean", "stddev", "min", "max")])
-    wide = df.agg(*aggs)
+    wide = df.select(*values).agg(*aggs)
     return (wide if found is None else wide.withColumn("found", found)).select(F.inline(rows)).select(
         "summary", *[F.col(f"c{i}").alias(f.name) for i, f in enumerate(keep)])
 

@@ -30,22 +30,31 @@ def shared_sums(raw: DataFrame, roles: ColumnRoles) -> DataFrame:
     counted = dict.fromkeys(c for c in (roles.age, roles.gender, roles.group, roles.fraud, *roles.categorical) if c)
     numbers = columns_by_type(raw.schema, "numeric")
 
-    def entry(kind: str, column: str | None = None, value: Column | None = None, x: Column | None = None,
-              whole: Column | None = None, amount: Column | None = None) -> Column:
-        fields = {"kind": (F.lit(kind), "string"), "column_name": (F.lit(column), "string"), "value": (value, "string"),
-                  "x": (x, "double"), "whole": (whole, "bigint"), "amount": (amount, "decimal(28,2)")}
-        return F.struct(*((F.lit(None) if c is None else c).cast(kind_).alias(name) for name, (c, kind_) in fields.items()))
-
-    entries = [entry(WHOLE_TABLE)] + [
-        entry(VALUE, c, qcol(c), amount=money(qcol(roles.amount)) if roles.amount and c == roles.group else None)
-        for c in counted] + [
-        entry(NUMBER, c, None, qcol(c), profile.whole_number(raw, c)) for c in numbers]
-    rows = raw.select(complete_predicate(roles.critical).alias("keeps"), F.inline(F.array(*entries)))
+    entries: list[tuple[str, str | None]] = []
+    structs: list[Column] = []
+
+    def add(kind: str, column: str | None = None, value: Column | None = None, x: Column | None = None,
+            whole: Column | None = None, amount: Column | None = None) -> None:
+        fields = {"value": (value, "string"), "x": (x, "double"), "whole": (whole, "bigint"), "amount": (amount, "decimal(28,2)")}
+        structs.append(F.struct(F.lit(len(entries)).alias("entry"), *(
+            (F.lit(None) if c is None else c).cast(data_type).alias(name) for name, (c, data_type) in fields.items())))
+        entries.append((kind, column))
+
+    add(WHOLE_TABLE)
+    for c in counted:
+        add(VALUE, c, qcol(c), amount=money(qcol(roles.amount)) if roles.amount and c == roles.group else None)
+    first_number = len(entries)
+    for c in numbers:
+        add(NUMBER, c, x=qcol(c), whole=profile.whole_number(raw, c))
+    rows = raw.select(complete_predicate(roles.critical).alias("keeps"), F.inline(F.array(*structs)))
     amount = F.when(F.col("keeps"), F.col("amount"))
-    return rows.where(F.col("keeps") | (F.col("kind") != NUMBER)).groupBy("kind", "column_name", "value").agg(
+    sums = rows.where(F.col("keeps") | (F.col("entry") < first_number)).groupBy("entry", "value").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("keeps").alias("kept"),
         F.sum(amount).cast("decimal(38,2)").alias("total_amount"), F.count(amount).alias("amounts"),
         *profile.number_stats())
+    names = [F.array(*(F.lit(names[i]) for names in entries))[F.col("entry")].alias(name)
+             for i, name in enumerate(("kind", "column_name"))]
+    return sums.select(*names, "*").drop("entry")
 
 
 @dataclass

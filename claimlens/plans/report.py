@@ -40,6 +40,7 @@ RESULT_NAMES = (
     "fraud_share", "category_amounts", "claims_summary_stats",
 )
 SUMMARY_RESULT = "claims_summary_stats"
+TABLE_RESULTS = (SUMMARY_RESULT, "scatter_pairs")
 DEFAULT_VIEW = "insurance_data"
 REPORT_THREADS = 4
 
@@ -129,7 +130,8 @@ def _write_results(spark: SparkSession, shared: SharedResults, output: str, sour
         _write(builders[name](), f"{output}/{name}", name == SUMMARY_RESULT)
 
     with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
-        for future in [pool.submit(produce, n) for n in produced]:
+        # The results that read the table start first; the others only read the shared sums.
+        for future in [pool.submit(produce, n) for n in sorted(produced, key=lambda n: n not in TABLE_RESULTS)]:
             future.result()
 
     counts = [_written_count(spark, n, f"{output}/{n}", n == SUMMARY_RESULT) for n in produced]
