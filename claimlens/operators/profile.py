@@ -85,18 +85,24 @@ def _exact_sum(value: Column) -> Column:
     return (top * F.lit(2 ** (2 * LIMB)) + middle * F.lit(2 ** LIMB) + low).cast("decimal(38,0)")
 
 
-def moments(x: Column, whole: Column) -> tuple[Column, Column]:
+def moments(x: Column, whole: Column, side_by_side: bool = False) -> tuple[Column, Column]:
     """Aggregates for the mean and the sample standard deviation of ``x``.
 
     One-pass moments of large identifiers lose digits, so whole numbers are
     summed exactly, with their squares, and only the last division rounds.
     Columns with other values, and sums beyond 38 digits, use Spark's own aggregates.
+    Sums of integers are quickest for a row per value; for many columns
+    ``side_by_side`` there would be too many of them, and decimals are used.
     """
     n = F.when((F.count(whole) == F.count(x)) & (F.count(whole) > 0), F.count(whole)).cast("decimal(19,0)")
-    high, low = F.shiftright(whole, HALF), whole.bitwiseAND(F.lit(2 ** HALF - 1))
-    total = _exact_sum(whole)
-    squares = F.try_add(F.try_multiply(_exact_sum(high * high), F.lit(2 ** (2 * HALF))), F.try_add(
-        F.try_multiply(_exact_sum(high * low), F.lit(2 ** (HALF + 1))), _exact_sum(low * low)))
+    if side_by_side:
+        decimal = whole.cast("decimal(19,0)")
+        total, squares = F.try_sum(decimal), F.try_sum(decimal * decimal)
+    else:
+        high, low = F.shiftright(whole, HALF), whole.bitwiseAND(F.lit(2 ** HALF - 1))
+        total = _exact_sum(whole)
+        squares = F.try_add(F.try_multiply(_exact_sum(high * high), F.lit(2 ** (2 * HALF))), F.try_add(
+            F.try_multiply(_exact_sum(high * low), F.lit(2 ** (HALF + 1))), _exact_sum(low * low)))
     rest = total % n
     centre = ((total - rest) / n).cast("decimal(20,0)")
     about = F.try_subtract(squares, F.try_multiply(centre, total + rest)).cast("double")
@@ -163,41 +169,30 @@ def summarised_fields(df: DataFrame) -> list[T.StructField]:
     return [f for f in df.schema.fields if is_numeric(f.dataType) or isinstance(f.dataType, T.StringType)]
 
 
-SUMMARY_COLUMNS = ("column_name string, count bigint, mean double, stddev double, "
-                   "min_number double, max_number double, min_text string, max_text string")
-
-
-def text_summary(df: DataFrame, group: str | None = None) -> DataFrame:
-    """The rows of ``summary_stats`` for text columns, from one aggregate over all of them."""
-    columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name != group]
-    aggs = [a for i, c in enumerate(columns) for a in (
-        F.count(f"text_{i}").alias(f"n_{i}"), F.avg(f"number_{i}").alias(f"mean_{i}"), F.stddev_samp(f"number_{i}").alias(f"sd_{i}"),
-        F.min(f"text_{i}").alias(f"lo_{i}"), F.max(f"text_{i}").alias(f"hi_{i}"))]
-    none = F.lit(None).cast("double")
-    rows = F.array(*[F.struct(
-        F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("count"), F.col(f"mean_{i}").alias("mean"),
-        F.col(f"sd_{i}").alias("stddev"), none.alias("min_number"), none.alias("max_number"),
-        F.col(f"lo_{i}").alias("min_text"), F.col(f"hi_{i}").alias("max_text")) for i, c in enumerate(columns)])
-    value = [] if group is None else ["group_value"]
+def summary_of(df: DataFrame, columns: Sequence[str], group: str | None = None) -> DataFrame:
+    """The rows of ``summary_stats`` for some numeric and text columns, from one aggregate over all of them."""
+    keys = [] if group is None else ["group_value"]
+    values, aggs, rows, none = [], [], [], F.lit(None)
+    for i, c in enumerate(columns):
+        number = is_numeric(df.schema[c].dataType)
+        values += [(qcol(c).cast("double") if number else text_number(qcol(c))).alias(f"number_{i}")]
+        values += [(whole_number(df, c) if number else qcol(c)).alias(f"other_{i}")]
+        shown, x = f"number_{i}" if number else f"other_{i}", F.col(f"number_{i}")
+        mean, stddev = moments(x, F.col(f"other_{i}"), side_by_side=True) if number else (F.avg(x), F.stddev_samp(x))
+        aggs += [F.count(shown).alias(f"n_{i}"), mean.alias(f"mean_{i}"), stddev.alias(f"sd_{i}"),
+                 F.min(shown).alias(f"lo_{i}"), F.max(shown).alias(f"hi_{i}")]
+        low, high = F.col(f"lo_{i}"), F.col(f"hi_{i}")
+        rows.append(F.struct(
+            F.lit(c).alias("column_name"), F.col(f"n_{i}").alias("count"), F.col(f"mean_{i}").alias("mean"),
+            F.col(f"sd_{i}").alias("stddev"),
+            *((value if number else none).cast("double").alias(name) for value, name in ((low, "min_number"), (high, "max_number"))),
+            *((none if number else value).cast("string").alias(name) for value, name in ((low, "min_text"), (high, "max_text")))))
     if not columns:
-        return df.sparkSession.createDataFrame([], SUMMARY_COLUMNS).select(
-            *(F.lit(None).cast(df.schema[group].dataType).alias(v) for v in value), "*")
-    texts = df.select(*(qcol(group).alias(v) for v in value), *(
-        c for i, name in enumerate(columns) for c in (qcol(name).alias(f"text_{i}"), text_number(qcol(name)).alias(f"number_{i}"))))
-    return texts.groupBy(*value).agg(*aggs).select(*value, F.inline(rows))
-
-
-def number_summary(stats: DataFrame, *keep: str) -> DataFrame:
-    """The rows of ``summary_stats`` for numeric columns, from their ``number_stats``."""
-    none = F.lit(None).cast("string")
-    return stats.select(*keep, "column_name", F.col("n").alias("count"), "mean", "stddev", F.col("min").alias("min_number"),
-                        F.col("max").alias("max_number"), none.alias("min_text"), none.alias("max_text"))
-
-
-def in_schema_order(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """A small table of one row per column, in the order of ``columns``."""
-    place = F.array_position(F.array(*map(F.lit, columns)), F.col("column_name"))
-    return summary.coalesce(1).sortWithinPartitions(place) if columns else summary
+        kind = "" if group is None else f"group_value {df.schema[group].dataType.simpleString()}, "
+        return df.sparkSession.createDataFrame([], kind + "column_name string, count bigint, mean double, stddev double, "
+                                               "min_number double, max_number double, min_text string, max_text string")
+    return df.select(*(qcol(group).alias(key) for key in keys), *values).groupBy(*keys).agg(*aggs).select(
+        *keys, F.inline(F.array(*rows)))
 
 
 def summary_stats(df: DataFrame, group: str | None = None) -> DataFrame:
@@ -208,30 +203,23 @@ def summary_stats(df: DataFrame, group: str | None = None) -> DataFrame:
     that read fully as a number after trimming; min_text and max_text compare
     by code point. Dates, timestamps and other types are left out. With
     ``group`` the statistics are computed per value of that column, which is
-    kept as ``group_value``. Text and numbers are two aggregates: numbers are
-    quickest as a row per value with few sums, text in one row for all columns.
+    kept as ``group_value``.
     """
-    numbers = [f.name for f in df.schema.fields if is_numeric(f.dataType) and f.name != group]
-    if group is not None:
-        text = text_summary(df, group)
-        if not numbers:
-            return text
-        stats = df.select(qcol(group).alias("group_value"), F.inline(F.array(*number_rows(df, numbers)))).groupBy(
-            "group_value", "position", "column_name").agg(*number_stats())
-        return text.unionByName(number_summary(stats, "group_value"))
-    return complete_summary(df, df.select(F.inline(F.array(*number_rows(df, numbers)))).groupBy("column_name").agg(
-        *number_stats()) if numbers else None)
-
-
-def complete_summary(df: DataFrame, stats: DataFrame | None) -> DataFrame:
+    return summary_of(df, [f.name for f in summarised_fields(df) if f.name != group], group)
+
+
+def complete_summary(df: DataFrame, stats: DataFrame) -> DataFrame:
     """``summary_stats`` of ``df``, with the ``number_stats`` of its numeric columns at hand in ``stats``."""
-    fields = summarised_fields(df)
-    numbers = [(f.name,) for f in fields if is_numeric(f.dataType)]
-    summary = text_summary(df)
-    if numbers:  # a table without rows has no figures, but still its columns
-        found = df.sparkSession.createDataFrame(numbers, "column_name string").join(stats, "column_name", "left")
-        summary = summary.unionByName(number_summary(found.withColumn("n", F.coalesce("n", F.lit(0)))))
-    return in_schema_order(summary, [f.name for f in fields])
+    columns, none = [f.name for f in summarised_fields(df)], F.lit(None).cast("string")
+    text = summary_of(df, [c for c in columns if isinstance(df.schema[c].dataType, T.StringType)])
+    numbers = stats.select("column_name", F.col("n").alias("count"), "mean", "stddev", F.col("min").alias("min_number"),
+                           F.col("max").alias("max_number"), none.alias("min_text"), none.alias("max_text"))
+    return in_schema_order(text.unionByName(numbers), columns)
+
+
+def in_schema_order(summary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A small table of one row per column, in the order of ``columns``."""
+    return summary.coalesce(1).sortWithinPartitions(F.array_position(F.array(*map(F.lit, columns)), F.col("column_name")))
 
 
 def describe_table(df: DataFrame) -> DataFrame:
