@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.expressions import is_positive
-from claimlens.operators import cleaning, profile
+from claimlens.operators import cleaning, drift, profile
 from claimlens.operators.roles import resolve_roles
-from claimlens.plans.claims import claim_schema
+from claimlens.plans.claims import claim_schema, load_claims
 from claimlens.sources import extracts, landing, schema_inference
 from claimlens.sources.csv_files import LOSSLESS_WRITE
 from claimlens.tables import EXTRACT_FILES, EXTRACT_LINES, SEND_LOG, load_table, table_path
@@ -193,6 +193,22 @@ def landed_batch_report(spark: SparkSession, data_dir: str, output: str | None =
     return with_failures(report, F.col("rows_loaded") == 0, "no rows were loaded", "loaded_batches", data_dir)
 
 
+def landed_batch_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Per batch and text or number column: how far its loaded rows have moved from the known claims.
+
+    A changed export shows before it distorts reports: a column that is missing
+    from the file, or comes in another unit or spelling, gets a high ``shift``
+    (``operators.drift``). ``<output>/columns`` holds the result, which is
+    returned, and ``<output>/values`` the counted values behind it; both
+    replace earlier output.
+    """
+    output = output or output_path(spark, "landed_drift")
+    values, columns = (guard_output(spark, f"{output}/{name}", data_dir) for name in ("values", "columns"))
+    typed = load_landed_claims(spark, data_dir, f"{output}/claims")
+    drift.column_drift(load_claims(spark, data_dir), typed, "batch_id", values).write.mode("overwrite").parquet(columns)
+    return spark.read.parquet(columns)
+
+
 def landed_batch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches whose load would stop: no qualifying file, or an empty loaded table.
 
