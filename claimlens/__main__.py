@@ -9,7 +9,8 @@ table; ``report-csv`` does so for the first CSV location that holds claims;
 writes them as Parquet to ``--output``, and with ``--batch`` ends with an error
 if that landing batch failed; ``query`` prints the result of any SQL over the
 cleaned claims; ``publish`` publishes the landed extracts at ``--place`` and ends
-with an error if any batch failed; ``ingest`` processes every
+with an error if any batch failed; ``score`` ranks landed claims for review with
+the model at ``--model``, which is learnt first if there is none; ``ingest`` processes every
 landed extract in a landing folder once and exits; ``stream`` brings all
 running results up to date with the claim files in a folder.
 """
@@ -21,13 +22,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from claimlens.plans import claims, landed, members, model, published, report, spelling, versions
+from claimlens.plans import claims, landed, members, model, published, report, scoring, spelling, versions
 from claimlens.plans.claims import claim_schema
 from claimlens.sources import landing
 from claimlens.streaming import aggregates, ingest
 from claimlens.workspace import guard_output
 
-JOB_MODULES = (claims, members, landed, model, published, versions, spelling)
+JOB_MODULES = (claims, members, landed, model, published, versions, spelling, scoring)
 # What raises an error for a batch that a job could not serve.
 BATCH_CHECKS = {"locate_source": landing.require_source, "upload_claims_extract": landing.require_local_extract,
                 "landed_batch_report": landed.require_loaded}
@@ -66,6 +67,10 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("publish")
     p.add_argument("--data-dir", required=True)
     p.add_argument("--place", required=True)
+    p = sub.add_parser("score")
+    p.add_argument("--data-dir", required=True)
+    p.add_argument("--model", required=True)
+    p.add_argument("--output")
     p = sub.add_parser("ingest")
     p.add_argument("--landing", required=True)
     p.add_argument("--checkpoint", required=True)
@@ -107,6 +112,9 @@ def main(argv: list[str] | None = None) -> int:
         failed = [row["batch_id"] for row in result.where("status != 'published'").select("batch_id").toLocalIterator()]
         if failed:
             raise SystemExit(f"not published: batches {', '.join(map(str, failed))}")
+    elif args.command == "score":
+        scoring.score_landed_claims(spark, args.data_dir, args.model, args.output).orderBy(
+            "review_rank", "batch_id").show(50, truncate=False)
     elif args.command == "ingest":
         ingest.start_ingest(spark, args.landing, args.checkpoint, args.target, claim_schema(),
                             args.files_per_trigger).awaitTermination()

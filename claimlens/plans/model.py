@@ -19,7 +19,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,26 +45,32 @@ class FraudModel:
     label_column: str
 
 
-def model_frame(df: DataFrame, key: str, label_column: str) -> tuple[DataFrame, list[str]]:
-    """Label plus cleaned feature columns; returns the frame and the feature names."""
-    features: list[str] = []
-    cols = [qcol(key).alias(key), qcol(label_column).alias(label_column),
-            is_positive(qcol(label_column)).cast("double").alias("label")]
-    for f in df.schema.fields:
-        if f.name in (key, label_column) or f.name in EXCLUDED_FEATURES:
+def feature_columns(schema: T.StructType, *left_out: str) -> tuple[list[Column], list[str]]:
+    """The features of a claims table, and their names: text as it is, numbers with a flag for missing ones."""
+    columns, names = [], []
+
+    def add(column: Column) -> None:
+        names.append(f"f_{len(names)}")
+        columns.append(column.alias(names[-1]))
+
+    for f in schema.fields:
+        if f.name in left_out or f.name in EXCLUDED_FEATURES:
             continue
-        c = qcol(f.name)
         if isinstance(f.dataType, T.StringType):
-            cols.append(c.alias(f"f_{len(features)}"))
-            features.append(f"f_{len(features)}")
+            add(qcol(f.name))
         elif isinstance(f.dataType, T.NumericType):
-            x = c.cast("double")
-            bad = x.isNull() | F.isnan(x)
-            cols.append(F.when(bad, F.lit(0.0)).otherwise(x).alias(f"f_{len(features)}"))
-            features.append(f"f_{len(features)}")
-            cols.append(F.when(bad, F.lit("missing")).alias(f"f_{len(features)}"))
-            features.append(f"f_{len(features)}")
-    return df.select(*cols), features
+            x = qcol(f.name).cast("double")
+            known = F.coalesce(F.abs(x) < float("inf"), F.lit(False))
+            add(F.when(known, x).otherwise(F.lit(0.0)))
+            add(F.when(~known, F.lit("missing")))
+    return columns, names
+
+
+def model_frame(df: DataFrame, key: str, label_column: str) -> tuple[DataFrame, list[str]]:
+    """Label plus cleaned feature columns; returns the frame and the feature names."""
+    columns, names = feature_columns(df.schema, key, label_column)
+    return df.select(qcol(key).alias(key), qcol(label_column).alias(label_column),
+                     is_positive(qcol(label_column)).cast("double").alias("label"), *columns), names
 
 
 def split(df: DataFrame, key: str, fraction: float = HOLDOUT_FRACTION,
