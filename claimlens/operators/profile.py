@@ -71,7 +71,12 @@ def whole_number(df: DataFrame, column: str) -> Column:
     if not isinstance(df.schema[column].dataType, T.IntegralType):
         return F.lit(None).cast("bigint")
     value = qcol(column).cast("bigint")
-    return F.when((value < 2 ** 62) & (value > -2 ** 62), value)
+    return value if is_short(df, column) else F.when((value < 2 ** 62) & (value > -2 ** 62), value)
+
+
+def is_short(df: DataFrame, column: str) -> bool:
+    """Whether the column holds whole numbers of at most 32 bits, whose squares fit 64 bits."""
+    return isinstance(df.schema[column].dataType, (T.IntegerType, T.ShortType, T.ByteType))
 
 
 def _exact_sum(value: Column) -> Column:
@@ -85,7 +90,7 @@ def _exact_sum(value: Column) -> Column:
     return (top * F.lit(2 ** (2 * LIMB)) + middle * F.lit(2 ** LIMB) + low).cast("decimal(38,0)")
 
 
-def moments(x: Column, whole: Column, side_by_side: bool = False) -> tuple[Column, Column]:
+def moments(x: Column, whole: Column, side_by_side: bool = False, short: bool = False) -> tuple[Column, Column]:
     """Aggregates for the mean and the sample standard deviation of ``x``.
 
     One-pass moments of large identifiers lose digits, so whole numbers are
@@ -93,9 +98,13 @@ def moments(x: Column, whole: Column, side_by_side: bool = False) -> tuple[Colum
     Columns with other values, and sums beyond 38 digits, use Spark's own aggregates.
     Sums of integers are quickest for a row per value; for many columns
     ``side_by_side`` there would be too many of them, and decimals are used.
+    If all values are ``short`` (see ``is_short``), these never overflow and
+    need no other aggregates beside them.
     """
     n = F.when((F.count(whole) == F.count(x)) & (F.count(whole) > 0), F.count(whole)).cast("decimal(19,0)")
-    if side_by_side:
+    if side_by_side and short:
+        total, squares = F.sum(whole.cast("decimal(19,0)")), F.sum((whole * whole).cast("decimal(28,0)"))
+    elif side_by_side:
         decimal = whole.cast("decimal(19,0)")
         total, squares = F.try_sum(decimal), F.try_sum(decimal * decimal)
     else:
@@ -108,7 +117,10 @@ def moments(x: Column, whole: Column, side_by_side: bool = False) -> tuple[Colum
     about = F.try_subtract(squares, F.try_multiply(centre, total + rest)).cast("double")
     count, part = n.cast("double"), rest.cast("double")
     deviation = F.when(n > 1, F.sqrt((about - part * part / count) / (count - 1)))
-    return F.coalesce(centre.cast("double") + part / count, F.avg(x)), F.coalesce(deviation, F.stddev_samp(x))
+    mean = centre.cast("double") + part / count
+    if side_by_side and short:
+        return mean, deviation
+    return F.coalesce(mean, F.avg(x)), F.coalesce(deviation, F.stddev_samp(x))
 
 
 def number_rows(df: DataFrame, columns: Sequence[str]) -> list[Column]:
@@ -178,7 +190,7 @@ def summary_of(df: DataFrame, columns: Sequence[str], group: str | None = None)
         values += [(qcol(c).cast("double") if number else text_number(qcol(c))).alias(f"number_{i}")]
         values += [(whole_number(df, c) if number else qcol(c)).alias(f"other_{i}")]
         shown, x = f"number_{i}" if number else f"other_{i}", F.col(f"number_{i}")
-        mean, stddev = moments(x, F.col(f"other_{i}"), side_by_side=True) if number else (F.avg(x), F.stddev_samp(x))
+        mean, stddev = moments(x, F.col(f"other_{i}"), True, is_short(df, c)) if number else (F.avg(x), F.stddev_samp(x))
         aggs += [F.count(shown).alias(f"n_{i}"), mean.alias(f"mean_{i}"), stddev.alias(f"sd_{i}"),
                  F.min(shown).alias(f"lo_{i}"), F.max(shown).alias(f"hi_{i}")]
         low, high = F.col(f"lo_{i}"), F.col(f"hi_{i}")
