@@ -93,6 +93,16 @@ def test_all_results_stand_for_the_same_claims(spark, scratch, claims_half):
                                         for name, rows in want.items()), key=str)
 
 
+def test_small_extracts_are_ingested_into_one_file(spark, scratch, data_root):
+    files = spark.read.parquet(os.path.join(data_root, "odd", "extract_files.parquet"))
+    lines = spark.read.parquet(os.path.join(data_root, "odd", "claim_extract_lines.parquet"))
+    landing_dir, tables = os.path.join(scratch, "landing"), os.path.join(scratch, "tables")
+    ingest.land_extracts(files, lines, landing_dir)
+    ingest.start_ingest(spark, landing_dir, os.path.join(scratch, "ckpt"), tables, claim_schema(), 100).awaitTermination()
+    log = os.path.join(tables, "ingest_log", "ingest_batch=0")
+    assert len([name for name in os.listdir(log) if name.endswith(".parquet")]) == 1
+
+
 def test_nothing_landed_gives_empty_result(spark, scratch, claims_half):
     whole, _, _ = claims_half
     landing_dir = os.path.join(scratch, "landing")
