@@ -93,6 +93,22 @@ def test_all_results_stand_for_the_same_claims(spark, scratch, claims_half):
                                         for name, rows in want.items()), key=str)
 
 
+@pytest.mark.parametrize("name", ["top_categories"])
+def test_state_has_no_more_partitions_than_cores(spark, scratch, claims_half, name):
+    whole, early, _ = claims_half
+    landing_dir, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
+    _land(early, landing_dir, 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        aggregates.run_streaming_result(spark, name, landing_dir, whole.schema, ckpt, os.path.join(scratch, "state"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    stored = [p for p in os.listdir(os.path.join(ckpt, "state", "0")) if p.isdigit()]
+    assert len(stored) <= spark.sparkContext.defaultParallelism
+
+
 def test_small_extracts_are_ingested_into_one_file(spark, scratch, data_root):
     files = spark.read.parquet(os.path.join(data_root, "odd", "extract_files.parquet"))
     lines = spark.read.parquet(os.path.join(data_root, "odd", "claim_extract_lines.parquet"))
