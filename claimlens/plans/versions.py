@@ -40,17 +40,26 @@ def current_claims(spark: SparkSession, data_dir: str, output: str | None = None
 
     Both replace earlier output: ``<output>/current`` holds one row per case
     and ``<output>/history`` each older version once. The first is returned.
+    The few cases that were sent again are compared in full, the others only
+    gathered once.
     """
     output = output or output_path(spark, "claim_versions")
     current, history = (guard_output(spark, f"{output}/{name}", data_dir) for name in ("current", "history"))
     claims = load_claims(spark, data_dir)
-    newest_versions(claims).write.mode("overwrite").parquet(current)
-    written = spark.read.parquet(current)
-    row = F.struct(*map(qcol, claims.columns))
-    corrected = written.where("versions > 1").select("case_number", row.alias("kept"))
-    claims.join(corrected, "case_number").where(~row.eqNullSafe(F.col("kept"))).select(
-        *claims.columns).distinct().write.mode("overwrite").parquet(history)
-    return written
+    row = _whole_row(claims.columns)
+    newest_first = F.row_number().over(Window.partitionBy("case_number").orderBy(row.desc()))
+    claims.join(_repeated_cases(claims), "case_number").select(*claims.columns).distinct().withColumn(
+        "place", newest_first).where("place > 1").drop("place").write.mode("overwrite").parquet(history)
+    older = spark.read.parquet(history).groupBy("case_number").agg(F.count("*").alias("older"))
+    claims.groupBy("case_number").agg(F.max(row).alias("row")).join(older, "case_number", "left").select(
+        *(F.col("row")[c].alias(c) for c in claims.columns), (F.coalesce("older", F.lit(0)) + 1).cast("bigint").alias("versions")
+    ).write.mode("overwrite").parquet(current)
+    return spark.read.parquet(current)
+
+
+def _repeated_cases(claims: DataFrame) -> DataFrame:
+    """The cases that were sent more than once."""
+    return claims.groupBy("case_number").agg(F.count("*").alias("rows")).where("rows > 1").select("case_number")
 
 
 def claim_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +72,9 @@ def claim_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     once are read in full.
     """
     claims = load_claims(spark, data_dir)
-    repeated = claims.groupBy("case_number").agg(F.count("*").alias("rows")).where("rows > 1").select("case_number")
     row = _whole_row(claims.columns)
     in_order = Window.partitionBy("case_number").orderBy("row")
-    versions = claims.join(repeated, "case_number").select(*claims.columns).distinct().select(
+    versions = claims.join(_repeated_cases(claims), "case_number").select(*claims.columns).distinct().select(
         "case_number", row.alias("row")).select(
         "case_number", "row", F.row_number().over(in_order).alias("version"), F.lag("row").over(in_order).alias("before"))
 

@@ -32,6 +32,13 @@ def test_history_holds_each_superseded_version_once(spark, scratch):
         assert current == {1: (20, 3), 2: (None, 1)} and history == [0, 30]
 
 
+def test_a_claim_sent_once_is_not_compared(spark, scratch):
+    """Grouping by value would turn the negative zero into zero."""
+    data = _claims(spark, scratch, _row(1, "2024-01-06", total_claim_amount=-0.0))
+    (found,) = versions.current_claims(spark, data, os.path.join(scratch, "out")).collect()
+    assert str(found.total_claim_amount) == "-0.0" and found.versions == 1
+
+
 def test_corrections_count_from_their_own_month(spark, scratch):
     data = _claims(
         spark, scratch, _row(1, "2024-01-06", total_claim_amount=10.0), _row(1, "2024-03-06", total_claim_amount=4.5),
