@@ -93,7 +93,7 @@ def test_all_results_stand_for_the_same_claims(spark, scratch, claims_half):
                                         for name, rows in want.items()), key=str)
 
 
-@pytest.mark.parametrize("name", ["top_categories", "category_amounts"])
+@pytest.mark.parametrize("name", ["top_categories", "category_amounts", "fraud_share"])
 def test_state_has_no_more_partitions_than_cores(spark, scratch, claims_half, name):
     whole, early, _ = claims_half
     landing_dir, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
