@@ -31,8 +31,9 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value")
 
 
-def _ranges(spark: SparkSession, path: str) -> tuple[dict[tuple[str, int], tuple[bool, bool, int]], list[list[str]]]:
-    """How each byte range starts, and the different headers of the files.
+def _ranges(spark: SparkSession, path: str) -> tuple[
+        dict[tuple[str, int], tuple[bool, bool, int]], list[list[str]], set[int]]:
+    """How each byte range starts, the different headers of the files, and where ranges with pieces of records start.
 
     By file and range: whether it starts inside quotes, whether the file's
     lines end in a carriage return, and which header the file has. The driver
@@ -40,16 +41,18 @@ def _ranges(spark: SparkSession, path: str) -> tuple[dict[tuple[str, int], tuple
     """
     text = F.regexp_replace("value", "^\\uFEFF", "")
     found = _lines(spark, path).withColumn("row", F.monotonically_increasing_id()).groupBy("file", "block").agg(
-        (F.sum(F.length("value") - F.length(F.translate("value", '"', ""))) % 2 == 1).alias("odd"),
+        (F.sum(F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))) % 2 == 1).alias("odd"),
         F.min(F.when((F.col("block") == 0) & (F.btrim(text, F.lit("\r")) != ""), F.struct("row", text.alias("text")))).alias("head"))
-    starts, headers, file, inside = {}, {}, None, False
+    starts, headers, shared, file, inside = {}, {}, set(), None, False
     for row in sorted(found.collect(), key=lambda r: (r["file"], r["block"])):
         if row["file"] != file:
             file, inside, head = row["file"], False, row["head"]["text"] if row["head"] else ""
             layout = headers.setdefault(head.removesuffix("\r"), len(headers))
         starts[file, row["block"]] = inside, head.endswith("\r"), layout
+        if inside or row["odd"]:
+            shared.add(row["block"])
         inside ^= row["odd"]
-    return starts, [next(csv.reader([head]), []) for head in headers]
+    return starts, [next(csv.reader([head]), []) for head in headers], shared
 
 
 def _joined_lines(starts: dict[tuple[str, int], tuple[bool, bool, int]]):
@@ -103,26 +106,29 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType, **opti
     quotes inside quoted values must be doubled, unquoted values hold none, and a
     header is one line.
     """
-    starts, headers = _ranges(spark, path)
+    starts, headers, shared = _ranges(spark, path)
     for header in headers:
         missing = [f.name for f in schema.fields if f.name not in header]
         if header and missing:
             raise MissingColumnsError(f"{path}: no column {', '.join(missing)}")
-    pieces = _lines(spark, path).mapInArrow(_joined_lines(starts), RECORDS)
+    lines, join = _lines(spark, path), _joined_lines(starts)
     in_file = Window.partitionBy("file").orderBy("block", F.desc("piece")).rowsBetween(Window.unboundedPreceding, 0)
     parts = F.array_sort(F.collect_list(F.struct("block", F.col("piece") == BEGINS, "text")))
-    crossing = pieces.where(F.col("piece") != WHOLE).withColumn(
+    crossing = lines.where(F.col("block").isin(shared)).mapInArrow(join, RECORDS).where(F.col("piece") != WHOLE).withColumn(
         "record", F.count_if(F.col("piece") == BEGINS).over(in_file)).groupBy("file", "layout", "record").agg(
         F.array_join(F.transform(parts, lambda part: part["text"]), "\n").alias("text"))
-    records = pieces.where(F.col("piece") == WHOLE).select("layout", "text").unionByName(crossing.select("layout", "text"))
-    parsed = F.lit(None)
+    records = lines.mapInArrow(join, RECORDS).where(F.col("piece") == WHOLE).select("layout", "text")
+    if shared:
+        records = records.unionByName(crossing.select("layout", "text"))
+    # Each record is parsed once, to a column of its layout; the values are then taken from there.
+    parsed = []
     for layout, header in enumerate(headers):
         if header:
             types = {header.index(f.name): f.dataType.simpleString() for f in schema.fields}
             fields = F.from_csv("text", ", ".join(f"c{i} {types.get(i, 'string')}" for i in range(len(header))), options)
-            values = F.struct(*(fields[f"c{header.index(f.name)}"].alias(f"v{i}") for i, f in enumerate(schema.fields)))
-            parsed = F.when(F.col("layout") == layout, values).otherwise(parsed)
+            parsed.append(F.when(F.col("layout") == layout, fields).alias(f"layout_{layout}"))
     if not any(headers):
         return spark.createDataFrame([], schema)
-    return records.select(parsed.alias("found")).select(
-        *(F.col(f"found.v{i}").alias(f.name) for i, f in enumerate(schema.fields)))
+    return records.select(*parsed).select(*(
+        F.coalesce(*(F.col(f"layout_{layout}.c{header.index(f.name)}") for layout, header in enumerate(headers) if header))
+        .alias(f.name) for f in schema.fields))

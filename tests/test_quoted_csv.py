@@ -62,3 +62,18 @@ def test_rejects_a_file_without_a_column(spark, scratch):
     written_file(scratch, "a.csv", ["n", "note"], [{"n": 1, "note": "x"}], "\n")
     with pytest.raises(MissingColumnsError, match="amount, tail"):
         read_quoted_csv(spark, scratch, SCHEMA, **LOSSLESS_READ)
+
+
+def test_parses_each_record_once(spark, scratch):
+    os.makedirs(scratch, exist_ok=True)
+    rows = [{"n": i, "note": "x", "amount": 0.5, "tail": "y"} for i in range(3)]
+    written_file(scratch, "a.csv", SCHEMA.names, rows, "\n")
+    found = read_quoted_csv(spark, scratch, SCHEMA, **LOSSLESS_READ)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+
+
+def test_keeps_a_last_record_whose_quote_is_never_closed(spark, scratch, small_ranges):
+    os.makedirs(scratch, exist_ok=True)
+    with open(os.path.join(scratch, "a.csv"), "w") as out:
+        out.write("n,note,amount,tail\n" + "1,x,0.5,y\n" * 60 + '2,"open,0.5,y\n')
+    assert read_quoted_csv(spark, scratch, SCHEMA, **LOSSLESS_READ).groupBy("n").count().orderBy("n").collect() == [(1, 60), (2, 1)]
