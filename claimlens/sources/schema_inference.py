@@ -63,7 +63,7 @@ def infer_file_schemas(files: DataFrame, lines: DataFrame,
     """Per CSV file and header column: file_id, position (1-based), column_name, data_type."""
     records = file_records(files, lines, chunk_lines)
     heads = file_headers(files, lines)
-    data = records.filter(F.col("record_index") >= 2).join(heads.select("file_id", "width"), "file_id")
+    data = records.filter(F.col("record_index") >= 2).join(F.broadcast(heads.select("file_id", "width")), "file_id")
     cells = data.select("file_id", F.posexplode(pad_fields(F.col("fields"), F.col("width"))).alias("pos", "value"))
     kinds = ("int", "bigint", "decimal", "double", "boolean", "date", "timestamp", "string")
     kind = value_kind(F.col("value"))

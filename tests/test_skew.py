@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.operators import categories, distributions, sampling
+from claimlens.sources import landing
 
 
 @pytest.fixture(scope="module")
@@ -41,3 +42,30 @@ def test_shares_and_sample_keep_every_row(skewed):
     assert sum(r.pct for r in shares) == pytest.approx(100.0)
     kept = sampling.keyed_sample(skewed, "case_number").count()
     assert kept == sampling.keyed_sample(skewed.coalesce(1), "case_number").count()
+
+
+@pytest.fixture
+def one_large_file(spark):
+    """A batch with a single extract, its listing and lines, without small partitions being put together."""
+    keys = ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    before = {key: spark.conf.get(key) for key in keys}
+    for key, value in zip(keys, ("false", "-1")):
+        spark.conf.set(key, value)
+    files = spark.createDataFrame([(1, 7, "file:/data/", "insurance_claims.csv", "csv")],
+                                  "batch_id bigint, file_id bigint, folder string, file_name string, source_format string")
+    yield files, spark.range(1, 300_001).select(
+        F.lit(7).cast("bigint").alias("file_id"), F.col("id").cast("int").alias("line_number"),
+        F.when(F.col("id") == 1, "age,city").otherwise(F.concat("id", F.lit(",x"))).alias("line"))
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def _largest_part(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_typed_rows_of_a_large_file_are_spread_over_tasks(spark, one_large_file):
+    schema = spark.createDataFrame([], "city string, age int").schema
+    typed = landing.typed_located(landing.located_records(*one_large_file, chunk_lines=10_000), schema)
+    assert typed.where("city = 'x' AND age = record_number + 1").count() == 299_999
+    assert _largest_part(typed) <= 200_000
