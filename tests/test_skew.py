@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.operators import categories, distributions, sampling
-from claimlens.sources import landing
+from claimlens.sources import extracts, landing
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +64,11 @@ def _largest_part(df):
     return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
 
 
+def test_lines_of_a_large_file_are_spread_over_tasks(one_large_file):
+    files, lines = one_large_file
+    assert _largest_part(extracts.line_states(lines)) <= 200_000
+
+
 def test_typed_rows_of_a_large_file_are_spread_over_tasks(spark, one_large_file):
     schema = spark.createDataFrame([], "city string, age int").schema
     typed = landing.typed_located(landing.located_records(*one_large_file, chunk_lines=10_000), schema)
