@@ -1,6 +1,7 @@
 """Streaming aggregates and ingest: stopping and restarting gives the batch result."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +94,14 @@ def test_all_results_stand_for_the_same_claims(spark, scratch, claims_half):
                                         for name, rows in want.items()), key=str)
 
 
+def test_claims_are_unfolded_in_compiled_code(spark, claims_half):
+    whole, _, _ = claims_half
+    counts = aggregates.all_counts(whole)
+    counts.collect()
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"\*\(\d+\) Generate inline", plan), plan
+
+
 @pytest.mark.parametrize("name", ["top_categories", "category_amounts", "fraud_share"])
 def test_state_has_no_more_partitions_than_cores(spark, scratch, claims_half, name):
     whole, early, _ = claims_half
